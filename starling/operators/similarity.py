@@ -276,10 +276,12 @@ def prefix_tokens(pairs_ui: DataFrame, threshold: float, histogram_buckets: int
     return tok.join(cut, BUSINESS).where(F.col("_bk") <= F.col("_cut")).select(USER, BUSINESS)
 
 
-def similar_businesses_exact(pairs_ui: DataFrame, threshold: float = 0.5) -> DataFrame:
+def similar_businesses_exact(
+    pairs_ui: DataFrame, threshold: float = 0.5, histogram_buckets: int = 4096
+) -> DataFrame:
     """Every pair with rater-set Jaccard >= threshold (inclusive), exactly."""
     _check_threshold(threshold)
-    prefix = prefix_tokens(pairs_ui, threshold)
+    prefix = prefix_tokens(pairs_ui, threshold, histogram_buckets)
     left = prefix.select(USER, F.col(BUSINESS).alias(B1))
     right = prefix.select(USER, F.col(BUSINESS).alias(B2))
     candidates = split_join(left, right, USER, F.col(B1) < F.col(B2)).select(*PAIR_KEY).distinct()

@@ -38,27 +38,27 @@ CASES = {1: "als", 2: "user_cf", 3: "item_cf"}
 # ---------------------------------------------------------------- inputs
 
 
-def reviews(spark: SparkSession, folder: str) -> DataFrame:
+def load_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "reviews")
 
 
-def train(spark: SparkSession, folder: str) -> DataFrame:
-    return R.train_ratings(reviews(spark, folder))
+def load_train(spark: SparkSession, folder: str) -> DataFrame:
+    return R.train_ratings(load_reviews(spark, folder))
 
 
-def holdout(spark: SparkSession, folder: str) -> DataFrame:
+def load_holdout(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "holdout")
 
 
-def target_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return R.targets(holdout(spark, folder)).select(*R.PAIR)
+def load_targets(spark: SparkSession, folder: str) -> DataFrame:
+    return R.targets(load_holdout(spark, folder)).select(*R.PAIR)
 
 
-def interactions(spark: SparkSession, folder: str) -> DataFrame:
-    return R.interactions(reviews(spark, folder))
+def load_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    return R.interactions(load_reviews(spark, folder))
 
 
-def review_lines(spark: SparkSession, folder: str) -> DataFrame:
+def load_review_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "review_lines")
 
 
@@ -66,72 +66,72 @@ def review_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    return train(spark, folder)
+    return load_train(spark, folder)
 
 
 def write_train_ratings(spark: SparkSession, folder: str, table_dir: str) -> int:
     """Write the deduplicated ratings as the next version of a ratings table."""
-    return V.append_version(train(spark, folder), table_dir)
+    return V.append_version(load_train(spark, folder), table_dir)
 
 
-def interactions_job(spark: SparkSession, folder: str) -> DataFrame:
-    return interactions(spark, folder)
+def interactions(spark: SparkSession, folder: str) -> DataFrame:
+    return load_interactions(spark, folder)
 
 
 def distinct_users(spark: SparkSession, folder: str) -> DataFrame:
-    return R.distinct_users(reviews(spark, folder))
+    return R.distinct_users(load_reviews(spark, folder))
 
 
 def distinct_businesses(spark: SparkSession, folder: str) -> DataFrame:
-    return R.distinct_businesses(reviews(spark, folder))
+    return R.distinct_businesses(load_reviews(spark, folder))
 
 
 def count_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return R.count_ids(reviews(spark, folder))
+    return R.count_ids(load_reviews(spark, folder))
 
 
 def user_means(spark: SparkSession, folder: str) -> DataFrame:
-    return R.user_means(train(spark, folder))
+    return R.user_means(load_train(spark, folder))
 
 
 def business_means(spark: SparkSession, folder: str) -> DataFrame:
-    return R.business_means(train(spark, folder))
+    return R.business_means(load_train(spark, folder))
 
 
 def business_rater_sets(spark: SparkSession, folder: str) -> DataFrame:
-    return R.business_rater_sets(interactions(spark, folder))
+    return R.business_rater_sets(load_interactions(spark, folder))
 
 
 def user_rating_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    return R.rating_profiles(train(spark, folder), R.USER)
+    return R.rating_profiles(load_train(spark, folder), R.USER)
 
 
 def business_rating_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    return R.rating_profiles(train(spark, folder), R.BUSINESS)
+    return R.rating_profiles(load_train(spark, folder), R.BUSINESS)
 
 
 # ---------------------------------------------------------------- dictionaries
 
 
 def user_dictionary(spark: SparkSession, folder: str) -> DataFrame:
-    return I.user_dictionary(train(spark, folder), target_pairs(spark, folder))
+    return I.user_dictionary(load_train(spark, folder), load_targets(spark, folder))
 
 
 def business_dictionary(spark: SparkSession, folder: str) -> DataFrame:
-    return I.business_dictionary(train(spark, folder), target_pairs(spark, folder))
+    return I.business_dictionary(load_train(spark, folder), load_targets(spark, folder))
 
 
 def encode_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    t = train(spark, folder)
-    tp = target_pairs(spark, folder)
+    t = load_train(spark, folder)
+    tp = load_targets(spark, folder)
     return I.encode_ids(
         t.select(*R.PAIR, "stars"), I.user_dictionary(t, tp), I.business_dictionary(t, tp)
     )
 
 
 def decode_ids(spark: SparkSession, folder: str) -> DataFrame:
-    t = train(spark, folder)
-    tp = target_pairs(spark, folder)
+    t = load_train(spark, folder)
+    tp = load_targets(spark, folder)
     ud, bd = I.user_dictionary(t, tp), I.business_dictionary(t, tp)
     return I.decode_ids(I.encode_ids(t.select(*R.PAIR, "stars"), ud, bd), ud, bd)
 
@@ -140,18 +140,18 @@ def decode_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_review_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return L.parse_review_lines(review_lines(spark, folder))
+    return L.parse_review_lines(load_review_lines(spark, folder))
 
 
 def quarantine_review_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return L.quarantine_review_lines(review_lines(spark, folder))
+    return L.quarantine_review_lines(load_review_lines(spark, folder))
 
 
 def drop_header_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return L.drop_header_rows(review_lines(spark, folder))
+    return L.drop_header_rows(load_review_lines(spark, folder))
 
 
-def load_review_lines(lines: DataFrame, ratings_dir: str, quarantine_dir: str) -> None:
+def write_review_lines(lines: DataFrame, ratings_dir: str, quarantine_dir: str) -> None:
     """Write good lines to a ratings table and bad ones, with reasons, to a quarantine table."""
     classified = L.classify_lines(lines).cache()
     try:
@@ -172,10 +172,10 @@ def merge_incoming_ratings(spark: SparkSession, folder: str, table_dir: str | No
     table_dir = table_dir or scratch_path(spark, "ratings-table")
     base = V.read_latest(spark, table_dir)
     if base is None:
-        seed = train(spark, folder).select(*R.PAIR, "stars", F.lit("reviews").alias("origin"))
+        seed = load_train(spark, folder).select(*R.PAIR, "stars", F.lit("reviews").alias("origin"))
         V.append_version(seed, table_dir)
         base = V.read_latest(spark, table_dir)
-    parsed = L.parse_review_lines(review_lines(spark, folder))
+    parsed = L.parse_review_lines(load_review_lines(spark, folder))
     merged = L.merge_incoming_ratings(base, parsed)
     # A base row that an earlier merge took from the files stays 'incoming'.
     prior = base.select(*R.PAIR, F.col("origin").alias("_prior"))
@@ -194,23 +194,23 @@ def merge_incoming_ratings(spark: SparkSession, folder: str, table_dir: str | No
 
 
 def validate_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.validate_reviews(reviews(spark, folder), read_table(spark, folder, "businesses"))
+    return Q.validate_reviews(load_reviews(spark, folder), read_table(spark, folder, "businesses"))
 
 
 def unknown_business_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.unknown_business_reviews(reviews(spark, folder), read_table(spark, folder, "businesses"))
+    return Q.unknown_business_reviews(load_reviews(spark, folder), read_table(spark, folder, "businesses"))
 
 
 def validate_holdout(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.validate_holdout(train(spark, folder), holdout(spark, folder))
+    return Q.validate_holdout(load_train(spark, folder), load_holdout(spark, folder))
 
 
 def cold_start_targets(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.cold_start_targets(train(spark, folder), target_pairs(spark, folder))
+    return Q.cold_start_targets(load_train(spark, folder), load_targets(spark, folder))
 
 
 def leaked_targets(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.leaked_targets(train(spark, folder), holdout(spark, folder))
+    return Q.leaked_targets(load_train(spark, folder), load_holdout(spark, folder))
 
 
 # ---------------------------------------------------------------- similarity
@@ -221,13 +221,13 @@ def _family(spark: SparkSession, folder: str) -> list[tuple[int, int]]:
 
 
 def minhash_signatures(spark: SparkSession, folder: str) -> DataFrame:
-    return S.minhash_signatures(interactions(spark, folder), _family(spark, folder))
+    return S.minhash_signatures(load_interactions(spark, folder), _family(spark, folder))
 
 
 def lsh_bands(spark: SparkSession, folder: str) -> DataFrame:
     fam = _family(spark, folder)
     S.check_banding(len(fam), LSH_BANDS)
-    return S.lsh_bands(S.minhash_signatures(interactions(spark, folder), fam), LSH_BANDS)
+    return S.lsh_bands(S.minhash_signatures(load_interactions(spark, folder), fam), LSH_BANDS)
 
 
 def lsh_buckets(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,22 +239,22 @@ def lsh_candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def candidate_jaccard(spark: SparkSession, folder: str) -> DataFrame:
-    return S.candidate_jaccard(lsh_candidate_pairs(spark, folder), interactions(spark, folder))
+    return S.candidate_jaccard(lsh_candidate_pairs(spark, folder), load_interactions(spark, folder))
 
 
 def similar_businesses_lsh(spark: SparkSession, folder: str) -> DataFrame:
     found = S.similar_businesses_lsh(
-        interactions(spark, folder), _family(spark, folder), SIMILARITY_THRESHOLD, LSH_BANDS
+        load_interactions(spark, folder), _family(spark, folder), SIMILARITY_THRESHOLD, LSH_BANDS
     )
     return found.orderBy(S.B1, S.B2)
 
 
 def similar_businesses_exact(spark: SparkSession, folder: str) -> DataFrame:
-    return S.similar_businesses_exact(interactions(spark, folder), SIMILARITY_THRESHOLD)
+    return S.similar_businesses_exact(load_interactions(spark, folder), SIMILARITY_THRESHOLD)
 
 
 def business_pair_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    return S.business_pair_overlap(interactions(spark, folder))
+    return S.business_pair_overlap(load_interactions(spark, folder))
 
 
 def lsh_precision_recall(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,7 +262,7 @@ def lsh_precision_recall(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_similar_businesses(spark: SparkSession, folder: str) -> DataFrame:
-    return S.approx_similar_businesses(interactions(spark, folder), SIMILARITY_THRESHOLD)
+    return S.approx_similar_businesses(load_interactions(spark, folder), SIMILARITY_THRESHOLD)
 
 
 def similar_business_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,13 +270,13 @@ def similar_business_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_business_raters(spark: SparkSession, folder: str) -> DataFrame:
-    return S.approx_business_raters(reviews(spark, folder))
+    return S.approx_business_raters(load_reviews(spark, folder))
 
 
 def similar_businesses_unseeded(spark: SparkSession, folder: str) -> DataFrame:
     """The similarity job with fresh random coefficients and a user-count modulus."""
     return S.similar_businesses_lsh(
-        interactions(spark, folder), S.random_coefficients(100), SIMILARITY_THRESHOLD, LSH_BANDS
+        load_interactions(spark, folder), S.random_coefficients(100), SIMILARITY_THRESHOLD, LSH_BANDS
     )
 
 
@@ -289,35 +289,35 @@ def export_similar_pairs_csv(spark: SparkSession, folder: str, out_dir: str | No
 
 
 def business_coratings(spark: SparkSession, folder: str) -> DataFrame:
-    return N.business_coratings(train(spark, folder))
+    return N.business_coratings(load_train(spark, folder))
 
 
 def user_coratings(spark: SparkSession, folder: str) -> DataFrame:
-    return N.user_coratings(train(spark, folder), target_pairs(spark, folder))
+    return N.user_coratings(load_train(spark, folder), load_targets(spark, folder))
 
 
 def business_pearson_weights(spark: SparkSession, folder: str) -> DataFrame:
-    return N.business_pearson_weights(train(spark, folder))
+    return N.business_pearson_weights(load_train(spark, folder))
 
 
 def user_pearson_weights(spark: SparkSession, folder: str) -> DataFrame:
-    return N.user_pearson_weights(N.user_coratings(train(spark, folder), target_pairs(spark, folder)))
+    return N.user_pearson_weights(N.user_coratings(load_train(spark, folder), load_targets(spark, folder)))
 
 
 def user_cf_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return N.user_cf_scores(train(spark, folder), target_pairs(spark, folder))
+    return N.user_cf_scores(load_train(spark, folder), load_targets(spark, folder))
 
 
 def item_cf_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return N.item_cf_scores(train(spark, folder), target_pairs(spark, folder))
+    return N.item_cf_scores(load_train(spark, folder), load_targets(spark, folder))
 
 
 def predict_user_cf(spark: SparkSession, folder: str) -> DataFrame:
-    return N.predict_user_cf(train(spark, folder), target_pairs(spark, folder))
+    return N.predict_user_cf(load_train(spark, folder), load_targets(spark, folder))
 
 
 def predict_item_cf(spark: SparkSession, folder: str) -> DataFrame:
-    return N.predict_item_cf(train(spark, folder), target_pairs(spark, folder))
+    return N.predict_item_cf(load_train(spark, folder), load_targets(spark, folder))
 
 
 def export_predictions_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -329,9 +329,9 @@ def export_predictions_csv(spark: SparkSession, folder: str, out_dir: str | None
 
 
 def fit_als(spark: SparkSession, folder: str) -> A.FittedAls:
-    t = train(spark, folder)
-    tp = target_pairs(spark, folder)
-    rows = R.valid_rating_rows(reviews(spark, folder))
+    t = load_train(spark, folder)
+    tp = load_targets(spark, folder)
+    rows = R.valid_rating_rows(load_reviews(spark, folder))
     return A.fit_als(rows, I.user_dictionary(t, tp), I.business_dictionary(t, tp))
 
 
@@ -340,18 +340,18 @@ def als_factors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def als_warm_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return A.als_warm_scores(fit_als(spark, folder), target_pairs(spark, folder))
+    return A.als_warm_scores(fit_als(spark, folder), load_targets(spark, folder))
 
 
 def predict_als(spark: SparkSession, folder: str) -> DataFrame:
-    tp = target_pairs(spark, folder)
+    tp = load_targets(spark, folder)
     return A.predict_from_scores(A.als_warm_scores(fit_als(spark, folder), tp), tp)
 
 
 def bias_baseline_clamped(spark: SparkSession, folder: str) -> DataFrame:
     """Fill and clamp, shown on stand-in scores mean(u) + mean(i) - global mean."""
-    t = train(spark, folder)
-    tp = target_pairs(spark, folder)
+    t = load_train(spark, folder)
+    tp = load_targets(spark, folder)
     g = t.agg(F.avg("stars").alias("_g"))
     um = R.user_means(t).select(R.USER, F.col("mean").alias("_mu"))
     bm = R.business_means(t).select(R.BUSINESS, F.col("mean").alias("_mb"))
@@ -372,25 +372,25 @@ PREDICTORS = {
 
 
 def baseline_rmse(spark: SparkSession, folder: str) -> DataFrame:
-    return E.baseline_rmse(train(spark, folder), holdout(spark, folder))
+    return E.baseline_rmse(load_train(spark, folder), load_holdout(spark, folder))
 
 
 def rmse_user_cf(spark: SparkSession, folder: str) -> DataFrame:
-    return E.rmse(predict_user_cf(spark, folder), holdout(spark, folder))
+    return E.rmse(predict_user_cf(spark, folder), load_holdout(spark, folder))
 
 
 def rmse_item_cf(spark: SparkSession, folder: str) -> DataFrame:
-    return E.rmse(predict_item_cf(spark, folder), holdout(spark, folder))
+    return E.rmse(predict_item_cf(spark, folder), load_holdout(spark, folder))
 
 
 def rmse_als(spark: SparkSession, folder: str) -> DataFrame:
-    return E.rmse(predict_als(spark, folder), holdout(spark, folder))
+    return E.rmse(predict_als(spark, folder), load_holdout(spark, folder))
 
 
 def rmse_by_source(spark: SparkSession, folder: str) -> DataFrame:
     return E.rmse_by_source(
         {"user_cf": predict_user_cf(spark, folder), "item_cf": predict_item_cf(spark, folder)},
-        holdout(spark, folder),
+        load_holdout(spark, folder),
     )
 
 
@@ -401,7 +401,7 @@ def compare_models(
     unknown = [m for m in methods if m not in PREDICTORS]
     if unknown:
         raise ValueError(f"unknown method(s) {unknown}; choose from {sorted(PREDICTORS)}")
-    h = holdout(spark, folder)
+    h = load_holdout(spark, folder)
     rows = [
         E.rmse(PREDICTORS[m](spark, folder), h).select(F.lit(m).alias("method"), "n", "rmse") for m in methods
     ]
@@ -431,7 +431,7 @@ def run_case(
     predictions = PREDICTORS[method](spark, folder).cache()
     out_dir = out_dir or scratch_path(spark, f"predictions-case-{case}")
     C.write_predictions_csv(predictions, out_dir)
-    score = E.rmse(predictions, holdout(spark, folder)).first()["rmse"]
+    score = E.rmse(predictions, load_holdout(spark, folder)).first()["rmse"]
     log.info("case %s (%s): RMSE %s, predictions in %s", case, method, score, out_dir)
     return predictions, score
 
