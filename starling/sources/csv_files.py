@@ -40,15 +40,14 @@ def prediction_lines(predictions: DataFrame) -> DataFrame:
     return header.unionByName(body)
 
 
-def write_single_text_file(lines: DataFrame, out_dir: str, order_col: str | None = None) -> str:
-    """Write ``lines.line`` as one text file in a new folder ``out_dir``.
+def write_single_text_file(lines: DataFrame, out_dir: str, order_col: str) -> str:
+    """Write ``lines.line`` in ``order_col`` order as one text file in a new folder.
 
-    With ``order_col`` the lines are range-sorted in parallel first. Without it,
-    partition order is kept, so rows of an earlier DataFrame of a union come
-    first. The folder must not exist yet; nothing is overwritten.
+    The single output partition sorts its lines itself (spilling to disk when
+    needed); the folder must not exist yet, so nothing is overwritten.
     """
-    ordered = lines.orderBy(order_col) if order_col else lines
-    ordered.select("line").coalesce(1).write.mode("errorifexists").text(out_dir)
+    single = lines.coalesce(1).sortWithinPartitions(order_col)
+    single.select("line").write.mode("errorifexists").text(out_dir)
     return out_dir
 
 
@@ -61,5 +60,5 @@ def write_similar_pairs_csv(pairs: DataFrame, out_dir: str) -> DataFrame:
 
 def write_predictions_csv(predictions: DataFrame, out_dir: str) -> DataFrame:
     """Write the predictions CSV file (header first); return its lines as read back."""
-    write_single_text_file(prediction_lines(predictions), out_dir)
+    write_single_text_file(prediction_lines(predictions), out_dir, "_part")
     return predictions.sparkSession.read.text(out_dir).withColumnRenamed("value", "line")
