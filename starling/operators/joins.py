@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 DEFAULT_HOT_ROWS = 50_000
 DEFAULT_SALTS = 32
+# Hot keys up to this many are written into the plan as literals.
+MAX_LISTED_HOT_KEYS = 1000
 
 
 def hot_keys(df: DataFrame, key: Sequence[str], hot_rows: int) -> DataFrame:
@@ -44,24 +46,35 @@ def split_join(
     """Inner join on ``key`` (plus an optional residual ``condition``).
 
     Columns other than the key must not clash between the two sides. Hot keys,
-    counted on the left side, are split as described in the module notes.
+    counted on the left side, are split as described in the module notes. The
+    hot keys are looked up first: with none, this is a plain join; a short list
+    (at most MAX_LISTED_HOT_KEYS, so its size is bounded) is written into the
+    plan as literals; a longer list is joined to both sides as a table.
     """
     keys = [key] if isinstance(key, str) else list(key)
     hot = hot_keys(left, keys, hot_rows)
+    listed = hot.select(*keys).limit(MAX_LISTED_HOT_KEYS + 1).collect()
+    if not listed:
+        joined = left.join(right, keys, "inner")
+        return joined.where(condition) if condition is not None else joined
     salt_of = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts))
-    lhs = (
-        left.join(hot, keys, "left")
-        .withColumn("_salt", F.when(F.col("_hot"), salt_of).otherwise(F.lit(0)).cast("int"))
-        .drop("_hot")
-    )
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
-        F.array(F.lit(0))
-    ).cast("array<int>")
-    rhs = (
-        right.join(hot, keys, "left")
-        .withColumn("_salt", F.explode(copies))
-        .drop("_hot")
-    )
+    spread = F.sequence(F.lit(0), F.lit(salts - 1))
+    if len(listed) <= MAX_LISTED_HOT_KEYS:
+        key_col = F.struct(*[F.col(c) for c in keys]) if len(keys) > 1 else F.col(keys[0])
+        values = [F.struct(*[F.lit(v) for v in row]) if len(keys) > 1 else F.lit(row[0]) for row in listed]
+        is_hot = key_col.isin(values)
+        lhs = left.withColumn("_salt", F.when(is_hot, salt_of).otherwise(F.lit(0)).cast("int"))
+        rhs = right.withColumn(
+            "_salt", F.explode(F.when(is_hot, spread).otherwise(F.array(F.lit(0))).cast("array<int>"))
+        )
+    else:
+        lhs = (
+            left.join(hot, keys, "left")
+            .withColumn("_salt", F.when(F.col("_hot"), salt_of).otherwise(F.lit(0)).cast("int"))
+            .drop("_hot")
+        )
+        copies = F.when(F.col("_hot"), spread).otherwise(F.array(F.lit(0))).cast("array<int>")
+        rhs = right.join(hot, keys, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
     joined = lhs.join(rhs, keys + ["_salt"], "inner")
     if condition is not None:
         joined = joined.where(condition)

@@ -20,7 +20,7 @@ from starling.operators import neighbors as N
 from starling.operators import quality as Q
 from starling.operators import ratings as R
 from starling.operators import similarity as S
-from starling.session import scratch_path
+from starling.session import materialize, scratch_path
 from starling.sources import csv_files as C
 from starling.sources import rating_files as L
 from starling.sources import versioned as V
@@ -42,8 +42,10 @@ def load_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "reviews")
 
 
-def load_train(spark: SparkSession, folder: str) -> DataFrame:
-    return R.train_ratings(load_reviews(spark, folder))
+def load_train(spark: SparkSession, folder: str, materialized: bool = True) -> DataFrame:
+    """The clean training relation; materialised once for jobs that read it repeatedly."""
+    t = R.train_ratings(load_reviews(spark, folder))
+    return materialize(t) if materialized else t
 
 
 def load_holdout(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,8 +56,10 @@ def load_targets(spark: SparkSession, folder: str) -> DataFrame:
     return R.targets(load_holdout(spark, folder)).select(*R.PAIR)
 
 
-def load_interactions(spark: SparkSession, folder: str) -> DataFrame:
-    return R.interactions(load_reviews(spark, folder))
+def load_interactions(spark: SparkSession, folder: str, materialized: bool = True) -> DataFrame:
+    """Distinct (user, business) pairs; materialised once for jobs that read them repeatedly."""
+    pairs = R.interactions(load_reviews(spark, folder))
+    return materialize(pairs) if materialized else pairs
 
 
 def load_review_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,16 +70,16 @@ def load_review_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    return load_train(spark, folder)
+    return load_train(spark, folder, materialized=False)
 
 
 def write_train_ratings(spark: SparkSession, folder: str, table_dir: str) -> int:
     """Write the deduplicated ratings as the next version of a ratings table."""
-    return V.append_version(load_train(spark, folder), table_dir)
+    return V.append_version(load_train(spark, folder, materialized=False), table_dir)
 
 
 def interactions(spark: SparkSession, folder: str) -> DataFrame:
-    return load_interactions(spark, folder)
+    return load_interactions(spark, folder, materialized=False)
 
 
 def distinct_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,23 +95,23 @@ def count_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_means(spark: SparkSession, folder: str) -> DataFrame:
-    return R.user_means(load_train(spark, folder))
+    return R.user_means(load_train(spark, folder, materialized=False))
 
 
 def business_means(spark: SparkSession, folder: str) -> DataFrame:
-    return R.business_means(load_train(spark, folder))
+    return R.business_means(load_train(spark, folder, materialized=False))
 
 
 def business_rater_sets(spark: SparkSession, folder: str) -> DataFrame:
-    return R.business_rater_sets(load_interactions(spark, folder))
+    return R.business_rater_sets(load_interactions(spark, folder, materialized=False))
 
 
 def user_rating_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    return R.rating_profiles(load_train(spark, folder), R.USER)
+    return R.rating_profiles(load_train(spark, folder, materialized=False), R.USER)
 
 
 def business_rating_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    return R.rating_profiles(load_train(spark, folder), R.BUSINESS)
+    return R.rating_profiles(load_train(spark, folder, materialized=False), R.BUSINESS)
 
 
 # ---------------------------------------------------------------- dictionaries

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins and
 # partition counts from runtime sizes and splits skewed join partitions; UTC
@@ -48,3 +48,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder name under the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once into the shared checkpoint folder and read it from there.
+
+    Used for relations that a job reads many times (the de-duplicated ratings,
+    the interactions): later uses scan the compact copy instead of re-reading
+    and re-de-duplicating the raw table, and the copy survives executor loss.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

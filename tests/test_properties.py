@@ -149,3 +149,14 @@ def test_split_join_equals_plain_join(spark, sets, hot):
     split = J.split_join(left, right, "user_id", F.col("b1") < F.col("b2"), hot_rows=hot, salts=3)
     plain = left.join(right, "user_id").where(F.col("b1") < F.col("b2"))
     assert sorted(tuple(r) for r in split.collect()) == sorted(tuple(r) for r in plain.collect())
+
+
+def test_split_join_with_a_long_hot_list(spark, monkeypatch):
+    monkeypatch.setattr(J, "MAX_LISTED_HOT_KEYS", 1)
+    rows = [(f"u{i % 3}", f"b{j}") for i in range(3) for j in range(6)]
+    df = spark.createDataFrame(rows, PAIR)
+    left = df.select("user_id", F.col("business_id").alias("b1"))
+    right = df.select("user_id", F.col("business_id").alias("b2"))
+    split = J.split_join(left, right, "user_id", F.col("b1") < F.col("b2"), hot_rows=2, salts=4)
+    plain = left.join(right, "user_id").where(F.col("b1") < F.col("b2"))
+    assert sorted(tuple(r) for r in split.collect()) == sorted(tuple(r) for r in plain.collect())
