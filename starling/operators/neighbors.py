@@ -95,11 +95,8 @@ def item_cf_scores(
     known = known_targets(train, target_pairs)
     weights = item_neighbour_weights(train, known.select(BUSINESS), min_support)
     history = train.select(USER, F.col(BUSINESS).alias("_j"), F.col("stars").alias("_r"))
-    rows = (
-        known.withColumnRenamed(BUSINESS, "_i")
-        .join(history, USER)
-        .join(weights, ["_i", "_j"])
-    )
+    # A very active user's history is spread over sub-keys; their targets are copied.
+    rows = split_join(history, known.withColumnRenamed(BUSINESS, "_i"), USER).join(weights, ["_i", "_j"])
     sums = rows.groupBy(USER, F.col("_i").alias(BUSINESS)).agg(
         F.count(F.lit(1)).alias("n_neighbours"),
         F.sum(F.col("_w") * F.col("_r")).alias("num"),
@@ -123,7 +120,8 @@ def _with_empty_scores(known: DataFrame, sums: DataFrame) -> DataFrame:
 def user_neighbour_rows(train: DataFrame, known: DataFrame) -> DataFrame:
     """(u, i, v, r(v, i)) for each known target and each rater v of i."""
     raters = train.select(F.col(USER).alias("_v"), BUSINESS, F.col("stars").alias("_rvi"))
-    return known.join(raters, BUSINESS)
+    # The hot business's raters are spread over sub-keys; its few targets are copied.
+    return split_join(raters, known, BUSINESS).select(USER, BUSINESS, "_v", "_rvi")
 
 
 def user_coratings(train: DataFrame, target_pairs: DataFrame) -> DataFrame:

@@ -62,7 +62,9 @@ def validate_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
         F.count_if(F.col("_known").isNull()).alias("unknown_business"),
         F.count_if(late).alias("late_row"),
     )
-    distinct_rows = reviews.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
+    # Rows equal in (review_id, loaded_at) are copies of each other, so distinct rows
+    # are counted on those two columns instead of shuffling whole rows with their text.
+    distinct_rows = reviews.select("review_id", "loaded_at").distinct().agg(F.count(F.lit(1)).alias("_distinct"))
     review_ids = reviews.select("review_id").distinct().agg(F.count(F.lit(1)).alias("_ids"))
     pairs = reviews.select(*PAIR).distinct().agg(F.count(F.lit(1)).alias("_pairs"))
     counts = (
@@ -113,8 +115,9 @@ def validate_holdout(train: DataFrame, holdout: DataFrame) -> DataFrame:
         F.count_if(F.col("_tp").isNotNull()).alias("in_train"),
         F.count_if(s.isNotNull() & ((s < STAR_MIN) | (s > STAR_MAX))).alias("label_out_of_range"),
     )
+    # Rows equal in (user_id, business_id) are copies, so distinct rows are distinct pairs.
     dup = holdout.agg(F.count(F.lit(1)).alias("_rows")).crossJoin(
-        holdout.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
+        holdout.select(*PAIR).distinct().agg(F.count(F.lit(1)).alias("_distinct"))
     )
     counts = per_pair.crossJoin(dup).withColumn("duplicate_row", F.col("_rows") - F.col("_distinct"))
     return _rule_rows(counts, HOLDOUT_RULES)

@@ -169,7 +169,7 @@ def common_raters(sized_pairs: DataFrame, pairs_ui: DataFrame) -> DataFrame:
         F.when(first_small, F.col(B2)).otherwise(F.col(B1)).alias("_o"),
     )
     members = pairs_ui.select(F.col(BUSINESS).alias("_s"), USER)
-    expanded = probe.join(members, "_s")
+    expanded = split_join(members, probe, "_s")
     others = pairs_ui.select(F.col(BUSINESS).alias("_o"), USER)
     hits = expanded.join(others, ["_o", USER], "left_semi")
     common = hits.groupBy(B1, B2).agg(F.count(F.lit(1)).alias("common"))
