@@ -38,7 +38,7 @@ def read_rating_files(spark: SparkSession, path: str) -> DataFrame:
     Line numbers come from the position in the file; each file is read whole
     by one task (files are the unit of delivery), many files in parallel.
     """
-    raw = spark.read.option("wholetext", True).text(path).select(
+    raw = spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("file_name"), F.split(F.col("value"), "\n", -1).alias("_lines")
     )
     # A final newline does not start another line.

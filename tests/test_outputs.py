@@ -5,6 +5,7 @@ import os
 import pytest
 
 from starling.plans import jobs
+from starling.sources import rating_files as L
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +69,29 @@ def test_case_runs_report_rmse(spark, folder, tmp_path):
     want = jobs.rmse_item_cf(spark, folder).first()["rmse"]
     assert score == pytest.approx(want, rel=1e-9)
     assert pred.count() == jobs.load_targets(spark, folder).count()
+
+
+def test_raw_files_read_and_load(spark, tmp_path):
+    # Made-up rating files: a header, a blank line, a bad line, a repeated header mid-file.
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    (incoming / "a.csv").write_text("user_id,business_id,stars\nu1,b1,4\n\nu2,b2,six\nuser_id,business_id,stars\nu3,b3,5\n")
+    (incoming / "b.csv").write_text("u4,b4,1.5\r\nu5,b5\r\n")
+    lines = L.read_rating_files(spark, str(incoming))
+    got = sorted((r[0].rsplit("/", 1)[-1], r[1], r[2]) for r in lines.collect())
+    assert got == [
+        ("a.csv", 1, "user_id,business_id,stars"),
+        ("a.csv", 2, "u1,b1,4"),
+        ("a.csv", 3, ""),
+        ("a.csv", 4, "u2,b2,six"),
+        ("a.csv", 5, "user_id,business_id,stars"),
+        ("a.csv", 6, "u3,b3,5"),
+        ("b.csv", 1, "u4,b4,1.5\r"),
+        ("b.csv", 2, "u5,b5\r"),
+    ]
+    good_dir, bad_dir = str(tmp_path / "good"), str(tmp_path / "bad")
+    jobs.write_review_lines(lines, good_dir, bad_dir)
+    good = sorted((r["user_id"], r["stars"]) for r in spark.read.parquet(good_dir).collect())
+    bad = sorted((r["line_no"], r["reason"]) for r in spark.read.parquet(bad_dir).collect())
+    assert good == [("u1", 4.0), ("u3", 5.0), ("u4", 1.5)]
+    assert bad == [(2, "too_few_fields"), (4, "bad_stars")]
