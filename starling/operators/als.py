@@ -84,14 +84,26 @@ def als_warm_scores(fitted: FittedAls, target_pairs: DataFrame) -> DataFrame:
     return t.join(uf, USER).join(bf, BUSINESS).select(*PAIR, _dot("_uf", "_bf").alias("score"))
 
 
-def predict_from_scores(scores: DataFrame, target_pairs: DataFrame) -> DataFrame:
-    """Every distinct target: a clamped score ('model') or 3.0 ('default')."""
+def fill_cold_start(scores: DataFrame, target_pairs: DataFrame, default: float = DEFAULT_RATING) -> DataFrame:
+    """Every distinct target with its score, or ``default`` where none (or NaN) exists.
+
+    Filling happens before any clamp, so a NaN can never be clamped to 5.
+    """
     t = target_pairs.select(*PAIR).distinct()
     joined = t.join(scores.select(*PAIR, "score"), PAIR, "left")
     cold = F.col("score").isNull() | F.isnan("score")
-    filled = F.when(cold, F.lit(DEFAULT_RATING)).otherwise(F.col("score"))
     return joined.select(
         *PAIR,
-        clamp(filled).alias("prediction"),
+        F.when(cold, F.lit(default)).otherwise(F.col("score")).alias("prediction"),
         F.when(cold, F.lit("default")).otherwise(F.lit("model")).alias("source"),
     )
+
+
+def clamp_predictions(predictions: DataFrame, lo: float = 1.0, hi: float = 5.0) -> DataFrame:
+    """Clamp the prediction column to [lo, hi]."""
+    return predictions.withColumn("prediction", clamp(F.col("prediction"), lo, hi))
+
+
+def predict_from_scores(scores: DataFrame, target_pairs: DataFrame) -> DataFrame:
+    """Every distinct target: a clamped score ('model') or 3.0 ('default')."""
+    return clamp_predictions(fill_cold_start(scores, target_pairs))

@@ -40,8 +40,8 @@ def split_join(
     right: DataFrame,
     key: str | Sequence[str],
     condition: Column | None = None,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-    salts: int = DEFAULT_SALTS,
+    hot_rows: int | None = None,
+    salts: int | None = None,
 ) -> DataFrame:
     """Inner join on ``key`` (plus an optional residual ``condition``).
 
@@ -52,6 +52,8 @@ def split_join(
     plan as literals; a longer list is joined to both sides as a table.
     """
     keys = [key] if isinstance(key, str) else list(key)
+    hot_rows = DEFAULT_HOT_ROWS if hot_rows is None else hot_rows
+    salts = DEFAULT_SALTS if salts is None else salts
     hot = hot_keys(left, keys, hot_rows)
     listed = hot.select(*keys).limit(MAX_LISTED_HOT_KEYS + 1).collect()
     if not listed:
@@ -61,7 +63,13 @@ def split_join(
     spread = F.sequence(F.lit(0), F.lit(salts - 1))
     if len(listed) <= MAX_LISTED_HOT_KEYS:
         key_col = F.struct(*[F.col(c) for c in keys]) if len(keys) > 1 else F.col(keys[0])
-        values = [F.struct(*[F.lit(v) for v in row]) if len(keys) > 1 else F.lit(row[0]) for row in listed]
+        types = {c: left.schema[c].dataType for c in keys}
+
+        def literal(row):
+            parts = [F.lit(v).cast(types[c]).alias(c) for c, v in zip(keys, row)]
+            return F.struct(*parts) if len(keys) > 1 else parts[0]
+
+        values = [literal(row) for row in listed]
         is_hot = key_col.isin(values)
         lhs = left.withColumn("_salt", F.when(is_hot, salt_of).otherwise(F.lit(0)).cast("int"))
         rhs = right.withColumn(

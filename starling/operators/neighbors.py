@@ -54,6 +54,11 @@ def business_coratings(train: DataFrame) -> DataFrame:
     return split_join(left, right, USER, F.col(B1) < F.col(B2)).select(B1, B2, USER, "x", "y")
 
 
+def filter_min_support(weights: DataFrame, min_support: int) -> DataFrame:
+    """Pairs with at least ``min_support`` co-ratings (applied after the aggregate)."""
+    return weights.where(F.col("support") >= F.lit(min_support))
+
+
 def _popular(train: DataFrame, min_support: int) -> DataFrame:
     """Train rows of businesses with at least min_support raters.
 
@@ -70,7 +75,7 @@ def business_pearson_weights(train: DataFrame, min_support: int = ITEM_MIN_SUPPO
     left = popular.select(USER, F.col(BUSINESS).alias(B1), F.col("stars").alias("x"))
     right = popular.select(USER, F.col(BUSINESS).alias(B2), F.col("stars").alias("y"))
     co = split_join(left, right, USER, F.col(B1) < F.col(B2))
-    sums = co.groupBy(B1, B2).agg(*pair_sums()).where(F.col("support") >= min_support)
+    sums = filter_min_support(co.groupBy(B1, B2).agg(*pair_sums()), min_support)
     return sums.select(B1, B2, "support", weight_from_pair_sums().alias("weight"))
 
 
@@ -84,7 +89,7 @@ def item_neighbour_weights(
     )
     right = popular.select(USER, F.col(BUSINESS).alias("_j"), F.col("stars").alias("y"))
     co = split_join(left, right, USER)
-    sums = co.groupBy("_i", "_j").agg(*pair_sums()).where(F.col("support") >= min_support)
+    sums = filter_min_support(co.groupBy("_i", "_j").agg(*pair_sums()), min_support)
     return sums.select("_i", "_j", weight_from_pair_sums().alias("_w"))
 
 

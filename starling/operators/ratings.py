@@ -33,6 +33,17 @@ def train_ratings(reviews: DataFrame) -> DataFrame:
     )
 
 
+def dedupe_ratings(ratings: DataFrame, order_cols: list[str] | None = None) -> DataFrame:
+    """One rating per (user, business): the last by ``order_cols``, else the highest.
+
+    Without an order the highest rating wins, so the result never depends on
+    the order rows happen to arrive in.
+    """
+    key = [F.col(c) for c in (order_cols or [])] + [F.col("stars")]
+    last = F.max(F.struct(*key)).alias("_w")
+    return ratings.groupBy(USER, BUSINESS).agg(last).select(USER, BUSINESS, F.col("_w.stars").alias("stars"))
+
+
 def interactions(reviews: DataFrame) -> DataFrame:
     """Who rated what, whatever the stars: distinct (user_id, business_id)."""
     return reviews.select(USER, BUSINESS).distinct()

@@ -44,6 +44,16 @@ def _check_threshold(threshold: float) -> None:
         raise ValueError(f"threshold must lie in (0, 1], got {threshold}")
 
 
+def filter_similarity(pairs: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Pairs at or above the threshold (inclusive)."""
+    return pairs.where(F.col("similarity") >= F.lit(threshold))
+
+
+def sort_pairs(pairs: DataFrame) -> DataFrame:
+    """Ascending code-point order of business_id_1, then business_id_2 (a range-partitioned sort)."""
+    return pairs.orderBy(B1, B2)
+
+
 # ---------------------------------------------------------------- MinHash + LSH
 
 
@@ -207,7 +217,7 @@ def similar_businesses_lsh(
     candidates = lsh_candidate_pairs(lsh_bands(signatures, bands))
     sized = length_filter(with_sizes(candidates.select(*PAIR_KEY), rater_counts(pairs_ui)), threshold)
     verified = common_raters(sized, pairs_ui)
-    return verified.where(F.col("similarity") >= F.lit(threshold)).select(B1, B2, "similarity")
+    return filter_similarity(verified, threshold).select(B1, B2, "similarity")
 
 
 def random_coefficients(num_hashes: int = 100, low: int = 1, high: int = 12000) -> list[tuple[int, int]]:
@@ -287,7 +297,7 @@ def similar_businesses_exact(
     candidates = split_join(left, right, USER, F.col(B1) < F.col(B2)).select(*PAIR_KEY).distinct()
     sized = length_filter(with_sizes(candidates, rater_counts(pairs_ui)), threshold)
     verified = common_raters(sized, pairs_ui)
-    return verified.where(F.col("similarity") >= F.lit(threshold)).select(B1, B2, "similarity")
+    return filter_similarity(verified, threshold).select(B1, B2, "similarity")
 
 
 # ---------------------------------------------------------------- approximate
@@ -319,7 +329,7 @@ def approx_similar_businesses(
     candidates = lsh_candidate_pairs(lsh_bands(signatures, bands))
     sized = length_filter(with_sizes(candidates.select(*PAIR_KEY), rater_counts(pairs_ui)), threshold)
     verified = common_raters(sized, pairs_ui)
-    return verified.where(F.col("similarity") >= F.lit(threshold)).select(B1, B2, "similarity")
+    return filter_similarity(verified, threshold).select(B1, B2, "similarity")
 
 
 def approx_business_raters(reviews: DataFrame, relative_error: float = 0.01) -> DataFrame:

@@ -18,6 +18,14 @@ SIMILAR_PAIRS_HEADER = "business_id_1, business_id_2, similarity"
 PREDICTIONS_HEADER = "user_id, business_id, prediction"
 
 
+SIMILAR_PAIRS_SCHEMA = "business_id_1 string, business_id_2 string, similarity double"
+
+
+def read_similar_pairs(spark, path: str) -> DataFrame:
+    """Read a similar-pairs CSV file (such as a ground-truth file); its header is skipped."""
+    return spark.read.schema(SIMILAR_PAIRS_SCHEMA).option("header", True).option("quote", "").csv(path)
+
+
 def similar_pairs_lines(pairs: DataFrame) -> DataFrame:
     """(line_no, line): the header, then pairs in code-point order of both IDs."""
     key = ["business_id_1", "business_id_2"]

@@ -113,6 +113,29 @@ def quarantine_review_lines(lines: DataFrame) -> DataFrame:
     return c.where(F.col("reason").isNotNull()).select(*LINE_KEY, "line", "reason")
 
 
+def read_ratings(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+    """Ratings (user_id, business_id, stars) from comma-separated files at ``path``.
+
+    Header and blank lines are skipped wherever they occur and fields after the
+    third are ignored. With ``strict`` a bad line fails the read, naming the file
+    and line; otherwise bad lines are left out (see quarantine_review_lines).
+    """
+    c = classify_lines(read_rating_files(spark, path))
+    if strict:
+        fail = F.raise_error(
+            F.concat(F.lit("bad rating line "), F.col("file_name"), F.lit(":"), F.col("line_no").cast("string"),
+                     F.lit(" ("), F.col("reason"), F.lit(")"))
+        )
+        stars = F.when(F.col("reason").isNull(), F.col("stars")).otherwise(fail.cast("double"))
+        return c.select("user_id", "business_id", stars.alias("stars"))
+    return c.where(F.col("reason").isNull()).select("user_id", "business_id", "stars")
+
+
+def read_interactions(spark: SparkSession, path: str) -> DataFrame:
+    """Who rated what from rating files: the first two fields of every loadable line."""
+    return read_ratings(spark, path, strict=False).select("user_id", "business_id").distinct()
+
+
 def newest_incoming(parsed: DataFrame) -> DataFrame:
     """The newest parsed line per (user_id, business_id): later file, then later line."""
     newest = F.max(F.struct("file_name", "line_no", "stars")).alias("_w")

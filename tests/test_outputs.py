@@ -95,3 +95,27 @@ def test_raw_files_read_and_load(spark, tmp_path):
     bad = sorted((r["line_no"], r["reason"]) for r in spark.read.parquet(bad_dir).collect())
     assert good == [("u1", 4.0), ("u3", 5.0), ("u4", 1.5)]
     assert bad == [(2, "too_few_fields"), (4, "bad_stars")]
+
+
+def test_strict_ratings_read_fails_on_a_bad_line(spark, tmp_path):
+    # Made-up train files.
+    ok = tmp_path / "ok"
+    ok.mkdir()
+    (ok / "t.csv").write_text("user_id,business_id,stars\nu1,A,4.0,extra\nx,business_id,4\n\nu2,B,3\n")
+    got = sorted(tuple(r) for r in L.read_ratings(spark, str(ok)).collect())
+    assert got == [("u1", "A", 4.0), ("u2", "B", 3.0)]
+    bad = tmp_path / "bad"
+    bad.mkdir()
+    (bad / "t.csv").write_text("u1,A,bad\n")
+    with pytest.raises(Exception, match="bad rating line"):
+        L.read_ratings(spark, str(bad)).collect()
+
+
+def test_similar_pairs_file_reads_back(spark, folder, tmp_path):
+    from starling.sources.csv_files import read_similar_pairs
+
+    out = str(tmp_path / "pairs")
+    jobs.export_similar_pairs_csv(spark, folder, out)
+    back = sorted(tuple(r) for r in read_similar_pairs(spark, out).collect())
+    want = sorted(tuple(r) for r in jobs.similar_businesses_lsh(spark, folder).collect())
+    assert back == want

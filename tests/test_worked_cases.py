@@ -285,3 +285,9 @@ def test_prediction_file(spark, tmp_path):
     pred = spark.createDataFrame([("a", "b", 3.0)], "user_id string, business_id string, prediction double")
     lines = [r["line"] for r in C.write_predictions_csv(pred, str(tmp_path / "out")).collect()]
     assert lines == ["user_id, business_id, prediction", "a,b,3.0"]
+
+
+def test_dedupe_keeps_the_last_or_the_highest(spark):
+    rows = spark.createDataFrame([("u1", "A", 5.0, 1), ("u1", "A", 2.0, 2)], RATING + ", seq int")
+    assert R.dedupe_ratings(rows, ["seq"]).first()["stars"] == 2.0
+    assert R.dedupe_ratings(rows).first()["stars"] == 5.0
