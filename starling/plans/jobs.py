@@ -278,9 +278,17 @@ def approx_business_raters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_businesses_unseeded(spark: SparkSession, folder: str) -> DataFrame:
-    """The similarity job with fresh random coefficients and a user-count modulus."""
+    """The similarity job rerun as a one-off: fresh random coefficients, user-count
+    modulus and an arbitrary user numbering (a fresh hash order), all drawn anew
+    on each run. Verification is exact, so every reported pair is right; which
+    pairs are found varies from run to run.
+    """
+    pairs = load_interactions(spark, folder)
+    salt = S.random_coefficients(1)[0][0]
+    hashed = pairs.select(R.USER).distinct().withColumn("_h", F.xxhash64(F.lit(salt), F.col(R.USER)))
+    numbering = I.dense_rank_by(hashed, ["_h", R.USER], "x")
     return S.similar_businesses_lsh(
-        load_interactions(spark, folder), S.random_coefficients(100), SIMILARITY_THRESHOLD, LSH_BANDS
+        pairs, S.random_coefficients(100), SIMILARITY_THRESHOLD, LSH_BANDS, numbering, numbering.count()
     )
 
 

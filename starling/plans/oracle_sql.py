@@ -360,6 +360,13 @@ SELECT 1 + row_number() OVER (ORDER BY business_id_1, business_id_2),
        business_id_1 || ',' || business_id_2 || ',' || CAST(similarity AS VARCHAR)
 FROM lsh"""
 
+SIMILAR_BUSINESS_GROUPS = f"""WITH RECURSIVE {SIGNATURES_CTE},
+edges AS (SELECT business_id_1 AS a, business_id_2 AS b FROM exact
+          UNION SELECT business_id_2, business_id_1 FROM exact),
+reach(v, w) AS (SELECT a, b FROM edges UNION SELECT r.v, e.b FROM reach r JOIN edges e ON e.a = r.w)
+SELECT v AS business_id, min(w) AS group_id, count(DISTINCT w) AS group_size
+FROM reach GROUP BY v"""
+
 ORACLES = {
     "distinct_users": DISTINCT_USERS,
     "distinct_businesses": DISTINCT_BUSINESSES,
@@ -405,4 +412,5 @@ ORACLES = {
     "business_pair_overlap": BUSINESS_PAIR_OVERLAP,
     "lsh_precision_recall": LSH_PRECISION_RECALL,
     "export_similar_pairs_csv": EXPORT_SIMILAR_PAIRS_CSV,
+    "similar_business_groups": SIMILAR_BUSINESS_GROUPS,
 }
