@@ -160,3 +160,17 @@ def test_split_join_with_a_long_hot_list(spark, monkeypatch):
     split = J.split_join(left, right, "user_id", F.col("b1") < F.col("b2"), hot_rows=2, salts=4)
     plain = left.join(right, "user_id").where(F.col("b1") < F.col("b2"))
     assert sorted(tuple(r) for r in split.collect()) == sorted(tuple(r) for r in plain.collect())
+
+
+def test_als_factors_fit_the_training_rows(spark, folder):
+    factors = jobs.als_factors(spark, folder)
+    uf = factors.where("side = 'user'").select(F.col("id").alias("user_id"), F.col("features").alias("u"))
+    bf = factors.where("side = 'business'").select(F.col("id").alias("business_id"), F.col("features").alias("b"))
+    rows = R.valid_rating_rows(jobs.load_reviews(spark, folder))
+    dot = F.aggregate(F.zip_with("u", "b", lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
+    scored = rows.join(uf, "user_id").join(bf, "business_id").select("stars", dot.alias("p"))
+    assert scored.count() == rows.count()
+    mean = rows.agg(F.avg("stars")).first()[0]
+    fit = scored.agg(F.sqrt(F.avg(F.pow(F.col("stars") - F.col("p"), 2)))).first()[0]
+    flat = rows.agg(F.sqrt(F.avg(F.pow(F.col("stars") - F.lit(mean), 2)))).first()[0]
+    assert fit < flat
