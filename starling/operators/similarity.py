@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from starling.operators.ids import dense_rank_by
 from starling.operators.joins import split_join
 from starling.operators.ratings import BUSINESS, USER, rater_counts
+from starling.session import materialize
 
 B1, B2 = "business_id_1", "business_id_2"
 PAIR_KEY = [B1, B2]
@@ -213,7 +214,8 @@ def similar_businesses_lsh(
     """
     _check_threshold(threshold)
     check_banding(len(coefficients), bands)
-    signatures = minhash_signatures(pairs_ui, coefficients, numbering, modulus)
+    # One row per business; written once so that banding and the bucket join reuse it.
+    signatures = materialize(minhash_signatures(pairs_ui, coefficients, numbering, modulus))
     candidates = lsh_candidate_pairs(lsh_bands(signatures, bands))
     sized = length_filter(with_sizes(candidates.select(*PAIR_KEY), rater_counts(pairs_ui)), threshold)
     verified = common_raters(sized, pairs_ui)
@@ -291,7 +293,8 @@ def similar_businesses_exact(
 ) -> DataFrame:
     """Every pair with rater-set Jaccard >= threshold (inclusive), exactly."""
     _check_threshold(threshold)
-    prefix = prefix_tokens(pairs_ui, threshold, histogram_buckets)
+    # Written once: the hot-user check and the self-join both read it.
+    prefix = materialize(prefix_tokens(pairs_ui, threshold, histogram_buckets))
     left = prefix.select(USER, F.col(BUSINESS).alias(B1))
     right = prefix.select(USER, F.col(BUSINESS).alias(B2))
     candidates = split_join(left, right, USER, F.col(B1) < F.col(B2)).select(*PAIR_KEY).distinct()
@@ -325,7 +328,7 @@ def approx_similar_businesses(
         raise ValueError(f"banding {bands} x {rows_per_band} misses a pair at {threshold} with p={miss:.4g}")
     seeds = [(seed * 1_000_003 + k) & 0x7FFFFFFF for k in range(num)]
     mins = [F.min(F.xxhash64(F.lit(s), F.col(USER))) for s in seeds]
-    signatures = pairs_ui.groupBy(BUSINESS).agg(F.array(*mins).alias("signature"))
+    signatures = materialize(pairs_ui.groupBy(BUSINESS).agg(F.array(*mins).alias("signature")))
     candidates = lsh_candidate_pairs(lsh_bands(signatures, bands))
     sized = length_filter(with_sizes(candidates.select(*PAIR_KEY), rater_counts(pairs_ui)), threshold)
     verified = common_raters(sized, pairs_ui)
