@@ -17,6 +17,21 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings that must be given when the session is built: checkpoint files of
+# DataFrames that are no longer referenced are removed by Spark's cleaner, so
+# the shared checkpoint folder does not grow with every job.
+RECOMMENDED_STATIC_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
+def recommended_builder(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Add every recommended setting, static and runtime, to a session builder."""
+    for key, value in {**RECOMMENDED_STATIC_CONF, **RECOMMENDED_CONF}.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def apply_recommended_conf(spark: SparkSession) -> SparkSession:
     """Set the runtime settings of RECOMMENDED_CONF on an existing session."""
     for key, value in RECOMMENDED_CONF.items():
