@@ -375,10 +375,13 @@ def pair_precision_recall(found: DataFrame, truth: DataFrame, tolerance: float =
 def connected_components(edges: DataFrame, src: str = B1, dst: str = B2) -> DataFrame:
     """Label every vertex of an undirected graph with its least reachable vertex.
 
-    Minimum-label propagation: each round a vertex takes the least label among
-    itself and its neighbours, until no label changes (at most the graph's
-    diameter rounds). Each round's labels are checkpointed, so lineage stays
-    short and a lost executor replays one round only.
+    Minimum-label propagation with pointer jumping: each round a vertex takes
+    the least label among itself and its neighbours, then the label of its
+    label (a vertex of the same component), which halves the length of label
+    chains. Rounds repeat until no label changes. Labels only ever decrease and
+    stay inside the component, so the fixed point is each component's least
+    vertex. Each round's labels are checkpointed, so lineage stays short and a
+    lost executor replays one round only.
     """
     und = edges.select(F.col(src).alias("v"), F.col(dst).alias("w")).unionByName(
         edges.select(F.col(dst).alias("v"), F.col(src).alias("w"))
@@ -391,11 +394,13 @@ def connected_components(edges: DataFrame, src: str = B1, dst: str = B2) -> Data
     while True:
         incoming = und.join(labels.withColumnRenamed("v", "w").withColumnRenamed("label", "_nl"), "w")
         best = incoming.groupBy("v").agg(F.min("_nl").alias("_m"))
-        updated = (
-            labels.join(best, "v", "left")
-            .select("v", F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label"))).alias("label"))
-            .checkpoint(eager=True)
+        hop = labels.join(best, "v", "left").select(
+            "v", F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label"))).alias("label")
         )
+        jump = hop.join(
+            hop.select(F.col("v").alias("label"), F.col("label").alias("_ll")), "label", "left"
+        ).select("v", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label"))
+        updated = jump.checkpoint(eager=True)
         changed = updated.join(labels.withColumnRenamed("label", "_old"), "v").where(
             F.col("label") != F.col("_old")
         ).limit(1).count()

@@ -291,3 +291,12 @@ def test_dedupe_keeps_the_last_or_the_highest(spark):
     rows = spark.createDataFrame([("u1", "A", 5.0, 1), ("u1", "A", 2.0, 2)], RATING + ", seq int")
     assert R.dedupe_ratings(rows, ["seq"]).first()["stars"] == 2.0
     assert R.dedupe_ratings(rows).first()["stars"] == 5.0
+
+
+def test_groups_of_a_long_chain(spark):
+    schema = "business_id_1 string, business_id_2 string, similarity double"
+    names = [f"n{i:02d}" for i in range(20)]
+    chain = [(names[i], names[i + 1], 0.5) for i in range(19)] + [("x1", "x2", 1.0)]
+    got = {r[0]: (r[1], r[2]) for r in S.similar_business_groups(spark.createDataFrame(chain, schema)).collect()}
+    assert {got[n] for n in names} == {("n00", 20)}
+    assert got["x1"] == ("x1", 2) and got["x2"] == ("x1", 2)
