@@ -25,6 +25,9 @@ class AlsParams:
     max_iter: int = 10
     reg_param: float = 0.1
     seed: int = 42
+    # Factor blocks per side; None takes the session's shuffle partition count,
+    # so an iteration's solves spread over the cluster instead of ten tasks.
+    blocks: int | None = None
 
 
 @dataclass
@@ -42,7 +45,10 @@ def fit_als(
 ) -> FittedAls:
     """Fit explicit-feedback ALS without bias terms or non-negativity."""
     encoded = encode_ids(rating_rows.select(USER, BUSINESS, "stars"), user_dict, business_dict)
+    blocks = params.blocks or max(10, int(rating_rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     als = ALS(
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         rank=params.rank,
         maxIter=params.max_iter,
         regParam=params.reg_param,
