@@ -3,10 +3,11 @@
 Self-joins on a user (to pair up the businesses a user rated) produce the
 square of that user's row count in the task that owns the key. A few users
 rate very many businesses, so such keys are split: rows of the left side of a
-hot key are spread over ``salts`` sub-keys by a hash, and the right side's rows
-of that key are copied once per sub-key. Each task then produces only
-1/salts of the hot key's output. Keys below ``hot_rows`` are not touched, so
-the copy costs nothing for ordinary keys.
+hot key are spread over sub-keys by a hash, and the right side's rows of that
+key are copied once per sub-key; the number of sub-keys grows with the key's
+row count. Each task then holds about ``hot_rows`` left rows of a hot key.
+Keys below ``hot_rows`` are not touched, so the copy costs nothing for
+ordinary keys.
 """
 
 from __future__ import annotations
@@ -16,22 +17,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_HOT_ROWS = 50_000
-DEFAULT_SALTS = 32
+DEFAULT_HOT_ROWS = 10_000
+DEFAULT_SALTS = 512
 # Hot keys up to this many are written into the plan as literals.
 MAX_LISTED_HOT_KEYS = 1000
 
 
-def hot_keys(df: DataFrame, key: Sequence[str], hot_rows: int) -> DataFrame:
-    """Keys of ``df`` with at least ``hot_rows`` rows, flagged ``_hot``.
+def hot_keys(df: DataFrame, key: Sequence[str], hot_rows: int, max_salts: int) -> DataFrame:
+    """Keys of ``df`` with at least ``hot_rows`` rows and the sub-keys each needs.
 
-    Its size is at most rows / hot_rows, and the planner decides how to join it.
+    A key of d rows is split into min(max_salts, ceil(d / hot_rows)) sub-keys
+    (at least 2), so each task holds about ``hot_rows`` of its left rows. The
+    table has at most rows / hot_rows entries.
     """
+    parts = F.least(F.lit(max_salts), F.greatest(F.lit(2), F.ceil(F.col("_deg") / F.lit(hot_rows))))
     return (
         df.groupBy(*key)
         .agg(F.count(F.lit(1)).alias("_deg"))
         .where(F.col("_deg") >= F.lit(hot_rows))
-        .select(*key, F.lit(True).alias("_hot"))
+        .select(*key, parts.cast("int").alias("_n"))
     )
 
 
@@ -46,44 +50,42 @@ def split_join(
     """Inner join on ``key`` (plus an optional residual ``condition``).
 
     Columns other than the key must not clash between the two sides. Hot keys,
-    counted on the left side, are split as described in the module notes. The
-    hot keys are looked up first: with none, this is a plain join; a short list
-    (at most MAX_LISTED_HOT_KEYS, so its size is bounded) is written into the
-    plan as literals; a longer list is joined to both sides as a table.
+    counted on the left side, are split as described in the module notes, into
+    a number of sub-keys that grows with the key's size up to ``salts``. The hot
+    keys are looked up first: with none, this is a plain join; a short list (at
+    most MAX_LISTED_HOT_KEYS, so its size is bounded) is written into the plan
+    as a literal map; a longer list is joined to both sides as a table.
     """
     keys = [key] if isinstance(key, str) else list(key)
     hot_rows = DEFAULT_HOT_ROWS if hot_rows is None else hot_rows
     salts = DEFAULT_SALTS if salts is None else salts
-    hot = hot_keys(left, keys, hot_rows)
-    listed = hot.select(*keys).limit(MAX_LISTED_HOT_KEYS + 1).collect()
+    hot = hot_keys(left, keys, hot_rows, salts)
+    listed = hot.limit(MAX_LISTED_HOT_KEYS + 1).collect()
     if not listed:
         joined = left.join(right, keys, "inner")
         return joined.where(condition) if condition is not None else joined
-    salt_of = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts))
-    spread = F.sequence(F.lit(0), F.lit(salts - 1))
     if len(listed) <= MAX_LISTED_HOT_KEYS:
-        key_col = F.struct(*[F.col(c) for c in keys]) if len(keys) > 1 else F.col(keys[0])
         types = {c: left.schema[c].dataType for c in keys}
 
         def literal(row):
-            parts = [F.lit(v).cast(types[c]).alias(c) for c, v in zip(keys, row)]
+            parts = [F.lit(row[c]).cast(types[c]).alias(c) for c in keys]
             return F.struct(*parts) if len(keys) > 1 else parts[0]
 
-        values = [literal(row) for row in listed]
-        is_hot = key_col.isin(values)
-        lhs = left.withColumn("_salt", F.when(is_hot, salt_of).otherwise(F.lit(0)).cast("int"))
-        rhs = right.withColumn(
-            "_salt", F.explode(F.when(is_hot, spread).otherwise(F.array(F.lit(0))).cast("array<int>"))
-        )
+        key_col = F.struct(*[F.col(c) for c in keys]) if len(keys) > 1 else F.col(keys[0])
+        entries = []
+        for row in listed:
+            entries += [literal(row), F.lit(int(row["_n"]))]
+        sub_keys = F.create_map(*entries)
+        lhs = left.withColumn("_n", F.element_at(sub_keys, key_col))
+        rhs = right.withColumn("_n", F.element_at(sub_keys, key_col))
     else:
-        lhs = (
-            left.join(hot, keys, "left")
-            .withColumn("_salt", F.when(F.col("_hot"), salt_of).otherwise(F.lit(0)).cast("int"))
-            .drop("_hot")
-        )
-        copies = F.when(F.col("_hot"), spread).otherwise(F.array(F.lit(0))).cast("array<int>")
-        rhs = right.join(hot, keys, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
-    joined = lhs.join(rhs, keys + ["_salt"], "inner")
+        lhs = left.join(hot, keys, "left")
+        rhs = right.join(hot, keys, "left")
+    salt_of = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.col("_n"))
+    lhs = lhs.withColumn("_salt", F.when(F.col("_n").isNotNull(), salt_of).otherwise(F.lit(0)).cast("int"))
+    copies = F.when(F.col("_n").isNotNull(), F.sequence(F.lit(0), F.col("_n") - 1)).otherwise(F.array(F.lit(0)))
+    rhs = rhs.withColumn("_salt", F.explode(copies.cast("array<int>")))
+    joined = lhs.drop("_n").join(rhs.drop("_n"), keys + ["_salt"], "inner")
     if condition is not None:
         joined = joined.where(condition)
     return joined.drop("_salt")
