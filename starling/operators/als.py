@@ -19,6 +19,10 @@ from starling.operators.ids import encode_ids
 from starling.operators.ratings import BUSINESS, PAIR, USER
 
 
+# Beyond this many factor blocks per side, per-block overhead outweighs parallelism.
+MAX_BLOCKS = 1000
+
+
 @dataclass(frozen=True)
 class AlsParams:
     rank: int = 5
@@ -45,7 +49,8 @@ def fit_als(
 ) -> FittedAls:
     """Fit explicit-feedback ALS without bias terms or non-negativity."""
     encoded = encode_ids(rating_rows.select(USER, BUSINESS, "stars"), user_dict, business_dict)
-    blocks = params.blocks or max(10, int(rating_rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partitions = int(rating_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = params.blocks or min(MAX_BLOCKS, max(10, partitions))
     als = ALS(
         numUserBlocks=blocks,
         numItemBlocks=blocks,
