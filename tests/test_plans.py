@@ -45,3 +45,15 @@ def test_no_python_rows_or_products(spark, folder, name):
     plan = _plan(getattr(jobs, name)(spark, folder))
     for bad in FORBIDDEN:
         assert bad not in plan, f"{name} plans {bad}"
+
+
+def test_signatures_combine_map_side(spark, folder):
+    plan = _plan(jobs.minhash_signatures(spark, folder))
+    assert "partial_min" in plan
+
+
+def test_dictionary_window_only_spans_partition_sizes(spark, folder):
+    plan = jobs.user_dictionary(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows, "expected the running sum of partition sizes"
+    assert all("_part" in line and "_n" in line for line in windows)
