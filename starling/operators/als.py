@@ -29,7 +29,7 @@ class AlsParams:
     max_iter: int = 10
     reg_param: float = 0.1
     seed: int = 42
-    # Factor blocks per side; None takes the session's shuffle partition count,
+    # Factor blocks per side; None sizes them from the input (10 to MAX_BLOCKS),
     # so an iteration's solves spread over the cluster instead of ten tasks.
     blocks: int | None = None
 
@@ -49,8 +49,9 @@ def fit_als(
 ) -> FittedAls:
     """Fit explicit-feedback ALS without bias terms or non-negativity."""
     encoded = encode_ids(rating_rows.select(USER, BUSINESS, "stars"), user_dict, business_dict)
-    partitions = int(rating_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = params.blocks or min(MAX_BLOCKS, max(10, partitions))
+    # The scan's partition count follows the input size (one per file split), so
+    # small inputs keep ALS's usual 10 blocks and large ones spread further.
+    blocks = params.blocks or min(MAX_BLOCKS, max(10, rating_rows.rdd.getNumPartitions()))
     als = ALS(
         numUserBlocks=blocks,
         numItemBlocks=blocks,
