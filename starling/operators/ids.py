@@ -34,11 +34,16 @@ def dense_rank_by(
     spark = df.sparkSession
     checkpoint_root(spark)
     cols = list(order_cols)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    distinct = df.select(*cols).distinct()
+    # Without an explicit count, adaptive execution may merge adjacent ranges of
+    # a small input; merged ranges stay contiguous, so the order is kept.
+    spread = (
+        distinct.repartitionByRange(num_partitions, *cols)
+        if num_partitions
+        else distinct.repartitionByRange(*cols)
+    )
     ranked = (
-        df.select(*cols)
-        .distinct()
-        .repartitionByRange(parts, *cols)
+        spread
         .sortWithinPartitions(*cols)
         .withColumn("_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
