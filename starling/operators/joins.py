@@ -89,3 +89,20 @@ def split_join(
     if condition is not None:
         joined = joined.where(condition)
     return joined.drop("_salt")
+
+
+def lookup_join(
+    rows: DataFrame, values: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Attach to every row the one row that ``values`` holds for its ``key``.
+
+    A key may hold any share of ``rows``: its rows are dealt over as many blocks
+    as the session has shuffle partitions, by a hash of ``spread_by``. Each value
+    first meets one row per (key, block), then the rows of a block meet their own
+    copy, so no task receives more of a key than one block. The plan is the same
+    for every size and distribution. ``values`` must be unique in ``key``.
+    """
+    blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.withColumn("_block", F.pmod(F.xxhash64(spread_by), F.lit(blocks)).cast("int"))
+    copies = dealt.select(key, "_block").distinct().join(values, key, "inner")
+    return dealt.join(copies, [key, "_block"], how).drop("_block")

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starling.operators.ids import dense_rank_by
-from starling.operators.joins import split_join
+from starling.operators.joins import lookup_join, split_join
 from starling.operators.ratings import BUSINESS, USER, rater_counts
 from starling.session import materialize
 
@@ -392,13 +392,15 @@ def connected_components(edges: DataFrame, src: str = B1, dst: str = B2) -> Data
         .checkpoint(eager=True)
     )
     while True:
-        incoming = und.join(labels.withColumnRenamed("v", "w").withColumnRenamed("label", "_nl"), "w")
+        incoming = lookup_join(
+            und, labels.select(F.col("v").alias("w"), F.col("label").alias("_nl")), "w", "v"
+        )
         best = incoming.groupBy("v").agg(F.min("_nl").alias("_m"))
         hop = labels.join(best, "v", "left").select(
             "v", F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label"))).alias("label")
         )
-        jump = hop.join(
-            hop.select(F.col("v").alias("label"), F.col("label").alias("_ll")), "label", "left"
+        jump = lookup_join(
+            hop, hop.select(F.col("v").alias("label"), F.col("label").alias("_ll")), "label", "v", "left"
         ).select("v", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label"))
         updated = jump.checkpoint(eager=True)
         changed = updated.join(labels.withColumnRenamed("label", "_old"), "v").where(
@@ -413,6 +415,6 @@ def similar_business_groups(similar_pairs: DataFrame) -> DataFrame:
     """Connected clusters of the similar-pair graph, named by their least ID."""
     labels = connected_components(similar_pairs.select(*PAIR_KEY))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
+    return lookup_join(labels, sizes, "label", "v").select(
         F.col("v").alias(BUSINESS), F.col("label").alias("group_id"), "group_size"
     )
