@@ -9,8 +9,8 @@ First digit: of the 25-byte strings in each window, the one with the least hash
 is its anchor. Equal windows have equal anchors, and neighbouring windows mostly
 share one, so a thirteenth of the positions stands for all of them. Second
 digit: the stretch of text over which an anchor leads. Equal stretches repeat as
-a whole. Last digit: the windows themselves, only where equal anchors lead over
-different stretches, at the edges of repeated passages.
+a whole. Where equal anchors lead over different stretches, at the edges of
+repeated passages, longer strings and last the windows themselves decide.
 
 Before a shuffle, positions of one slice of text are grouped on the spot and one
 speaks for its group, so a passage found in a third of the corpus costs one
@@ -106,24 +106,34 @@ def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(new) - 1, np.flatnonzero(new)
 
 
-FIELDS = [("key", np.uint64), ("stretch", np.uint64), ("place", np.int64), ("row", np.int64), ("start", np.int64), ("count", np.int16), ("mixed", np.bool_)]
+# What a speaker says, and the bytes sent of it. The bucket and 88 bits of hashes tell stretches apart.
+FIELDS = [
+    ("key", np.uint64, 5),
+    ("stretch", np.uint64, 6),
+    ("place", np.int64, 8),
+    ("row", np.int64, 8),
+    ("start", np.int64, 8),
+    ("count", np.int16, 2),
+    ("mixed", np.bool_, 1),
+]
 
 
 def _pack(columns: list[np.ndarray]) -> bytes:
     """Columns one after another, numbers of texts and positions as differences, compressed."""
-    raw = [np.diff(c, prepend=c.dtype.type(0)) if name in ("place", "row", "start") else c for (name, _), c in zip(FIELDS, columns)]
+    raw = [np.diff(c, prepend=c.dtype.type(0)) if name in ("place", "row", "start") else c for (name, *_), c in zip(FIELDS, columns)]
     # Planes of bytes: the high bytes of small differences are runs of zeros.
-    planes = [c.view(np.uint8).reshape(len(c), -1).T.tobytes() for c in raw]
+    planes = [c.view(np.uint8).reshape(len(c), -1).T[:sent].tobytes() for (*_, sent), c in zip(FIELDS, raw)]
     return len(columns[0]).to_bytes(4, "little") + zstandard.ZstdCompressor(level=1).compress(b"".join(planes))
 
 
 def _unpack(blob: bytes) -> list[np.ndarray]:
     n, data, at, out = int.from_bytes(blob[:4], "little"), zstandard.ZstdDecompressor().decompress(blob[4:]), 0, []
-    for name, kind in FIELDS:
-        width = np.dtype(kind).itemsize
-        c = np.frombuffer(data, np.uint8, n * width, at).reshape(width, n).T.copy().view(kind).ravel()
+    for name, kind, sent in FIELDS:
+        full = np.zeros((n, np.dtype(kind).itemsize), np.uint8)
+        full[:, :sent] = np.frombuffer(data, np.uint8, n * sent, at).reshape(sent, n).T
+        c = full.view(kind).ravel()
         out.append(np.cumsum(c, dtype=np.int64) if name in ("place", "row", "start") else c)
-        at += n * width
+        at += n * sent
     return out
 
 
@@ -158,8 +168,8 @@ def _first_digits(size: int, buckets: int):
             notice[key_heads] = True
             speaks = np.where(mixed, notice, ~covered)
             local = _decided(row[here], place[here], start[here], count[here], covered[here])
-            n = int(here.sum())
-            yield pa.record_batch({"bucket": pa.nulls(n, pa.int32()), "blob": pa.nulls(n, pa.binary()), **local})
+            anywhere = pa.array((key[here] % np.uint64(buckets)).astype(np.int32))
+            yield pa.record_batch({"bucket": anywhere, "blob": pa.nulls(len(anywhere), pa.binary()), **local})
             picked = np.flatnonzero(speaks)
             bucket = (key[picked] >> np.uint64(32)) % np.uint64(buckets)
             picked = picked[np.lexsort((start[picked], row[picked], place[picked], bucket))]
@@ -193,6 +203,9 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     current, blobs = None, []
     for batch in batches:
+        done = pc.is_null(batch.column("blob"))
+        yield batch.filter(done).drop_columns(["bucket", "blob"])
+        batch = batch.filter(pc.invert(done))
         for bucket, blob in zip(batch.column("bucket").to_pylist(), batch.column("blob").to_pylist()):
             if bucket != current and blobs:
                 yield decide(blobs)
@@ -203,8 +216,13 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield decide(blobs)
 
 
-def _last_digit(size: int):
-    """Windows at the edges of repeats: one speaker per window and slice, the rest decided here."""
+def _next_digit(size: int, gram: int):
+    """Windows at the edges of repeats, by the least hash of the ``gram``-byte strings in each.
+
+    Rows are runs of windows that share such a string. ``told`` marks what the
+    slice alone decides: with whole windows, that an earlier text has one; with
+    shorter strings, that another text has the string, so its windows stay.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=SLICE_BYTES):
@@ -218,17 +236,28 @@ def _last_digit(size: int):
             start, count = np.asarray(flat.field("start")), np.asarray(flat.field("count")).astype(np.int64)
             within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             doc, start = np.repeat(doc, count), np.repeat(start, count) + within
-            key = _hashes(text.data, size)[text.starts[doc] + start]
+            order = np.lexsort((start, doc))
+            doc, start = doc[order], start[order]
+            key, anchor = _hashes(text.data, gram), text.starts[doc] + start
+            if gram < size:
+                ranked = (key & ~POSITION) | np.arange(len(key), dtype=np.uint64)
+                anchor = (_sliding_min(ranked, size - gram + 1)[anchor] & POSITION).astype(np.int64)
+            _, heads = _runs(anchor, start - np.arange(len(start)))
+            count = np.diff(np.append(heads, len(start)))
+            key, doc, start = key[anchor[heads]], doc[heads], start[heads]
             place, row = np.asarray(batch.column("place"))[doc], np.asarray(batch.column("row"))[doc]
             order = np.lexsort((start, row, place, key))
-            key, place, row, start = (c[order] for c in (key, place, row, start))
+            key, place, row, start, count = (c[order] for c in (key, place, row, start, count))
             group, heads = _runs(key)
-            covered = place > place[heads][group]
-            # What is decided needs no meeting; a key of its own keeps it out of the common ones.
-            key = np.where(covered, _mix(row.view(np.uint64), start.astype(np.uint64)), key)
+            later = place > place[heads][group]
+            told = later if gram == size else (np.bincount(group, later) > 0)[group]
+            # What is decided needs no meeting but for one speaker; a key of its own keeps the rest out.
+            alone = told.copy()
+            alone[heads] = False
+            key = np.where(alone, _mix(row.view(np.uint64), start.astype(np.uint64)), key)
             yield pa.record_batch(
-                [pa.array(c) for c in (key.view(np.int64), place, row, start, covered)],
-                ["key", "place", "row", "start", "covered"],
+                [pa.array(c) for c in (key.view(np.int64), place, row, start, count.astype(np.int32), told)],
+                ["key", "place", "row", "start", "count", "told"],
             )
 
     return run
@@ -277,28 +306,27 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     place = F.coalesce("doc_id", F.lit(LAST)).alias("place")
-    grouped = saved(
-        texts.select("row", place, "text").mapInArrow(_first_digits(min_bytes, parts), f"bucket int, blob binary, {DECISIONS}"), "repeats-anchors"
-    )
-    columns = [c.split()[0] for c in DECISIONS.split(", ")]
-    met = (
-        grouped.where(F.col("blob").isNotNull())
-        .select("bucket", "blob")
-        .repartition(parts, "bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(_meet, DECISIONS)
-    )
-    decided = saved(grouped.where(F.col("blob").isNull()).select(*columns).unionByName(met), "repeats-decided")
-    span = F.struct("start", "count")
-    edges = decided.where(~F.col("covered")).groupBy("row").agg(F.collect_set(span).alias("edges"))
-    windows = texts.join(edges, "row", "left").select("row", place, "text", "edges").mapInArrow(
-        _last_digit(min_bytes), "key long, place long, row long, start long, covered boolean"
-    )
-    repeated = (
-        windows.withColumn("first", F.min("place").over(Window.partitionBy("key")))
-        .where(F.col("covered") | (F.col("first") < F.col("place")))
-        .select("row", "start", F.lit(1).alias("count"))
+    grouped = texts.select("row", place, "text").mapInArrow(
+        _first_digits(min_bytes, parts), f"bucket int, blob binary, {DECISIONS}"
     )
+    met = grouped.repartition(parts, "bucket").sortWithinPartitions("bucket").mapInArrow(_meet, DECISIONS)
+    decided = saved(met, "repeats-decided")
+    span, same_key = F.struct("start", "count"), Window.partitionBy("key")
+
+    def grouped_by_next(left: DataFrame, gram: int) -> DataFrame:
+        """Windows still in the sort, with the places of the first text and of any other in their group."""
+        edges = left.groupBy("row").agg(F.collect_set(span).alias("edges"))
+        found = texts.join(edges, "row", "left").select("row", place, "text", "edges").mapInArrow(
+            _next_digit(min_bytes, gram), "key long, place long, row long, start long, count int, told boolean"
+        )
+        return found.select(
+            "*", F.min("place").over(same_key).alias("first"), (F.max("place").over(same_key)).alias("last"),
+            F.max("told").over(same_key).alias("shared"),
+        )
+
+    longer = grouped_by_next(decided.where(~F.col("covered")), (3 * min_bytes + 3) // 4)
+    whole = grouped_by_next(longer.where(F.col("shared") | (F.col("first") < F.col("last"))), min_bytes)
+    repeated = whole.where(F.col("told") | (F.col("first") < F.col("place"))).select("row", "start", "count")
     spans = (
         decided.where("covered").select("row", "start", "count").unionByName(repeated)
         .groupBy("row").agg(F.collect_list(span).alias("spans"))
