@@ -106,10 +106,10 @@ def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(new) - 1, np.flatnonzero(new)
 
 
-# What a speaker says, and the bytes sent of it. The bucket and 88 bits of hashes tell stretches apart.
+# What a speaker says, and the bytes sent of it. The bucket and 72 bits of hashes tell stretches apart.
 FIELDS = [
-    ("key", np.uint64, 5),
-    ("stretch", np.uint64, 6),
+    ("key", np.uint64, 4),
+    ("stretch", np.uint64, 5),
     ("place", np.int64, 8),
     ("row", np.int64, 8),
     ("start", np.int64, 8),
@@ -168,7 +168,7 @@ def _first_digits(size: int, buckets: int):
             notice[key_heads] = True
             speaks = np.where(mixed, notice, ~covered)
             local = _decided(row[here], place[here], start[here], count[here], covered[here])
-            anywhere = pa.array((key[here] % np.uint64(buckets)).astype(np.int32))
+            anywhere = pa.array((_mix(row.view(np.uint64), start.astype(np.uint64))[here] % np.uint64(buckets)).astype(np.int32))
             yield pa.record_batch({"bucket": anywhere, "blob": pa.nulls(len(anywhere), pa.binary()), **local})
             picked = np.flatnonzero(speaks)
             bucket = (key[picked] >> np.uint64(32)) % np.uint64(buckets)
