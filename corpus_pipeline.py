@@ -39,7 +39,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenize the documents and pack them into sequences."""
-    return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"))
+    return pack_documents(docs, tokenizer_path("byte_bpe_50k.tiktoken"))
 
 
 STAGES = [

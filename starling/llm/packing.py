@@ -9,16 +9,18 @@ the remains of other tasks, so many small partitions cost no fill.
 
 from __future__ import annotations
 
+from base64 import b64decode
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from starling.llm.common import saved, slices
 
@@ -27,7 +29,9 @@ END_ID = 2
 OPEN_BINS = 256
 # Tokens of unfinished sequences that one task packs again.
 REPACK_TOKENS = 8_000_000
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
+# How the vocabulary's texts were split into words before merging.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long, open boolean"
 NAMES = [x.split()[0] for x in PIECES.split(", ")]
@@ -35,21 +39,22 @@ TYPES = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64()
 
 
 class Encoder:
-    """Token ids of texts as little-endian 32-bit numbers.
+    """Token ids of texts as little-endian 32-bit numbers, by a byte-level BPE given as ranks.
 
     The tokenizer never joins text across a single space between two words, so
     words are encoded once and remembered. Texts with white space in a row are
     encoded whole. The text of a special token is ordinary text.
     """
 
-    def __init__(self, definition: str) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+    def __init__(self, ranks: bytes) -> None:
+        entries = (line.split() for line in ranks.splitlines() if line)
+        self.encoding = tiktoken.Encoding(
+            "ranks", pat_str=PATTERN, mergeable_ranks={b64decode(t): int(i) for t, i in entries}, special_tokens={}
+        )
         self.known: dict[str, bytes] = {}  # ids of a word after a space
 
-    def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(found.ids, "<u4").tobytes()
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         heads, words = [], []
@@ -57,13 +62,20 @@ class Encoder:
             # White space in a row or at an end leaves fewer words than these signs separate.
             single = len(text.split()) == 1 + text.count(" ") + text.count("\n")
             head, *rest = text.split(" ") if single else [text]
-            heads.append(head)
+            heads.append(self._ids(head))
             words.append(rest)
+        used = set().union(*words)
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = list(set().union(*words).difference(self.known))
-        self.known.update(zip(new, self._encode([" " + w for w in new])))
-        return [h + b"".join(map(self.known.__getitem__, ws)) for h, ws in zip(self._encode(heads), words)]
+            self.known = {w: self.known[w] for w in used if w in self.known}
+        for word in used.difference(self.known):
+            self.known[word] = self._ids(" " + word)
+        return [h + b"".join(map(self.known.__getitem__, ws)) for h, ws in zip(heads, words)]
+
+
+@lru_cache(maxsize=1)
+def _encoder(ranks: bytes) -> Encoder:
+    """One encoder for all tasks of a Python worker, so that it keeps the words it knows."""
+    return Encoder(ranks)
 
 
 class Packer:
@@ -120,9 +132,9 @@ def cut(ids: bytes, capacity: int) -> Iterator[tuple[int, int, bytes]]:
         yield k, start, ids[4 * start : 4 * end]
 
 
-def _tokenize_and_pack(definition: str, capacity: int, end_id: int, open_bins: int):
+def _tokenize_and_pack(ranks: bytes, capacity: int, end_id: int, open_bins: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, last = Encoder(definition), np.array([end_id], "<u4").tobytes()
+        encoder, last = _encoder(ranks), np.array([end_id], "<u4").tobytes()
         packer = Packer(capacity, open_bins, TaskContext.get().partitionId() << 40)
         for batch in slices(batches):
             placed = []
@@ -152,7 +164,7 @@ def _pack_again(capacity: int, open_bins: int):
 
 def pack_documents(
     docs: DataFrame,
-    tokenizer_file: str,
+    ranks_file: str,
     sequence_tokens: int = SEQUENCE_TOKENS,
     end_id: int = END_ID,
     open_bins: int = OPEN_BINS,
@@ -164,12 +176,12 @@ def pack_documents(
     a document longer than a sequence is cut. Returns one row per piece: doc_id,
     piece (from 0), start (ids of the document before it), length, ids (unsigned
     32-bit little-endian), sequence_id and offset in the sequence. Repeated rows
-    are packed each. ``tokenizer_file`` is read by the caller of this function
-    and travels with the tasks.
+    are packed each. ``ranks_file`` holds a byte-level BPE vocabulary, a base64 token
+    and its rank per line; it is read here and travels with the tasks.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    ranks = Path(ranks_file).read_bytes()
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    packed = saved(rows.mapInArrow(_tokenize_and_pack(definition, sequence_tokens, end_id, open_bins), PIECES), "packing")
+    packed = saved(rows.mapInArrow(_tokenize_and_pack(ranks, sequence_tokens, end_id, open_bins), PIECES), "packing")
     remains = packed.where("open")
     tokens = remains.agg(F.sum("length")).first()[0] or 0
     again = (

@@ -97,7 +97,7 @@ def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each tokenized document lies in the training sequences."""
-    return pack_documents(documents(spark, folder), tokenizer_path("byte_bpe_50k.json")).select(
+    return pack_documents(documents(spark, folder), tokenizer_path("byte_bpe_50k.tiktoken")).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
     )
 

@@ -17,6 +17,7 @@ from starling.llm.segment_sampling import Lattice, decode_ids, sample_segmentati
 from starling.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
 
 BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
@@ -24,7 +25,7 @@ def test_packing_round_trip(table, prose):
     rows = [*prose, (500, "word " * 3000), (501, "a  b \n c\n\nd <|endoftext|>")]
     tokenizer = Tokenizer.from_file(BPE)
     tokenizer.encode_special_tokens = True
-    pieces = pack_documents(table(rows), BPE, sequence_tokens=256, open_bins=8).collect()
+    pieces = pack_documents(table(rows), RANKS, sequence_tokens=256, open_bins=8).collect()
     ids, sequences = defaultdict(list), defaultdict(list)
     for r in sorted(pieces, key=lambda r: r.piece):
         assert r.start == len(ids[r.doc_id]) and len(r.ids) == 4 * r.length
