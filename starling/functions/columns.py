@@ -21,8 +21,9 @@ DEFAULT_RATING = 3.0
 # range.
 RANGE_TOLERANCE = 1e-9
 
-# A plain decimal number: optional sign, digits, optional point and digits.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# A plain decimal number: optional sign, digits, optional point and digits. \z is the
+# very end of the text; $ would also match before a last line separator such as U+0085.
+DECIMAL_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def valid_stars(stars: Column | str = "stars") -> Column:

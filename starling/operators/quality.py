@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starling.functions.columns import STAR_MAX, STAR_MIN
+from starling.operators.joins import lookup_join
 from starling.operators.ratings import BUSINESS, PAIR, USER, targets
 
 REVIEW_RULES = [
@@ -41,19 +42,18 @@ def _rule_rows(counts: DataFrame, rules: list[str]) -> DataFrame:
 
 def unknown_business_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Business IDs of reviews missing from the directory, with row and user counts."""
-    unknown = reviews.join(businesses.select(BUSINESS), BUSINESS, "left_anti")
-    return unknown.groupBy(BUSINESS).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct(USER).alias("n_users")
-    )
+    counted = reviews.groupBy(BUSINESS).agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(USER).alias("n_users"))
+    return counted.join(businesses.select(BUSINESS), BUSINESS, "left_anti")
 
 
 def validate_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Rows breaking each data rule of the loaded ratings; all eight rules listed."""
     s = F.col("stars")
     in_range = s.isNotNull() & (s >= STAR_MIN) & (s <= STAR_MAX)
-    late = F.col("loaded_at") > F.col("rated_at") + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
+    # Elapsed time, not calendar days, which change length with the session's clock.
+    late = F.unix_micros("loaded_at") - F.unix_micros("rated_at") > LATE_AFTER_DAYS * 86_400_000_000
     known = businesses.select(BUSINESS).distinct().withColumn("_known", F.lit(True))
-    flagged = reviews.join(known, BUSINESS, "left")
+    flagged = lookup_join(reviews, known, BUSINESS, "review_id", "left")
     per_row = flagged.agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(s.isNull()).alias("null_stars"),

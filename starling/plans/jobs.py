@@ -70,7 +70,10 @@ def load_review_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    return load_train(spark, folder, materialized=False)
+    """Write the deduplicated ratings table under the shared folder and return it."""
+    table_dir = scratch_path(spark, "train-ratings")
+    write_train_ratings(spark, folder, table_dir)
+    return V.read_latest(spark, table_dir)
 
 
 def write_train_ratings(spark: SparkSession, folder: str, table_dir: str) -> int:
@@ -144,7 +147,10 @@ def decode_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_review_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return L.parse_review_lines(load_review_lines(spark, folder))
+    """Write the ratings and the quarantine table under the shared folder; return the ratings."""
+    ratings_dir = scratch_path(spark, "review-lines-ratings")
+    write_review_lines(load_review_lines(spark, folder), ratings_dir, scratch_path(spark, "review-lines-quarantine"))
+    return spark.read.parquet(ratings_dir)
 
 
 def quarantine_review_lines(spark: SparkSession, folder: str) -> DataFrame:

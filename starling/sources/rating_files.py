@@ -81,9 +81,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     reason is NULL for a good line; otherwise the first failing rule.
     """
     f = _fields(F.col("line"))
-    star_text = F.regexp_replace(F.get(f, 2), r"^[ \t\r]+|[ \t\r]+$", "")
+    star_text = F.regexp_replace(F.get(f, 2), r"\A[ \t\r]+|[ \t\r]+\z", "")
     is_number = F.coalesce(F.regexp_like(star_text, F.lit(DECIMAL_PATTERN)), F.lit(False))
-    value = F.when(is_number, star_text.cast("double"))
+    value = F.when(is_number, star_text.try_cast("double"))
     reason = (
         F.when(F.size(f) < 3, F.lit("too_few_fields"))
         .when((F.get(f, 0) == "") | (F.get(f, 1) == ""), F.lit("empty_id"))
@@ -132,8 +132,16 @@ def read_ratings(spark: SparkSession, path: str, strict: bool = True) -> DataFra
 
 
 def read_interactions(spark: SparkSession, path: str) -> DataFrame:
-    """Who rated what from rating files: the first two fields of every loadable line."""
-    return read_ratings(spark, path, strict=False).select("user_id", "business_id").distinct()
+    """Who rated what from rating files: the first two fields of every line that has both.
+
+    Headers and blank lines are skipped; the stars may be missing or wrong.
+    """
+    lines = read_rating_files(spark, path)
+    f = _fields(F.col("line"))
+    pairs = lines.where(~is_blank(F.col("line")) & ~is_header(F.col("line"))).select(
+        F.get(f, 0).alias("user_id"), F.get(f, 1).alias("business_id")
+    )
+    return pairs.where((F.col("user_id") != "") & (F.col("business_id") != "")).distinct()
 
 
 def newest_incoming(parsed: DataFrame) -> DataFrame:

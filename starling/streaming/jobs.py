@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -147,6 +147,12 @@ def read_latest_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- daily counts
 
 
+def utc_day(timestamp: str) -> Column:
+    """Calendar day in UTC, whatever time zone the session has."""
+    days = F.floor(F.unix_micros(F.col(timestamp)) / F.lit(86_400_000_000)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
 def daily_business_ratings(
     spark: SparkSession,
     source_dir: str,
@@ -163,7 +169,7 @@ def daily_business_ratings(
     rows = read_stream(spark, source_dir, REVIEWS_SCHEMA, max_files_per_trigger).where(valid_stars("stars"))
     daily = (
         rows.dropDuplicates(["review_id"])
-        .groupBy(BUSINESS, F.to_date("rated_at").alias("day"))
+        .groupBy(BUSINESS, utc_day("rated_at").alias("day"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("sum_stars"))
     )
 
