@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -34,8 +35,8 @@ SEED = 17
 TEMPERATURE = 0.5
 MARK = "▁"
 UNIT = re.compile(f"{MARK}+[^{MARK}]*")
-SLICE_BYTES = 2_000_000
-CACHED_EDGES = 4_000_000
+SLICE_BYTES = 500_000
+CACHED_EDGES = 1_500_000
 
 SAMPLED = "doc_id long, sample int, ids binary, log_prob double, log_inclusion double"
 
@@ -165,6 +166,12 @@ class Lattice:
         return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.ids_at[pieces] - ends + sizes, sizes)]
 
 
+@lru_cache(maxsize=1)
+def _lattice(model: bytes, temperature: float) -> Lattice:
+    """One lattice store for all tasks of a Python worker."""
+    return Lattice(model, temperature)
+
+
 def _noise(key: np.ndarray, *counters: np.ndarray | int) -> np.ndarray:
     """Uniform numbers in (0, 1) fixed by a row's key and counters."""
     x = np.asarray(key, np.uint64)
@@ -251,7 +258,7 @@ class _Search:
 
 def _sample(model: bytes, samples: int, seed: int, temperature: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(model, temperature)
+        lattice = _lattice(model, temperature)
         for batch in slices(batches, limit=SLICE_BYTES):
             ids = batch.column("doc_id").to_pylist()
             texts = [t or "" for t in batch.column("text").to_pylist()]
