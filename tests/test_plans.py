@@ -24,7 +24,7 @@ def test_interactions_reads_two_columns(spark, folder):
 
 
 def test_train_pushes_the_star_filter(spark, folder):
-    plan = _plan(jobs.train_ratings(spark, folder))
+    plan = _plan(jobs.load_train(spark, folder, materialized=False))
     assert "PushedFilters: [IsNotNull(stars)" in plan
     assert "text" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
