@@ -17,7 +17,7 @@ from starling.llm.packing import pack_documents
 from starling.llm.personal_data import KINDS, find_personal_data
 from starling.llm.quality_rules import BASE, judge
 from starling.llm.repeated_text import remove_repeats
-from starling.llm.segment_sampling import decode_ids, sample_segmentations
+from starling.llm.segment_sampling import sample_segmentations
 from starling.llm.simhash_dedup import near_groups
 from starling.llm.toxicity import learn_lexicon, score_toxicity
 
@@ -105,7 +105,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct sampled segmentations of each document, with digests of their ids and decoded texts."""
     model = tokenizer_path("piece_bpe_32k.model")
-    return decode_ids(sample_segmentations(documents(spark, folder), model), model).select(
+    return sample_segmentations(documents(spark, folder), model, decoded=True).select(
         "doc_id",
         "sample",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),

@@ -44,7 +44,7 @@ SAMPLED = "doc_id long, sample int, ids binary, log_prob double, log_inclusion d
 class Lattice:
     """Lattices of the words met so far, in common arrays.
 
-    A node is a place in a word; its edges lie together, likeliest first. A byte
+    A node is a place in a word; its edges lie together, longest first, as those are mostly the likeliest. A byte
     fallback for a character without a piece of its own is a piece with several ids.
     """
 
@@ -117,28 +117,34 @@ class Lattice:
             hit = self.hashes[place] == hashes[some]
             nodes, pieces = at[some[hit]], self.numbers[place[hit]]
             if size == 1:
-                bare = np.setdiff1d(np.arange(n), nodes)
+                covered = np.zeros(n, bool)
+                covered[nodes] = True
+                bare = np.flatnonzero(~covered)
                 spelled = {c: self._spell(c) for c in np.unique(codes[bare]).tolist()}
                 nodes = np.append(nodes, bare)
                 pieces = np.append(pieces, np.array([spelled[c] for c in codes[bare].tolist()], np.int64))
             found.append((nodes, pieces, np.full(len(nodes), size)))
-        node, piece, size = (np.concatenate(c) for c in zip(*found))
-        # Backward sums, from the last character of all words to the first.
-        order = np.lexsort((node, left[node]))
+        node, piece, size = (np.concatenate(c) for c in zip(*reversed(found)))
+        order = np.argsort(node, kind="stable")
         node, piece, size = node[order], piece[order], size[order]
-        mass, share = np.zeros(n + 1), self.weight[piece]
-        levels = np.flatnonzero(np.diff(left[node], prepend=0))
+        # Backward sums, from the last character of all words to the first.
+        height = left[node]
+        if lengths.max() < 1 << 16:
+            height = height.astype(np.uint16)  # 16 bits are sorted in linear time
+        order = np.argsort(height, kind="stable")
+        mass, summands, owners, sizes = np.zeros(n + 1), self.weight[piece[order]], node[order], size[order]
+        levels = np.flatnonzero(np.diff(height[order], prepend=0))
         for lo, hi in zip(levels, np.append(levels[1:], len(node))):
-            own, ends = node[lo:hi], size[lo:hi] == left[node[lo:hi]]
-            total = share[lo:hi] + np.where(ends, 0.0, mass[own + size[lo:hi]])
+            own, step = owners[lo:hi], sizes[lo:hi]
+            total = summands[lo:hi] + np.where(step == left[own], 0.0, mass[own + step])
             heads = np.flatnonzero(np.diff(own, prepend=-1))
             top = np.maximum.reduceat(total, heads)
             counts = np.diff(np.append(heads, hi - lo))
             summed = top + np.log(np.add.reduceat(np.exp(total - np.repeat(top, counts)), heads))
             mass[own[heads]] = summed
-            share[lo:hi] = total - np.repeat(summed, counts)
-        order = np.lexsort((-share, node))
-        node, piece, size, share = node[order], piece[order], size[order], share[order]
+            summands[lo:hi] = total - np.repeat(summed, counts)
+        share = np.empty(len(node))
+        share[order] = summands
         heads = np.flatnonzero(np.diff(node, prepend=-1))
         summed = np.cumsum(np.exp(share))
         counts = np.diff(np.append(heads, len(node)))
@@ -311,8 +317,30 @@ def _sample(model: bytes, samples: int, seed: int, temperature: float):
     return run
 
 
+def _decode(model: bytes):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+        spelled = [
+            bytes([int(processor.id_to_piece(i)[3:5], 16)]) if processor.is_byte(i) else processor.id_to_piece(i).replace(MARK, " ").encode()
+            for i in range(processor.get_piece_size())
+        ]
+        for batch in batches:
+            texts = [
+                b"".join(map(spelled.__getitem__, np.frombuffer(ids.as_py(), "<u4").tolist())).decode()[1:]
+                for ids in batch.column("ids")
+            ]
+            yield batch.append_column("text", pa.array(texts, pa.string()))
+
+    return run
+
+
 def sample_segmentations(
-    docs: DataFrame, model_file: str, samples: int = SAMPLES, seed: int = SEED, temperature: float = TEMPERATURE
+    docs: DataFrame,
+    model_file: str,
+    samples: int = SAMPLES,
+    seed: int = SEED,
+    temperature: float = TEMPERATURE,
+    decoded: bool = False,
 ) -> DataFrame:
     """``samples`` distinct random segmentations of every whole text, by descending noisy probability.
 
@@ -323,28 +351,19 @@ def sample_segmentations(
     fixed by ``seed`` and doc_id, so repeated rows give repeated samples. A text
     with fewer segmentations gives all of them; a null or empty text has one,
     without ids. ``model_file`` is read by the caller and travels with the tasks.
+    With ``decoded`` the rows also have ``text``, as ``decode_ids`` gives it, from
+    the same Python worker.
     """
     model = Path(model_file).read_bytes()
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(_sample(model, samples, seed, temperature), SAMPLED)
+    sample = _sample(model, samples, seed, temperature)
+    if not decoded:
+        return rows.mapInArrow(sample, SAMPLED)
+    decode = _decode(model)
+    return rows.mapInArrow(lambda batches: decode(sample(batches)), f"{SAMPLED}, text string")
 
 
 def decode_ids(samples: DataFrame, model_file: str) -> DataFrame:
     """The rows with ``text``, which their ``ids`` spell."""
-    model = Path(model_file).read_bytes()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        spelled = [
-            bytes([int(processor.id_to_piece(i)[3:5], 16)]) if processor.is_byte(i) else processor.id_to_piece(i).replace(MARK, " ").encode()
-            for i in range(processor.get_piece_size())
-        ]
-        for batch in batches:
-            texts = [
-                b"".join(map(spelled.__getitem__, np.frombuffer(ids.as_py(), "<u4").tolist())).decode()[1:]
-                for ids in batch.column("ids")
-            ]
-            yield batch.append_column("text", pa.array(texts, pa.string()))
-
     fields = ", ".join(f"`{c}` {t}" for c, t in samples.dtypes)
-    return samples.mapInArrow(run, f"{fields}, text string")
+    return samples.mapInArrow(_decode(Path(model_file).read_bytes()), f"{fields}, text string")
