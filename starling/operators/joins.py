@@ -1,13 +1,11 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
 Self-joins on a user (to pair up the businesses a user rated) produce the
-square of that user's row count in the task that owns the key. A few users
-rate very many businesses, so such keys are split: rows of the left side of a
-hot key are spread over sub-keys by a hash, and the right side's rows of that
-key are copied once per sub-key; the number of sub-keys grows with the key's
-row count. Each task then holds about ``hot_rows`` left rows of a hot key.
-Keys below ``hot_rows`` are not touched, so the copy costs nothing for
-ordinary keys.
+square of that user's row count in the task that owns the key. So the rows of a
+hot key are dealt into blocks on both sides, and every block of one side meets
+every block of the other in a task of its own. A task then holds about
+``hot_rows`` rows of a hot key from each side, however large the key is and
+whichever side it is large on. Other keys are one block.
 """
 
 from __future__ import annotations
@@ -17,26 +15,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_HOT_ROWS = 10_000
-DEFAULT_SALTS = 512
-# Hot keys up to this many are written into the plan as literals.
-MAX_LISTED_HOT_KEYS = 1000
+from starling.session import materialize
 
+DEFAULT_HOT_ROWS = 10_000
+# Hot keys are sent to every executor up to this many, and joined in blocks beyond.
+MAX_BROADCAST_KEYS = 100_000
 
-def hot_keys(df: DataFrame, key: Sequence[str], hot_rows: int, max_salts: int) -> DataFrame:
-    """Keys of ``df`` with at least ``hot_rows`` rows and the sub-keys each needs.
 
-    A key of d rows is split into min(max_salts, ceil(d / hot_rows)) sub-keys
-    (at least 2), so each task holds about ``hot_rows`` of its left rows. The
-    table has at most rows / hot_rows entries.
-    """
-    parts = F.least(F.lit(max_salts), F.greatest(F.lit(2), F.ceil(F.col("_deg") / F.lit(hot_rows))))
-    return (
-        df.groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("_deg"))
-        .where(F.col("_deg") >= F.lit(hot_rows))
-        .select(*key, parts.cast("int").alias("_n"))
+def hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:
+    """Keys on both sides with more than ``hot_rows`` rows on one, and the blocks of each side."""
+    here, there = F.lit(1).cast("long"), F.lit(0).cast("long")
+    rows = left.select(*keys, here.alias("_left"), there.alias("_right")).unionAll(
+        right.select(*keys, there.alias("_left"), here.alias("_right"))
     )
+    sizes = rows.groupBy(*keys).agg(F.sum("_left").alias("_left"), F.sum("_right").alias("_right"))
+    hot = sizes.where((F.greatest("_left", "_right") > hot_rows) & (F.least("_left", "_right") > 0))
+    return hot.select(*keys, *[F.ceil(F.col(c) / hot_rows).cast("int").alias(c) for c in ("_left", "_right")])
 
 
 def split_join(
@@ -45,54 +39,31 @@ def split_join(
     key: str | Sequence[str],
     condition: Column | None = None,
     hot_rows: int | None = None,
-    salts: int | None = None,
 ) -> DataFrame:
     """Inner join on ``key`` (plus an optional residual ``condition``).
 
-    Columns other than the key must not clash between the two sides. Hot keys,
-    counted on the left side, are split as described in the module notes, into
-    a number of sub-keys that grows with the key's size up to ``salts``. The hot
-    keys are looked up first: with none, this is a plain join; a short list (at
-    most MAX_LISTED_HOT_KEYS, so its size is bounded) is written into the plan
-    as a literal map; a longer list is joined to both sides as a table.
+    Columns other than the key must not clash between the two sides. Hot keys
+    are split as described in the module notes. Rows are dealt into blocks by a
+    hash of all their columns, so a repeated task deals them alike.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    hot_rows = DEFAULT_HOT_ROWS if hot_rows is None else hot_rows
-    salts = DEFAULT_SALTS if salts is None else salts
-    hot = hot_keys(left, keys, hot_rows, salts)
-    listed = hot.limit(MAX_LISTED_HOT_KEYS + 1).collect()
-    if not listed:
-        joined = left.join(right, keys, "inner")
-        return joined.where(condition) if condition is not None else joined
-    if len(listed) <= MAX_LISTED_HOT_KEYS:
-        types = {c: left.schema[c].dataType for c in keys}
-
-        def literal(row):
-            parts = [F.lit(row[c]).cast(types[c]).alias(c) for c in keys]
-            return F.struct(*parts) if len(keys) > 1 else parts[0]
-
-        key_col = F.struct(*[F.col(c) for c in keys]) if len(keys) > 1 else F.col(keys[0])
-        entries = []
-        for row in listed:
-            entries += [literal(row), F.lit(int(row["_n"]))]
-        sub_keys = F.create_map(*entries)
-        lhs = left.withColumn("_n", F.element_at(sub_keys, key_col))
-        rhs = right.withColumn("_n", F.element_at(sub_keys, key_col))
-    else:
-        lhs = left.join(hot, keys, "left")
-        rhs = right.join(hot, keys, "left")
-    salt_of = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.col("_n"))
-    lhs = lhs.withColumn("_salt", F.when(F.col("_n").isNotNull(), salt_of).otherwise(F.lit(0)).cast("int"))
-    copies = F.when(F.col("_n").isNotNull(), F.sequence(F.lit(0), F.col("_n") - 1)).otherwise(F.array(F.lit(0)))
-    rhs = rhs.withColumn("_salt", F.explode(copies.cast("array<int>")))
-    joined = lhs.drop("_n").join(rhs.drop("_n"), keys + ["_salt"], "inner")
-    if condition is not None:
-        joined = joined.where(condition)
-    return joined.drop("_salt")
+    hot = materialize(hot_keys(left, right, keys, hot_rows or DEFAULT_HOT_ROWS))
+    few = hot.count() <= MAX_BROADCAST_KEYS
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in its block, once for each block of the other side."""
+        found = rows.join(F.broadcast(hot), keys, "left") if few else lookup_join(rows, hot, keys, rows.columns, "left")
+        block = F.pmod(F.xxhash64(*rows.columns), F.coalesce(own, F.lit(1))).cast("int")
+        copies = F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)
+        return found.select(*rows.columns, block.alias(f"{own}_block"), F.explode(copies).alias(f"{other}_block"))
+
+    blocks = ["_left_block", "_right_block"]
+    joined = dealt(left, "_left", "_right").join(dealt(right, "_right", "_left"), keys + blocks, "inner").drop(*blocks)
+    return joined if condition is None else joined.where(condition)
 
 
 def lookup_join(
-    rows: DataFrame, values: DataFrame, key: str, spread_by: str, how: str = "inner"
+    rows: DataFrame, values: DataFrame, key: str | Sequence[str], spread_by: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Attach to every row the one row that ``values`` holds for its ``key``.
 
@@ -102,7 +73,9 @@ def lookup_join(
     copy, so no task receives more of a key than one block. The plan is the same
     for every size and distribution. ``values`` must be unique in ``key``.
     """
+    keys = [key] if isinstance(key, str) else list(key)
+    spread = [spread_by] if isinstance(spread_by, str) else spread_by
     blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = rows.withColumn("_block", F.pmod(F.xxhash64(spread_by), F.lit(blocks)).cast("int"))
-    copies = dealt.select(key, "_block").distinct().join(values, key, "inner")
-    return dealt.join(copies, [key, "_block"], how).drop("_block")
+    dealt = rows.withColumn("_block", F.pmod(F.xxhash64(*spread), F.lit(blocks)).cast("int"))
+    copies = dealt.select(*keys, "_block").distinct().join(values, keys, "inner")
+    return dealt.join(copies, [*keys, "_block"], how).drop("_block")

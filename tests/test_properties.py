@@ -146,22 +146,34 @@ def test_split_join_equals_plain_join(spark, sets, hot):
     df = spark.createDataFrame(rows, PAIR)
     left = df.select("user_id", F.col("business_id").alias("b1"))
     right = df.select("user_id", F.col("business_id").alias("b2"))
-    split = J.split_join(left, right, "user_id", F.col("b1") < F.col("b2"), hot_rows=hot, salts=3)
+    split = J.split_join(left, right, "user_id", F.col("b1") < F.col("b2"), hot_rows=hot)
     plain = left.join(right, "user_id").where(F.col("b1") < F.col("b2"))
     assert sorted(tuple(r) for r in split.collect()) == sorted(tuple(r) for r in plain.collect())
 
 
 def test_split_join_with_a_long_hot_list(spark, monkeypatch):
-    monkeypatch.setattr(J, "MAX_LISTED_HOT_KEYS", 1)
+    monkeypatch.setattr(J, "MAX_BROADCAST_KEYS", 1)
     rows = [(f"u{i % 3}", f"b{j}") for i in range(3) for j in range(6)]
     df = spark.createDataFrame(rows, PAIR)
     left = df.select("user_id", F.col("business_id").alias("b1"))
     right = df.select("user_id", F.col("business_id").alias("b2"))
-    split = J.split_join(left, right, "user_id", F.col("b1") < F.col("b2"), hot_rows=2, salts=4)
+    split = J.split_join(left, right, "user_id", F.col("b1") < F.col("b2"), hot_rows=2)
     plain = left.join(right, "user_id").where(F.col("b1") < F.col("b2"))
     assert sorted(tuple(r) for r in split.collect()) == sorted(tuple(r) for r in plain.collect())
 
 
+@pytest.mark.parametrize("sent", [0, 1000])
+@pytest.mark.parametrize("sizes", [(500, 3), (3, 500), (60, 60)])
+def test_split_join_with_a_hot_key_on_either_side(spark, monkeypatch, sizes, sent):
+    monkeypatch.setattr(J, "MAX_BROADCAST_KEYS", sent)
+    sides = [
+        spark.createDataFrame([("hot", i) for i in range(n)] + [("cold", 1), (None, 2)], f"k string, {name} long")
+        for n, name in zip(sizes, "ab")
+    ]
+    split = J.split_join(*sides, "k", hot_rows=10)
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, sides[0].join(sides[1], "k").collect()))
+
+
 def test_als_factors_fit_the_training_rows(spark, folder):
     factors = jobs.als_factors(spark, folder)
     uf = factors.where("side = 'user'").select(F.col("id").alias("user_id"), F.col("features").alias("u"))

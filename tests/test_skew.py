@@ -30,11 +30,10 @@ def folder(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
-@pytest.mark.parametrize("hot_rows,listed", [(20, 1000), (20, 1)])
+@pytest.mark.parametrize("hot_rows,sent", [(20, 1000), (20, 1)])
 @pytest.mark.parametrize("name", SPLIT_JOBS)
-def test_split_paths_match_reference_sql(spark, folder, monkeypatch, name, hot_rows, listed):
+def test_split_paths_match_reference_sql(spark, folder, monkeypatch, name, hot_rows, sent):
     monkeypatch.setattr(J, "DEFAULT_HOT_ROWS", hot_rows)
-    monkeypatch.setattr(J, "DEFAULT_SALTS", 4)
-    monkeypatch.setattr(J, "MAX_LISTED_HOT_KEYS", listed)
+    monkeypatch.setattr(J, "MAX_BROADCAST_KEYS", sent)
     problem = diff(getattr(jobs, name)(spark, folder), duckdb_views(folder), ORACLES[name])
     assert problem is None, f"{name}: {problem}"
