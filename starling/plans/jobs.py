@@ -174,30 +174,31 @@ def write_review_lines(lines: DataFrame, ratings_dir: str, quarantine_dir: str)
 
 
 def merge_incoming_ratings(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
-    """Upsert parsed incoming lines into the ratings table and return the result.
+    """Upsert incoming lines into a ratings table and return the result.
 
-    The table at ``table_dir`` is seeded from the loaded ratings when it has no
-    version yet; each merge appends the next version.
+    The table at ``table_dir`` starts from the loaded ratings. Each merge adds a
+    version to it and to the quarantine table beside it, which holds bad lines.
     """
     table_dir = table_dir or scratch_path(spark, "ratings-table")
-    base = V.read_latest(spark, table_dir)
-    if base is None:
-        seed = load_train(spark, folder).select(*R.PAIR, "stars", F.lit("reviews").alias("origin"))
-        V.append_version(seed, table_dir)
-        base = V.read_latest(spark, table_dir)
-    parsed = L.parse_review_lines(load_review_lines(spark, folder))
-    merged = L.merge_incoming_ratings(base, parsed)
-    # A base row that an earlier merge took from the files stays 'incoming'.
-    prior = base.select(*R.PAIR, F.col("origin").alias("_prior"))
-    merged = merged.join(prior, R.PAIR, "left").select(
-        *R.PAIR,
-        "stars",
-        F.when(F.col("origin") == "reviews", F.coalesce(F.col("_prior"), F.col("origin")))
-        .otherwise(F.col("origin"))
-        .alias("origin"),
-    )
-    version = V.append_version(merged, table_dir)
-    return spark.read.parquet(table_dir).where(F.col(V.VERSION) == version).drop(V.VERSION)
+    merge_review_lines(load_review_lines(spark, folder), load_train(spark, folder, materialized=False), table_dir)
+    origin = F.when(F.col("file_name").isNull(), "reviews").otherwise("incoming").alias("origin")
+    return V.read_latest(spark, f"{table_dir}/ratings").select(*R.PAIR, "stars", origin)
+
+
+def merge_review_lines(lines: DataFrame, loaded: DataFrame, table_dir: str) -> None:
+    """Merge rating lines into the tables ``ratings`` and ``quarantine`` under ``table_dir``.
+
+    ``loaded`` holds the ratings to start from when there is no table yet.
+    """
+    spark = lines.sparkSession
+    classified = materialize(L.classify_lines(lines))
+    bad = classified.where(F.col("reason").isNotNull()).select(*L.LINE_KEY, "line", "reason")
+    known_bad = V.read_latest(spark, f"{table_dir}/quarantine")
+    V.append_version((bad.unionByName(known_bad) if known_bad else bad).distinct(), f"{table_dir}/quarantine")
+    no_place = [F.lit(None).cast(classified.schema[c].dataType).alias(c) for c in ("file_name", "line_no")]
+    base = V.read_latest(spark, f"{table_dir}/ratings") or loaded.select(*R.PAIR, "stars", *no_place)
+    good = classified.where(F.col("reason").isNull())
+    V.append_version(L.merge_incoming_ratings(base, good), f"{table_dir}/ratings")
 
 
 # ---------------------------------------------------------------- data checks

@@ -144,27 +144,14 @@ def read_interactions(spark: SparkSession, path: str) -> DataFrame:
     return pairs.where((F.col("user_id") != "") & (F.col("business_id") != "")).distinct()
 
 
-def newest_incoming(parsed: DataFrame) -> DataFrame:
-    """The newest parsed line per (user_id, business_id): later file, then later line."""
-    newest = F.max(F.struct("file_name", "line_no", "stars")).alias("_w")
-    return parsed.groupBy("user_id", "business_id").agg(newest).select(
-        "user_id", "business_id", F.col("_w.stars").alias("stars")
-    )
-
-
 def merge_incoming_ratings(base: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Upsert incoming ratings into base ratings; incoming rows are newer than base.
+    """The newest rating per (user_id, business_id): later file, then later line.
 
-    Re-running with the same files gives the same table, since the same newest
-    line wins again.
+    Both sides have user_id, business_id, stars, file_name and line_no, the last
+    two being null for ratings that came from no file, which are the oldest. As
+    each row keeps its place, files may be merged again and in any order.
     """
-    inc = newest_incoming(parsed).withColumnRenamed("stars", "_in")
-    b = base.select("user_id", "business_id", F.col("stars").alias("_base"))
-    merged = b.join(inc, ["user_id", "business_id"], "full_outer")
-    from_incoming = F.col("_in").isNotNull()
-    return merged.select(
-        "user_id",
-        "business_id",
-        F.when(from_incoming, F.col("_in")).otherwise(F.col("_base")).alias("stars"),
-        F.when(from_incoming, F.lit("incoming")).otherwise(F.lit("reviews")).alias("origin"),
-    )
+    newest = F.max(F.struct("file_name", "line_no", "stars")).alias("_w")
+    columns = ["user_id", "business_id", "stars", "file_name", "line_no"]
+    rows = base.select(*columns).unionByName(parsed.select(*columns))
+    return rows.groupBy("user_id", "business_id").agg(newest).select("user_id", "business_id", "_w.stars", "_w.file_name", "_w.line_no")

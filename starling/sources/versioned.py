@@ -1,40 +1,50 @@
 """Tables updated by replacing whole versions.
 
-A table is a folder of Parquet data partitioned by an integer ``version``.
-An update appends the next version; readers take the highest one. Appending
-never rewrites files that a concurrent reader may be scanning, a failed write
-leaves the previous version current, and the version column is a partition
-column, so reading the latest version prunes every other one at the scan.
+Each write puts its rows into a data folder of its own and then publishes them
+with a commit record of one row. Readers take the highest version on record, so
+a write that dies early changes nothing, and no file is rewritten under a
+reader. If two writers record the same version, one of them counts whole; the
+other's rows are never mixed in.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-VERSION = "version"
+COMMIT = "version long, data string"
+
+
+def _current(spark: SparkSession, table_dir: str) -> Row | None:
+    """Commit record of the current version."""
+    try:
+        return spark.read.schema(COMMIT).parquet(f"{table_dir}/commits").orderBy(F.desc("version"), "data").first()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> int:
     """Highest version of the table, 0 when it has none yet."""
-    try:
-        found = spark.read.parquet(table_dir).agg(F.max(VERSION)).first()[0]
-    except AnalysisException:
-        return 0
-    return int(found or 0)
+    found = _current(spark, table_dir)
+    return found["version"] if found else 0
 
 
 def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The rows of the current version, or None for a table with no version."""
-    v = latest_version(spark, table_dir)
-    if v == 0:
-        return None
-    return spark.read.parquet(table_dir).where(F.col(VERSION) == F.lit(v)).drop(VERSION)
+    found = _current(spark, table_dir)
+    return spark.read.parquet(f"{table_dir}/data/{found['data']}") if found else None
 
 
 def append_version(df: DataFrame, table_dir: str) -> int:
     """Write ``df`` as the next version of the table; return its number."""
-    v = latest_version(df.sparkSession, table_dir) + 1
-    df.withColumn(VERSION, F.lit(v)).write.mode("append").partitionBy(VERSION).parquet(table_dir)
-    return v
+    spark, data = df.sparkSession, uuid4().hex
+    version = latest_version(spark, table_dir) + 1
+    df.write.parquet(f"{table_dir}/data/{data}")
+    record = spark.range(1).select(F.lit(version).cast("long").alias("version"), F.lit(data).alias("data"))
+    record.write.mode("append").parquet(f"{table_dir}/commits")
+    return version

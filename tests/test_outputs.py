@@ -6,6 +6,7 @@ import pytest
 
 from starling.plans import jobs
 from starling.sources import rating_files as L
+from starling.sources import versioned as V
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +65,35 @@ def test_merge_twice_changes_nothing(spark, folder, tmp_path):
     assert {r[3] for r in first} == {"incoming", "reviews"}
 
 
+def test_an_older_file_merged_again_changes_nothing(spark, tmp_path):
+    def lines(file, *texts):
+        return spark.createDataFrame(
+            [(file, i, t) for i, t in enumerate(texts, 1)], "file_name string, line_no long, line string"
+        )
+
+    loaded = spark.createDataFrame([("u", "b", 1.0), ("u", "c", 1.0)], "user_id string, business_id string, stars double")
+    older, newer = lines("a.csv", "u,b,2", "u,b,none"), lines("b.csv", "u,b,5")
+    table = str(tmp_path / "merged")
+    for part in (older, newer, older):
+        jobs.merge_review_lines(part, loaded, table)
+    rows = V.read_latest(spark, f"{table}/ratings")
+    assert {tuple(r)[:3] for r in rows.collect()} == {("u", "b", 5.0), ("u", "c", 1.0)}
+    assert [r["line"] for r in V.read_latest(spark, f"{table}/quarantine").collect()] == ["u,b,none"]
+
+
+def test_only_committed_versions_are_read(spark, tmp_path):
+    table = str(tmp_path / "table")
+    assert V.read_latest(spark, table) is None
+    V.append_version(spark.range(3), table)
+    spark.range(9).write.parquet(f"{table}/data/unfinished")
+    assert V.read_latest(spark, table).count() == 3
+    # Two writers that both record version 2: one counts, whole.
+    for name, n in (("x", 4), ("y", 5)):
+        spark.range(n).write.parquet(f"{table}/data/{name}")
+        spark.createDataFrame([(2, name)], V.COMMIT).write.mode("append").parquet(f"{table}/commits")
+    assert V.read_latest(spark, table).count() == 4
+
+
 def test_case_runs_report_rmse(spark, folder, tmp_path):
     pred, score = jobs.run_case(spark, folder, 3, str(tmp_path / "case3"))
     want = jobs.rmse_item_cf(spark, folder).first()["rmse"]
