@@ -8,6 +8,8 @@ copies and re-ratings included. Targets with an unseen user or business get
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -16,7 +18,9 @@ from pyspark.sql import functions as F
 
 from starling.functions.columns import DEFAULT_RATING, clamp
 from starling.operators.ids import encode_ids
+from starling.operators.joins import lookup_join
 from starling.operators.ratings import BUSINESS, PAIR, USER
+from starling.session import materialize
 
 
 # Beyond this many factor blocks per side, per-block overhead outweighs parallelism.
@@ -52,6 +56,11 @@ def fit_als(
     # The scan's partition count follows the input size (one per file split), so
     # small inputs keep ALS's usual 10 blocks and large ones spread further.
     blocks = params.blocks or min(MAX_BLOCKS, max(10, rating_rows.rdd.getNumPartitions()))
+    return FittedAls(fit_encoded(encoded, params, blocks), user_dict, business_dict)
+
+
+def fit_encoded(encoded: DataFrame, params: AlsParams, blocks: int) -> ALSModel:
+    """Fit the model on rows of (user_idx, business_idx, stars)."""
     als = ALS(
         numUserBlocks=blocks,
         numItemBlocks=blocks,
@@ -66,7 +75,7 @@ def fit_als(
         coldStartStrategy="drop",
         seed=params.seed,
     )
-    return FittedAls(als.fit(encoded), user_dict, business_dict)
+    return als.fit(encoded)
 
 
 def als_factors(fitted: FittedAls) -> DataFrame:
@@ -119,3 +128,42 @@ def clamp_predictions(predictions: DataFrame, lo: float = 1.0, hi: float = 5.0)
 def predict_from_scores(scores: DataFrame, target_pairs: DataFrame) -> DataFrame:
     """Every distinct target: a clamped score ('model') or 3.0 ('default')."""
     return clamp_predictions(fill_cold_start(scores, target_pairs))
+
+
+def cross_validate(
+    train: DataFrame,
+    user_dict: DataFrame,
+    business_dict: DataFrame,
+    settings: Sequence[AlsParams],
+    folds: int = 3,
+    seed: int = 42,
+) -> DataFrame:
+    """Cross-validated error of each setting: rank, reg, n, rmse and best.
+
+    A row's part follows from a hash of its pair, so all settings share the parts.
+    Each part is predicted by a model fitted on the others: 3.0 for a user or
+    business absent there, else the score clamped to the star range. The lowest
+    error is best; ties go to the smaller rank, then the stronger regularisation.
+    Only one count and one error sum per fit reach the driver.
+    """
+    part = F.pmod(F.xxhash64(F.lit(seed), USER, BUSINESS), F.lit(folds)).alias("_part")
+    rows = materialize(encode_ids(train.select(*PAIR, "stars", part), user_dict, business_dict))
+    blocks = min(MAX_BLOCKS, max(10, rows.rdd.getNumPartitions()))
+    results = []
+    for params in settings:
+        n, total = 0, 0.0
+        for k in range(folds):
+            model = fit_encoded(rows.where(F.col("_part") != k), params, params.blocks or blocks)
+            users = model.userFactors.select(F.col("id").alias("user_idx"), F.col("features").alias("_uf"))
+            items = model.itemFactors.select(F.col("id").alias("business_idx"), F.col("features").alias("_bf"))
+            held = lookup_join(rows.where(F.col("_part") == k), users, "user_idx", "business_idx", "left")
+            held = lookup_join(held, items, "business_idx", "user_idx", "left")
+            # Filled first: clamping a missing score would give the lowest rating.
+            prediction = clamp(F.coalesce(_dot("_uf", "_bf"), F.lit(DEFAULT_RATING)))
+            sums = held.agg(F.count(F.lit(1)), F.sum(F.pow(F.col("stars") - prediction, 2))).first()
+            n, total = n + sums[0], total + (sums[1] or 0.0)
+        results.append((params.rank, params.reg_param, n, math.sqrt(total / n) if n else None))
+    best = min(results, key=lambda r: (r[3] is None, r[3], r[0], -r[1]))
+    return train.sparkSession.createDataFrame(
+        [(*r, r is best) for r in results], "rank int, reg double, n long, rmse double, best boolean"
+    )

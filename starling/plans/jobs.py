@@ -253,11 +253,35 @@ def candidate_jaccard(spark: SparkSession, folder: str) -> DataFrame:
     return S.candidate_jaccard(lsh_candidate_pairs(spark, folder), load_interactions(spark, folder))
 
 
-def similar_businesses_lsh(spark: SparkSession, folder: str) -> DataFrame:
-    found = S.similar_businesses_lsh(
+def find_similar_businesses(spark: SparkSession, folder: str) -> DataFrame:
+    """Similar pairs by MinHash banding, without writing them."""
+    return S.similar_businesses_lsh(
         load_interactions(spark, folder), _family(spark, folder), SIMILARITY_THRESHOLD, LSH_BANDS
     )
-    return found.orderBy(S.B1, S.B2)
+
+
+def similar_businesses_lsh(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The similarity job: find the similar pairs, write them as CSV, return them sorted."""
+    return write_similar_businesses(find_similar_businesses(spark, folder), out_dir)
+
+
+def write_similar_businesses(found: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Write similar pairs as CSV; return them sorted by both IDs."""
+    found = materialize(found)
+    C.write_similar_pairs_csv(found, out_dir or scratch_path(found.sparkSession, "similar-pairs-csv"))
+    return S.sort_pairs(found)
+
+
+def similar_businesses_from_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The similarity job over raw rating lines: who rated what, whatever the stars say."""
+    pairs = materialize(L.line_pairs(read_table(spark, folder, "train_lines")))
+    found = S.similar_businesses_lsh(pairs, _family(spark, folder), SIMILARITY_THRESHOLD, LSH_BANDS)
+    return write_similar_businesses(found, out_dir)
+
+
+def score_similar_pairs_file(spark: SparkSession, folder: str, truth_path: str) -> DataFrame:
+    """Precision and recall of the similarity job against the pairs of a CSV file."""
+    return S.pair_precision_recall(find_similar_businesses(spark, folder), C.read_similar_pairs(spark, truth_path))
 
 
 def similar_businesses_exact(spark: SparkSession, folder: str) -> DataFrame:
@@ -269,7 +293,7 @@ def business_pair_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lsh_precision_recall(spark: SparkSession, folder: str) -> DataFrame:
-    return S.pair_precision_recall(similar_businesses_lsh(spark, folder), similar_businesses_exact(spark, folder))
+    return S.pair_precision_recall(find_similar_businesses(spark, folder), similar_businesses_exact(spark, folder))
 
 
 def approx_similar_businesses(spark: SparkSession, folder: str) -> DataFrame:
@@ -301,7 +325,7 @@ def similar_businesses_unseeded(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_similar_pairs_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or scratch_path(spark, "similar-pairs-csv")
-    return C.write_similar_pairs_csv(similar_businesses_lsh(spark, folder), out_dir)
+    return C.write_similar_pairs_csv(materialize(find_similar_businesses(spark, folder)), out_dir)
 
 
 # ---------------------------------------------------------------- neighbourhood CF
@@ -331,17 +355,17 @@ def item_cf_scores(spark: SparkSession, folder: str) -> DataFrame:
     return N.item_cf_scores(load_train(spark, folder), load_targets(spark, folder))
 
 
-def predict_user_cf(spark: SparkSession, folder: str) -> DataFrame:
+def user_cf_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return N.predict_user_cf(load_train(spark, folder), load_targets(spark, folder))
 
 
-def predict_item_cf(spark: SparkSession, folder: str) -> DataFrame:
+def item_cf_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return N.predict_item_cf(load_train(spark, folder), load_targets(spark, folder))
 
 
 def export_predictions_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or scratch_path(spark, "predictions-csv")
-    return C.write_predictions_csv(predict_user_cf(spark, folder), out_dir)
+    return C.write_predictions_csv(user_cf_predictions(spark, folder), out_dir)
 
 
 # ---------------------------------------------------------------- ALS
@@ -362,7 +386,7 @@ def als_warm_scores(spark: SparkSession, folder: str) -> DataFrame:
     return A.als_warm_scores(fit_als(spark, folder), load_targets(spark, folder))
 
 
-def predict_als(spark: SparkSession, folder: str) -> DataFrame:
+def als_predictions(spark: SparkSession, folder: str) -> DataFrame:
     tp = load_targets(spark, folder)
     return A.predict_from_scores(A.als_warm_scores(fit_als(spark, folder), tp), tp)
 
@@ -384,31 +408,55 @@ def bias_baseline_clamped(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PREDICTORS = {
-    "als": predict_als,
-    "user_cf": predict_user_cf,
-    "item_cf": predict_item_cf,
+    "als": als_predictions,
+    "user_cf": user_cf_predictions,
+    "item_cf": item_cf_predictions,
 }
 
 
+def predict_and_score(
+    spark: SparkSession, folder: str, method: str, out_dir: str | None = None
+) -> tuple[DataFrame, float | None]:
+    """Predict every target, write the predictions as CSV and report the hold-out RMSE."""
+    predictions = materialize(PREDICTORS[method](spark, folder))
+    out_dir = out_dir or scratch_path(spark, f"predictions-{method}")
+    C.write_predictions_csv(predictions, out_dir)
+    score = E.rmse(predictions, load_holdout(spark, folder)).first()["rmse"]
+    log.info("%s: RMSE %s, predictions in %s", method, score, out_dir)
+    return predictions, score
+
+
+def predict_als(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    return predict_and_score(spark, folder, "als", out_dir)[0]
+
+
+def predict_user_cf(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    return predict_and_score(spark, folder, "user_cf", out_dir)[0]
+
+
+def predict_item_cf(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    return predict_and_score(spark, folder, "item_cf", out_dir)[0]
+
+
 def baseline_rmse(spark: SparkSession, folder: str) -> DataFrame:
     return E.baseline_rmse(load_train(spark, folder), load_holdout(spark, folder))
 
 
 def rmse_user_cf(spark: SparkSession, folder: str) -> DataFrame:
-    return E.rmse(predict_user_cf(spark, folder), load_holdout(spark, folder))
+    return E.rmse(user_cf_predictions(spark, folder), load_holdout(spark, folder))
 
 
 def rmse_item_cf(spark: SparkSession, folder: str) -> DataFrame:
-    return E.rmse(predict_item_cf(spark, folder), load_holdout(spark, folder))
+    return E.rmse(item_cf_predictions(spark, folder), load_holdout(spark, folder))
 
 
 def rmse_als(spark: SparkSession, folder: str) -> DataFrame:
-    return E.rmse(predict_als(spark, folder), load_holdout(spark, folder))
+    return E.rmse(als_predictions(spark, folder), load_holdout(spark, folder))
 
 
 def rmse_by_source(spark: SparkSession, folder: str) -> DataFrame:
     return E.rmse_by_source(
-        {"user_cf": predict_user_cf(spark, folder), "item_cf": predict_item_cf(spark, folder)},
+        {"user_cf": user_cf_predictions(spark, folder), "item_cf": item_cf_predictions(spark, folder)},
         load_holdout(spark, folder),
     )
 
@@ -446,13 +494,7 @@ def run_case(
     The case number is checked before any data is read. Returns the
     predictions and the method's hold-out RMSE.
     """
-    method = check_case(case)
-    predictions = PREDICTORS[method](spark, folder).cache()
-    out_dir = out_dir or scratch_path(spark, f"predictions-case-{case}")
-    C.write_predictions_csv(predictions, out_dir)
-    score = E.rmse(predictions, load_holdout(spark, folder)).first()["rmse"]
-    log.info("case %s (%s): RMSE %s, predictions in %s", case, method, score, out_dir)
-    return predictions, score
+    return predict_and_score(spark, folder, check_case(case), out_dir)
 
 
 def predict_by_case(spark: SparkSession, folder: str, case: int = 2, out_dir: str | None = None) -> DataFrame:

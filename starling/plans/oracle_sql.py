@@ -367,7 +367,46 @@ reach(v, w) AS (SELECT a, b FROM edges UNION SELECT r.v, e.b FROM reach r JOIN e
 SELECT v AS business_id, min(w) AS group_id, count(DISTINCT w) AS group_size
 FROM reach GROUP BY v"""
 
+
+def _raw_lines(table: str) -> str:
+    """The parsed lines of ``table``, without a carriage return at their end."""
+    line = "CASE WHEN ends_with(line, chr(13)) THEN left(line, -1) ELSE line END AS line"
+    return LINES_CTE.replace("line_no, line FROM review_lines", f"line_no, {line} FROM {table}")
+
+
+_FILE_PAIRS = f"""SELECT DISTINCT f[1] AS user_id, f[2] AS business_id FROM (WITH {_raw_lines("train_lines")} SELECT * FROM cls)
+WHERE NOT blank AND NOT header AND f[1] <> '' AND f[2] <> ''"""
+SIMILAR_BUSINESSES_FROM_FILES = f"""WITH {SIGNATURES_CTE.replace("SELECT DISTINCT user_id, business_id FROM reviews", _FILE_PAIRS)}
+SELECT * FROM lsh"""
+
+
+def _file_ratings(table: str) -> str:
+    """Latest rating of every pair named in ``table``; NULL where no line has a valid one."""
+    return f"""SELECT DISTINCT ON (user_id, business_id) user_id, business_id, stars FROM (
+    WITH {_raw_lines(table)}
+    SELECT f[1] AS user_id, f[2] AS business_id, file_name, line_no,
+           CASE WHEN reason IS NULL THEN TRY_CAST(st AS DOUBLE) END AS stars
+    FROM cls WHERE NOT blank AND NOT header AND f[1] <> '' AND f[2] <> '')
+  ORDER BY user_id, business_id, stars IS NULL, file_name DESC, line_no DESC"""
+
+
+# Without the factor model's column, whose values are open.
+PREDICT_FROM_RATING_FILES = f"""WITH
+train AS (SELECT * FROM ({_file_ratings("train_lines")}) WHERE stars IS NOT NULL),
+targets AS ({_file_ratings("target_lines")}),
+{KNOWN_CTE},{USER_WEIGHTS_CTE},{USER_SCORES_CTE},{USER_PREDICTIONS_CTE},
+{ITEM_WEIGHTS_CTE},{ITEM_SCORES_CTE},{ITEM_PREDICTIONS_CTE}
+SELECT user_id, business_id, t.stars, u.prediction AS user_cf, i.prediction AS item_cf
+FROM targets t JOIN upred u USING (user_id, business_id) JOIN ipred i USING (user_id, business_id)"""
+
+REFRESH_PREDICTIONS = f"""
+SELECT user_id, business_id, o.prediction AS old_prediction, o.source AS old_source, n.prediction, n.source
+FROM (WITH {ITEM_CF_CTES} SELECT * FROM ipred) o
+JOIN (WITH train AS ({MERGE_INCOMING_RATINGS}),{ITEM_CF_CTES[len(TRAIN_CTE) + 1:]} SELECT * FROM ipred) n
+USING (user_id, business_id)"""
+
 ORACLES = {
+    "similar_businesses_from_files": SIMILAR_BUSINESSES_FROM_FILES,
     "distinct_users": DISTINCT_USERS,
     "distinct_businesses": DISTINCT_BUSINESSES,
     "count_ids": COUNT_IDS,

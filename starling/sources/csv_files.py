@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starling.functions.columns import shortest_double_text
 from starling.operators.ids import dense_rank_by
+from starling.session import materialize
 
 SIMILAR_PAIRS_HEADER = "business_id_1, business_id_2, similarity"
 PREDICTIONS_HEADER = "user_id, business_id, prediction"
@@ -51,8 +52,8 @@ def prediction_lines(predictions: DataFrame) -> DataFrame:
 def write_single_text_file(lines: DataFrame, out_dir: str, order_col: str) -> str:
     """Write ``lines.line`` in ``order_col`` order as one text file in a new folder.
 
-    The single output partition sorts its lines itself (spilling to disk when
-    needed); the folder must not exist yet, so nothing is overwritten.
+    ``lines`` must be materialised, so that the one writing task only reads finished
+    lines. It sorts them itself (spilling to disk when needed); the folder must not exist yet, so nothing is overwritten.
     """
     single = lines.coalesce(1).sortWithinPartitions(order_col)
     single.select("line").write.mode("errorifexists").text(out_dir)
@@ -60,13 +61,13 @@ def write_single_text_file(lines: DataFrame, out_dir: str, order_col: str) -> st
 
 
 def write_similar_pairs_csv(pairs: DataFrame, out_dir: str) -> DataFrame:
-    """Write the similar-pairs CSV file; return its numbered lines."""
-    lines = similar_pairs_lines(pairs)
+    """Write the similar-pairs CSV file; return its numbered lines. ``pairs`` is read twice."""
+    lines = materialize(similar_pairs_lines(pairs))
     write_single_text_file(lines, out_dir, "line_no")
     return lines
 
 
 def write_predictions_csv(predictions: DataFrame, out_dir: str) -> DataFrame:
     """Write the predictions CSV file (header first); return its lines as read back."""
-    write_single_text_file(prediction_lines(predictions), out_dir, "_part")
+    write_single_text_file(materialize(prediction_lines(predictions)), out_dir, "_part")
     return predictions.sparkSession.read.text(out_dir).withColumnRenamed("value", "line")

@@ -9,11 +9,12 @@ once, however often it was delivered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starling.functions.columns import DECIMAL_PATTERN, STAR_MAX, STAR_MIN
+from starling.session import materialize
 
 LINE_KEY = ["file_name", "line_no"]
 
@@ -35,18 +36,24 @@ LINES_SCHEMA = T.StructType(
 def read_rating_files(spark: SparkSession, path: str) -> DataFrame:
     """Read raw rating files as (file_name, line_no, line).
 
-    Line numbers come from the position in the file; each file is read whole
-    by one task (files are the unit of delivery), many files in parallel.
+    Large files are read in splits by many tasks. A line's number is its position
+    in its split plus the lines of the file's earlier splits. The lines are
+    written once to the checkpoint folder, so both steps see the same splits.
     """
-    raw = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file_name"), F.split(F.col("value"), "\n", -1).alias("_lines")
-    )
-    # A final newline does not start another line.
-    n = F.size("_lines")
-    trimmed = F.when(F.element_at("_lines", -1) == "", F.slice("_lines", 1, n - 1)).otherwise(F.col("_lines"))
-    return raw.select("file_name", F.posexplode(trimmed).alias("_pos", "line")).select(
-        "file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line"
+    split_key = ["file_name", "_start"]
+    lines = materialize(
+        spark.read.text(path, lineSep="\n").select(
+            F.input_file_name().alias("file_name"),
+            F.input_file_block_start().alias("_start"),
+            F.monotonically_increasing_id().alias("_id"),
+            F.col("value").alias("line"),
+        )
     )
+    splits = lines.groupBy(*split_key).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(*split_key, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    line_no = F.col("_before") + F.col("_id") - F.col("_first") + 1
+    return lines.join(offsets, split_key).select("file_name", line_no.alias("line_no"), "line")
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -54,12 +61,17 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(LINE_KEY)
 
 
+def without_carriage_returns(lines: DataFrame) -> DataFrame:
+    """The lines without the carriage return that some files end every line with."""
+    return lines.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+
+
 def _fields(line: F.Column) -> F.Column:
     return F.split(line, ",", -1)
 
 
 def is_blank(line: F.Column) -> F.Column:
-    return F.regexp_like(line, F.lit(r"^\s*$"))
+    return F.regexp_like(line, F.lit(r"\A\s*\z"))
 
 
 def is_header(line: F.Column) -> F.Column:
@@ -132,11 +144,16 @@ def read_ratings(spark: SparkSession, path: str, strict: bool = True) -> DataFra
 
 
 def read_interactions(spark: SparkSession, path: str) -> DataFrame:
-    """Who rated what from rating files: the first two fields of every line that has both.
+    """Who rated what from rating files (see line_pairs)."""
+    return line_pairs(read_rating_files(spark, path))
+
+
+def line_pairs(lines: DataFrame) -> DataFrame:
+    """Distinct (user_id, business_id): the first two fields of every line that has both.
 
     Headers and blank lines are skipped; the stars may be missing or wrong.
     """
-    lines = read_rating_files(spark, path)
+    lines = without_carriage_returns(lines)
     f = _fields(F.col("line"))
     pairs = lines.where(~is_blank(F.col("line")) & ~is_header(F.col("line"))).select(
         F.get(f, 0).alias("user_id"), F.get(f, 1).alias("business_id")
@@ -144,6 +161,13 @@ def read_interactions(spark: SparkSession, path: str) -> DataFrame:
     return pairs.where((F.col("user_id") != "") & (F.col("business_id") != "")).distinct()
 
 
+def newest_ratings(rows: DataFrame) -> DataFrame:
+    """The rating per (user_id, business_id) from the latest file, then the latest line."""
+    newest = F.max(F.struct("file_name", "line_no", "stars")).alias("_w")
+    found = rows.groupBy("user_id", "business_id").agg(newest)
+    return found.select("user_id", "business_id", "_w.stars", "_w.file_name", "_w.line_no")
+
+
 def merge_incoming_ratings(base: DataFrame, parsed: DataFrame) -> DataFrame:
     """The newest rating per (user_id, business_id): later file, then later line.
 
@@ -151,7 +175,5 @@ def merge_incoming_ratings(base: DataFrame, parsed: DataFrame) -> DataFrame:
     two being null for ratings that came from no file, which are the oldest. As
     each row keeps its place, files may be merged again and in any order.
     """
-    newest = F.max(F.struct("file_name", "line_no", "stars")).alias("_w")
     columns = ["user_id", "business_id", "stars", "file_name", "line_no"]
-    rows = base.select(*columns).unionByName(parsed.select(*columns))
-    return rows.groupBy("user_id", "business_id").agg(newest).select("user_id", "business_id", "_w.stars", "_w.file_name", "_w.line_no")
+    return newest_ratings(base.select(*columns).unionByName(parsed.select(*columns)))

@@ -75,6 +75,8 @@ SCHEMAS = {
     "reviews": REVIEWS_SCHEMA,
     "holdout": HOLDOUT_SCHEMA,
     "review_lines": REVIEW_LINES_SCHEMA,
+    "train_lines": REVIEW_LINES_SCHEMA,
+    "target_lines": REVIEW_LINES_SCHEMA,
     "businesses": BUSINESSES_SCHEMA,
     "minhash_family": MINHASH_FAMILY_SCHEMA,
 }
@@ -87,23 +89,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of the platform with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-
-
-def read_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "reviews")
-
-
-def read_holdout(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "holdout")
-
-
-def read_review_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "review_lines")
-
-
-def read_businesses(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "businesses")
-
-
-def read_minhash_family(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "minhash_family")

@@ -31,6 +31,7 @@ from starling.operators.joins import split_join
 from starling.operators import similarity as S
 from starling.operators.ratings import BUSINESS, PAIR, USER
 from starling.sources import rating_files as L
+from starling.sources import versioned as V
 from starling.sources.tables import HOLDOUT_SCHEMA, REVIEW_LINES_SCHEMA, REVIEWS_SCHEMA
 
 BATCH = "batch_id"
@@ -107,6 +108,66 @@ def ingest_review_lines(
     ]
 
 
+# ---------------------------------------------------------------- merge raw files
+
+
+def snapshot(df: DataFrame, table_dir: str) -> DataFrame:
+    """``df`` as it was when first saved at ``table_dir``, so a restarted job sees the same rows."""
+    spark = df.sparkSession
+    if V.latest_version(spark, table_dir) == 0:
+        V.append_version(df, table_dir)
+    return V.read_latest(spark, table_dir)
+
+
+def merge_rating_lines(
+    spark: SparkSession,
+    source_dir: str,
+    base: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Upsert arriving rating lines into the ratings ``base``; set bad lines aside.
+
+    Every rating keeps its file and line, and readers take the newest per pair, so
+    neither the order of arrival nor repeated deliveries matter.
+    """
+    snapshot(base.select(*PAIR, "stars"), f"{table_dir}/base")
+    lines = read_stream(spark, source_dir, REVIEW_LINES_SCHEMA, max_files_per_trigger)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        classified = L.classify_lines(batch).persist()
+        try:
+            good = L.newest_ratings(classified.where(F.col("reason").isNull()))
+            bad = classified.where(F.col("reason").isNotNull()).select(*L.LINE_KEY, "line", "reason")
+            _append_batch(good, f"{table_dir}/incoming", batch_id)
+            _append_batch(bad, f"{table_dir}/quarantine", batch_id)
+        finally:
+            classified.unpersist()
+
+    writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(upsert)
+    return _run(writer, available_now)
+
+
+def read_merged_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Current ratings with their origin, 'incoming' or 'reviews'."""
+    incoming = spark.read.schema(
+        "user_id string, business_id string, stars double, file_name string, line_no long"
+    ).parquet(f"{table_dir}/incoming")
+    base = V.read_latest(spark, f"{table_dir}/base").select(
+        "*", F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("long").alias("line_no")
+    )
+    origin = F.when(F.col("file_name").isNull(), "reviews").otherwise("incoming").alias("origin")
+    return L.merge_incoming_ratings(base, incoming).select(*PAIR, "stars", origin)
+
+
+def read_merge_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Bad lines of the merged files, each once."""
+    bad = spark.read.schema("file_name string, line_no long, line string, reason string")
+    return L.distinct_lines(bad.parquet(f"{table_dir}/quarantine"))
+
+
 # ---------------------------------------------------------------- current ratings
 
 
@@ -361,14 +422,14 @@ def score_targets(
 ) -> StreamingQuery:
     """Answer arriving target requests with item-based predictions.
 
-    ``train`` is the fixed training snapshot; it is checkpointed once into the
-    shared checkpoint folder so every micro-batch reads the same rows.
+    ``train`` is saved beside the checkpoint at the first start. Every later batch
+    and restart uses that copy, whatever ratings have arrived since.
     """
-    snapshot = train.select(*PAIR, "stars").checkpoint(eager=True)
+    fixed = snapshot(train.select(*PAIR, "stars"), f"{checkpoint_dir.rstrip('/')}-train")
     requests = read_stream(spark, source_dir, HOLDOUT_SCHEMA, max_files_per_trigger).select(*PAIR)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        _append_batch(N.predict_item_cf(snapshot, batch.distinct()), table_dir, batch_id)
+        _append_batch(N.predict_item_cf(fixed, batch.distinct()), table_dir, batch_id)
 
     writer = requests.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(answer)
     return _run(writer, available_now)

@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["reviews", "holdout", "review_lines", "businesses", "minhash_family"]
+TABLES = ["reviews", "holdout", "review_lines", "train_lines", "target_lines", "businesses", "minhash_family"]
 
 
 def duckdb_views(folder: str) -> duckdb.DuckDBPyConnection:

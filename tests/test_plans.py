@@ -32,10 +32,10 @@ def test_train_pushes_the_star_filter(spark, folder):
 @pytest.mark.parametrize(
     "name",
     [
-        "predict_user_cf",
-        "predict_item_cf",
+        "user_cf_predictions",
+        "item_cf_predictions",
         "similar_businesses_exact",
-        "similar_businesses_lsh",
+        "find_similar_businesses",
         "business_pair_overlap",
         "approx_similar_businesses",
         "candidate_jaccard",
