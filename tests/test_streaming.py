@@ -115,3 +115,9 @@ def test_ingest_and_scoring(spark, dirs):
     targets = spark.createDataFrame([("u1", "A"), ("ghost", "A"), ("u2", "Z")], "user_id string, business_id string")
     want = {(r[0], r[1]): (r[2], r[3]) for r in N.predict_item_cf(train, targets).collect()}
     assert got == want
+
+
+def test_a_restart_keeps_the_first_snapshot(spark, tmp_path):
+    where = str(tmp_path / "train")
+    assert stream.snapshot(spark.range(3), where).count() == 3
+    assert stream.snapshot(spark.range(8), where).count() == 3
