@@ -1,27 +0,0 @@
-"""Reusable column expressions."""
-
-from starling.functions.columns import (
-    DEFAULT_RATING,
-    RANGE_TOLERANCE,
-    STAR_MAX,
-    STAR_MIN,
-    clamp,
-    pair_sums,
-    pearson_from_sums,
-    shortest_double_text,
-    valid_stars,
-    weight_from_pair_sums,
-)
-
-__all__ = [
-    "DEFAULT_RATING",
-    "RANGE_TOLERANCE",
-    "STAR_MAX",
-    "STAR_MIN",
-    "clamp",
-    "pair_sums",
-    "pearson_from_sums",
-    "shortest_double_text",
-    "valid_stars",
-    "weight_from_pair_sums",
-]

@@ -105,8 +105,3 @@ def shortest_double_text(value: Column) -> Column:
     return F.when(value.isNull(), F.lit(None).cast("string")).when(
         plain_range | (value == F.lit(0.0)), F.when(value == F.lit(0.0), F.lit("0.0")).otherwise(chosen)
     ).otherwise(value.cast("string"))
-
-
-def plain_decimal_text(value: Column) -> Column:
-    """A decimal text without exponent that reads back to the same double."""
-    return shortest_double_text(value)
