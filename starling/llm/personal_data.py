@@ -40,8 +40,11 @@ DIGITS = {word: str(i) for line in SPELLED for i, word in enumerate(line.split()
 # "met at the dot of nine" is no address: spelled in plain words, one must end in a common domain.
 TOP_DOMAINS = frozenset("com org net edu gov info io ai app dev eu de fr es uk it nl ch at us".split())
 AT_WORDS, DOT_WORDS = ("at", "arroba", "arobase"), ("dot", "punto", "punkt", "point")
-# A text with none of these holds no disguise but look-alikes.
+# A lower-case text holds no disguise but look-alikes if it has none of these words, no sign or "at" in
+# brackets, and no "at" before a domain. "At" alone is too common to be a hint.
 HINTS = frozenset(DIGITS) | frozenset(DOT_WORDS) | frozenset(AT_WORDS[1:])
+BRACKETED = re.compile(r"[\[({<]\s?(?:at|[@.])\s?[\])}>]")
+AT_DOMAIN = re.compile(r"at\s[a-z0-9-]+[.][a-z0-9-]")
 WORD = re.compile(r"[^\W\d_]+")
 INVISIBLE = "­​‌‍⁠﻿"
 
@@ -124,6 +127,17 @@ def _rewrite(text: str) -> tuple[str, list[int], list[int]]:
     return "".join([*parts, text[last:]]), copied, source
 
 
+def _may_hide(folded: str) -> bool:
+    """Whether a rewrite could bring out an identifier."""
+    lower = folded.lower()
+    return bool(
+        any(c in folded for c in INVISIBLE)
+        or BRACKETED.search(lower)
+        or AT_DOMAIN.search(lower)
+        or not HINTS.isdisjoint(WORD.findall(lower))
+    )
+
+
 def find_spans(text: str | None) -> tuple[list[Span], list[Span]]:
     """Plain spans, and all spans with those found behind disguises; offsets are code points, end exclusive.
 
@@ -133,7 +147,7 @@ def find_spans(text: str | None) -> tuple[list[Span], list[Span]]:
     plain = plain_spans(text)
     more: list[Span] = list(_joined_numbers(text)) if re.search("[0-9]", text) else []
     folded = text if text.isascii() else text.translate(FOLD)
-    hidden = not HINTS.isdisjoint(WORD.findall(folded.lower())) or any(c in text for c in INVISIBLE)
+    hidden = _may_hide(folded)
     if folded != text or hidden:
         copy, copied, source = _rewrite(folded) if hidden else (folded, [0], [0])
 

@@ -78,6 +78,16 @@ def test_disguised_personal_data():
     for text, kind in cases.items():
         assert redact(text).endswith(" now") and f"<{kind}>" in redact(text), text
         assert redact(text).split()[0] == text.split()[0]
+    # Made up as well; each disguise stands alone in its text.
+    alone = {
+        "mail ana (at) example.com now": "mail <email> now",
+        "mail ana [@] example.com now": "mail <email> now",
+        "mail ana@example[.]com now": "mail <email> now",
+        "mail ana@example (dot) com now": "mail <email> now",
+        "mail ana AT example.com now": "mail <email> now",
+        "ip 10[.]0[.]0[.]1 now": "ip <ip> now",
+    }
+    assert {text: redact(text) for text in alone} == alone
     assert redact("we met at the dot of nine and one of us left") == "we met at the dot of nine and one of us left"
 
 
