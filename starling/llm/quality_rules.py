@@ -2,9 +2,10 @@
 
 Each document is measured with built-in functions only. For every language and
 source a mergeable quantile sketch (KLL) of each measure is kept; the upper
-fence of a group, quartile three plus a multiple of the interquartile range,
-replaces a fixed cutoff. Groups too small to judge use the merged sketches of
-their language. Documents are then joined with their group's fences and filtered.
+fence of a group replaces a fixed cutoff. It lies above a high quantile by a
+multiple of that quantile's distance from the median: most texts have no repeats
+and no symbols, so quartiles are zero in every group and would not tell them apart.
+Groups too small to judge use the merged sketches of their language. Documents are then joined with their group's fences and filtered.
 """
 
 from __future__ import annotations
@@ -19,14 +20,16 @@ from starling.llm.common import saved
 MIN_WORDS = 50
 # A group needs this many documents to have fences of its own.
 MIN_GROUP_DOCS = 100
+# What a larger part of a group shares than lies above this quantile is normal there.
+HIGH_QUANTILE = 0.85
 FENCE_RANGES = 3.0
-# No fence lies below these shares: a group of spotless texts must not reject
-# a text for one odd character or one repeated line.
-LEAST_FENCE = {
-    "symbol_share": 0.02,  # symbols per character of words
-    "dup_line_share": 0.6,  # lines seen before in the text
-    "repeat_share": 0.35,  # words inside repeated three-word windows
-    "mean_word": 15.0,  # characters per word
+# A fence lies above that quantile by this much at least: a group of like texts
+# must not reject a text for one odd character or one repeated line.
+LEAST_MARGIN = {
+    "symbol_share": 0.01,  # symbols per character of words
+    "dup_line_share": 0.1,  # lines seen before in the text
+    "repeat_share": 0.05,  # words inside repeated three-word windows
+    "mean_word": 1.0,  # characters per word
 }
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 SPACE = r"[\x20\x09-\x0D]"
@@ -92,7 +95,7 @@ def _measured(docs: DataFrame, carry: Sequence[str]) -> DataFrame:
 
 def fences(measured: DataFrame) -> DataFrame:
     """One row per language and source: the largest accepted value of each measure."""
-    names = list(LEAST_FENCE)
+    names = list(LEAST_MARGIN)
     groups = measured.where(~F.col("base_failed")).groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("docs"), *[F.expr(f"kll_sketch_agg_double({m})").alias(m) for m in names]
     )
@@ -103,8 +106,8 @@ def fences(measured: DataFrame) -> DataFrame:
 
     def fence(m: str) -> Column:
         sketch = f"if(docs >= {MIN_GROUP_DOCS}, {m}, _{m})"
-        low, high = (F.expr(f"kll_sketch_get_quantile_double({sketch}, {q}D)") for q in (0.25, 0.75))
-        return F.greatest(F.lit(LEAST_FENCE[m]), high + FENCE_RANGES * (high - low)).alias(f"max_{m}")
+        middle, high = (F.expr(f"kll_sketch_get_quantile_double({sketch}, {q}D)") for q in (0.5, HIGH_QUANTILE))
+        return (high + F.greatest(F.lit(LEAST_MARGIN[m]), FENCE_RANGES * (high - middle))).alias(f"max_{m}")
 
     joined = groups.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang")))
     return joined.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *[fence(m) for m in names])
@@ -128,9 +131,10 @@ def judge(docs: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
         measured["lang"].eqNullSafe(limits["of_lang"]) & measured["source"].eqNullSafe(limits["of_source"]),
         "left",
     )
+    # A group without fences has only texts that failed before.
     within = F.lit(True)
-    for m in LEAST_FENCE:
-        within = within & (F.col(m) <= F.coalesce(f"max_{m}", F.lit(LEAST_FENCE[m])))
+    for m in LEAST_MARGIN:
+        within = within & F.coalesce(F.col(m) <= F.col(f"max_{m}"), F.lit(False))
     return joined.select("doc", *BASE, "base_failed", (~F.col("base_failed") & within).alias("kept"))
 
 

@@ -17,6 +17,20 @@ def test_quality_counts(table, prose):
     assert got == {(i, *brute.quality_counts(t)) for i, t in prose}
 
 
+def test_quality_fences_follow_the_group(spark):
+    # Made-up texts: tables full of bars, and plain prose.
+    def text(i: int, bars: int) -> str:
+        return " ".join(f"word{i * 60 + k}" for k in range(60)) + " |" * bars
+
+    refrain = "\n".join(f"{text(900 + k, 0)}\nla la" for k in range(4)) + "\n" + text(904, 0)
+    rows = [(i, text(i, 10 + i % 20), "en", "tables") for i in range(120)]
+    rows += [(200 + i, text(200 + i, 0), "en", "prose") for i in range(120)]
+    rows += [(500, text(500, 15), "en", "tables"), (501, text(500, 15), "en", "prose"), (502, refrain, "en", "prose")]
+    judged = judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    dropped = {r.doc_id for r in judged.where("not kept").select("doc.doc_id").collect()}
+    assert dropped == {501, 502}
+
+
 def test_exact_groups(table, prose):
     got = {tuple(r) for r in exact_groups(table(prose)).drop("row").collect()}
     assert got == brute.exact_groups(prose)
