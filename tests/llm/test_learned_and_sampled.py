@@ -79,6 +79,34 @@ def test_license_notices(table):
     assert found == {(i, names[i % len(names)]) for i in range(len(rows))}
 
 
+def test_standard_license_headers(table):
+    gnu = (
+        "# This {} is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} as"
+        " published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) any"
+        " later version.\n#\n# This program is distributed in the hope that it will be useful,\n# but WITHOUT ANY WARRANTY"
+    )
+    texts = {
+        "GPL-2.0-header": gnu.format("program", "General Public License", "2"),
+        "GPL-3.0-header": gnu.format("program", "General Public License", "3"),
+        "LGPL-2.1-header": gnu.format("library", "Lesser General Public\n# License", "2.1"),
+        "LGPL-3.0-header": gnu.format("library", "Lesser General Public License", "3"),
+        "AGPL-3.0-header": gnu.format("program", "Affero General Public License", "3"),
+        "MPL-2.0": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of"
+        " the MPL was not distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */",
+        "EPL-2.0": "* This program and the accompanying materials are\n * made available under the terms of the Eclipse Public"
+        " License 2.0\n * which is available at https://www.eclipse.org/legal/epl-2.0/",
+        "ISC": "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby"
+        " granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",
+        "Unlicense": "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy,"
+        " modify, publish, use, compile, sell, or\ndistribute this software, either in source code form or as a binary",
+        "GPL-3.0-text": "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation",
+        "LGPL-3.0-text": "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software",
+    }
+    rows = [(i, f"{text}\nimport os\n" + "x = 1\n" * i) for i, text in enumerate(texts.values())]
+    found = sorted((r.doc_id, r.license) for r in scan_licenses(table(rows)).collect())
+    assert found == list(enumerate(texts))
+
+
 def test_language_held_out(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
