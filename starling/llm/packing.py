@@ -26,6 +26,8 @@ from starling.llm.common import saved, slices
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
+# Tokens that the vocabulary has beside its ranks.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 OPEN_BINS = 256
 # Tokens of unfinished sequences that one task packs again.
 REPACK_TOKENS = 8_000_000
@@ -43,18 +45,21 @@ class Encoder:
 
     The tokenizer never joins text across a single space between two words, so
     words are encoded once and remembered. Texts with white space in a row are
-    encoded whole. The text of a special token is ordinary text.
+    encoded whole. The text of a special token gives its single id.
     """
 
     def __init__(self, ranks: bytes) -> None:
         entries = (line.split() for line in ranks.splitlines() if line)
         self.encoding = tiktoken.Encoding(
-            "ranks", pat_str=PATTERN, mergeable_ranks={b64decode(t): int(i) for t, i in entries}, special_tokens={}
+            "ranks",
+            pat_str=PATTERN,
+            mergeable_ranks={b64decode(t): int(i) for t, i in entries},
+            special_tokens=SPECIAL_TOKENS,
         )
         self.known: dict[str, bytes] = {}  # ids of a word after a space
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         heads, words = [], []

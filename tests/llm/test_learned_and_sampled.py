@@ -22,9 +22,8 @@ PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
 def test_packing_round_trip(table, prose):
-    rows = [*prose, (500, "word " * 3000), (501, "a  b \n c\n\nd <|endoftext|>")]
+    rows = [*prose, (500, "word " * 3000), (501, "a  b \n c\n\nd <|endoftext|>"), (502, "a <|endoftext|> b<|endoftext|>c d")]
     tokenizer = Tokenizer.from_file(BPE)
-    tokenizer.encode_special_tokens = True
     pieces = pack_documents(table(rows), RANKS, sequence_tokens=256, open_bins=8).collect()
     ids, sequences = defaultdict(list), defaultdict(list)
     for r in sorted(pieces, key=lambda r: r.piece):
