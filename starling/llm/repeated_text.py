@@ -1,14 +1,13 @@
 """Removal of passages that an earlier document already holds, byte by byte.
 
-The text is ordered by its suffixes as a radix sort would, most significant
-digit first, and only as deep as the threshold: what stands in one group after
-the last digit is a repeated window of ``min_bytes``. Suffixes that are alone in
-their group leave the sort early.
-
-First digit: of the 25-byte strings in each window, the one with the least hash
-is its anchor. Equal windows have equal anchors, and neighbouring windows mostly
-share one, so a thirteenth of the positions stands for all of them. Second
-digit: the stretch of text over which an anchor leads. Equal stretches repeat as
+Windows of ``min_bytes`` are grouped by hashes, in steps that compare more and
+more of them; no suffixes are sorted. What stands in one group after the last
+step is a repeated window. Windows that are alone in their group leave early.
+
+First step: of the 25-byte strings in each window, the one with the least hash
+is its anchor, a minimizer. Equal windows have equal anchors, and neighbouring
+windows mostly share one, so a thirteenth of the positions stands for all of them. Second
+step: the stretch of text over which an anchor leads. Equal stretches repeat as
 a whole. Where equal anchors lead over different stretches, at the edges of
 repeated passages, longer strings and last the windows themselves decide.
 
@@ -147,7 +146,7 @@ def _decided(row, place, start, count, covered) -> dict[str, pa.Array]:
     }
 
 
-def _first_digits(size: int, buckets: int):
+def _first_steps(size: int, buckets: int):
     """Anchors grouped within each slice: decisions made on the spot, and packed speakers by bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +160,7 @@ def _first_digits(size: int, buckets: int):
             by_key, key_heads = _runs(key) if len(key) else (key, key)
             by_stretch, heads = _runs(key, stretch) if len(key) else (key, key)
             covered = place > place[heads][by_stretch] if len(key) else np.zeros(0, bool)
-            # Groups of an anchor with several stretches: their earliest rows go to the last digit.
+            # Groups of an anchor with several stretches: their earliest rows go to the last step.
             mixed = (np.bincount(by_key[heads]) > 1)[by_key] if len(key) else covered
             here = covered | mixed
             notice = np.zeros(len(key), bool)
@@ -187,7 +186,7 @@ def _first_digits(size: int, buckets: int):
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Speakers of a bucket, all slices together: which stretches an earlier text has, and which need the last digit."""
+    """Speakers of a bucket, all slices together: which stretches an earlier text has, and which need the last step."""
 
     def decide(blobs: list[bytes]) -> pa.RecordBatch:
         key, stretch, place, row, start, count, mixed = (np.concatenate(c) for c in zip(*map(_unpack, blobs)))
@@ -197,7 +196,7 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_stretch, heads = _runs(key, stretch)
         covered = place > place[heads][by_stretch]
         many = (np.bincount(by_key[heads]) > 1) | (np.bincount(by_key, mixed) > 0)
-        # Rows that were mixed in their slice are on their way to the last digit already.
+        # Rows that were mixed in their slice are on their way to the last step already.
         told = ~mixed & (covered | many[by_key])
         return pa.record_batch(_decided(row[told], place[told], start[told], count[told], covered[told]))
 
@@ -216,7 +215,7 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield decide(blobs)
 
 
-def _next_digit(size: int, gram: int):
+def _next_step(size: int, gram: int):
     """Windows at the edges of repeats, by the least hash of the ``gram``-byte strings in each.
 
     Rows are runs of windows that share such a string. ``told`` marks what the
@@ -307,7 +306,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     place = F.coalesce("doc_id", F.lit(LAST)).alias("place")
     grouped = texts.select("row", place, "text").mapInArrow(
-        _first_digits(min_bytes, parts), f"bucket int, blob binary, {DECISIONS}"
+        _first_steps(min_bytes, parts), f"bucket int, blob binary, {DECISIONS}"
     )
     met = grouped.repartition(parts, "bucket").sortWithinPartitions("bucket").mapInArrow(_meet, DECISIONS)
     decided = saved(met, "repeats-decided")
@@ -317,7 +316,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         """Windows still in the sort, with the places of the first text and of any other in their group."""
         edges = left.groupBy("row").agg(F.collect_set(span).alias("edges"))
         found = texts.join(edges, "row", "left").select("row", place, "text", "edges").mapInArrow(
-            _next_digit(min_bytes, gram), "key long, place long, row long, start long, count int, told boolean"
+            _next_step(min_bytes, gram), "key long, place long, row long, start long, count int, told boolean"
         )
         return found.select(
             "*", F.min("place").over(same_key).alias("first"), (F.max("place").over(same_key)).alias("last"),
