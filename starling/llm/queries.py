@@ -19,6 +19,7 @@ from starling.llm.quality_rules import BASE, judge
 from starling.llm.repeated_text import remove_repeats
 from starling.llm.segment_sampling import sample_segmentations
 from starling.llm.simhash_dedup import near_groups
+from starling.llm.source_mixing import mix_sources
 from starling.llm.toxicity import learn_lexicon, score_toxicity
 
 
@@ -114,3 +115,14 @@ def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
         "log_prob",
         "log_inclusion",
     )
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document enter a mix of the sources by weight."""
+    return mix_sources(documents(spark, folder)).select(
+        "doc.doc_id",
+        "size",
+        F.col("source_size").cast("long").alias("source_size"),
+        "target",
+        (F.col("copies") * F.col("size")).cast("long").alias("taken"),
+    )
