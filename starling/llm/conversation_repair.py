@@ -279,6 +279,8 @@ def _repaired(turns: DataFrame, edited: DataFrame) -> DataFrame:
     kept = edited.select("conv", "block", "keys", F.posexplode(written).alias("at", "new")).select(
         "conv", F.struct("block", "at").alias("place"), F.col("new.role").alias("new_role"), F.get("keys", "new.turn").alias("key")
     )
+    # Inserted turns have no text to look up; keys of their own spread them over the tasks.
+    kept = kept.withColumn("key", F.coalesce("key", _digest("conv", "place")))
     texts = turns.select(_digest("conv_id", "turn", "role", "text").alias("key"), "role", "text").dropDuplicates(["key"])
     return kept.join(texts, "key", "left").select(
         "conv.conv_id", "place", F.coalesce("new_role", "role").alias("role"), F.coalesce("text", F.lit("")).alias("text")
