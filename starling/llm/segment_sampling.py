@@ -63,10 +63,12 @@ class Lattice:
         self.ids, self.ids_at = np.arange(size, dtype=np.uint32), np.arange(size + 1)
         self.fallback: dict[int, int] = {}
         hashes = np.zeros(len(pieces), np.uint64)
-        for k, piece in enumerate(pieces.values()):
-            codes = np.frombuffer(piece.encode("utf-32-le"), "<u4")
-            for code in codes:
-                hashes[k : k + 1] = self._extend(hashes[k : k + 1], np.uint64(code))
+        codes = np.frombuffer("".join(pieces.values()).encode("utf-32-le"), "<u4").astype(np.uint64)
+        lengths = np.fromiter(map(len, pieces.values()), np.int64, len(pieces))
+        starts = np.cumsum(lengths) - lengths
+        for k in range(self.longest):
+            longer = np.flatnonzero(lengths > k)
+            hashes[longer] = self._extend(hashes[longer], codes[starts[longer] + k])
         order = np.argsort(hashes)
         self.hashes, self.numbers = hashes[order], np.fromiter(pieces, np.int64)[order]
         # Most strings are no piece; a small table tells before a search has to.
@@ -222,20 +224,40 @@ class _Search:
 
     def __init__(self, lattice: Lattice, key: int) -> None:
         self.lattice, self.key = lattice, np.array([key], np.uint64)
+        self.kept = 0  # edges at the start of the next path whose alternatives are held by earlier ones
         self.paths: list[np.ndarray] = []
         self.sets: list[np.ndarray] = []  # per path, the largest value of the set behind each edge
         self.used: dict[tuple[int, int], list[int]] = {}
         self.found: list[float] = []
-
-    def add(self, path: np.ndarray, value: float, kept: int) -> None:
-        """A new path that shares its first ``kept`` edges, and the choice after them, with earlier ones."""
+        # Edges before each word of a path, to find where a word ends.
+        self.bounds: list[np.ndarray] = []
+
+    def turn(self) -> tuple[np.ndarray, float, np.ndarray, int]:
+        """How the next path begins: its edges, their value, the bounds of their words, and the number of words.
+
+        The value is minus infinity if the text has no further segmentation.
+        """
+        if not self.paths:
+            return np.zeros(0, np.int64), float(-np.log(-np.log(_noise(self.key, 1)[0]))), np.zeros(1, np.int64), 0
+        value, path, at = self.best()
+        if value == -math.inf:
+            return np.zeros(0, np.int64), value, np.zeros(1, np.int64), 1 << 62
+        word = int(np.searchsorted(self.bounds[path], at, "right"))
+        head = np.append(self.paths[path][:at], self.leave(path, at, value)).astype(np.int64)
+        self.kept = at + 1
+        return head, value, np.append(self.bounds[path][:word], len(head)), word
+
+    def add(self, head: np.ndarray, fresh: np.ndarray, value: float, bounds: np.ndarray, ends: np.ndarray) -> None:
+        """A new path, begun by ``turn`` and followed by freshly drawn words that end at ``ends``."""
+        path = np.append(head, fresh)
         share = self.lattice.log_share[path]
         total = np.cumsum(share)
         rest = _held_back(total - share + _without(share), value, _noise(self.key, len(self.paths), np.arange(len(path)), 7))
-        rest[:kept] = -np.inf
+        rest[: self.kept] = -np.inf
         self.found.append(float(total[-1]) if len(path) else 0.0)
         self.paths.append(path)
         self.sets.append(rest)
+        self.bounds.append(np.append(bounds, len(head) + ends))
 
     def best(self) -> tuple[float, int, int]:
         tops = [(float(s[i]), p, int(i)) for p, s in enumerate(self.sets) if len(s) for i in [s.argmax()]]
@@ -278,31 +300,19 @@ def _sample(model: bytes, samples: int, seed: int, temperature: float):
             keys = np.repeat(row_keys, lengths)
             word_starts = np.cumsum(lengths) - lengths
             places = np.arange(len(nodes)) - np.repeat(word_starts, lengths)
-            drawn = []
+            searches = [_Search(lattice, int(key)) for key in row_keys]
             for sample in range(samples):
-                edges, counts = _draw(lattice, nodes, keys, places, sample)
-                drawn.append((edges, np.append(0, np.cumsum(counts))))
+                # First where each text leaves its earlier segmentations, then only the words that follow.
+                turns = [search.turn() for search in searches]
+                open_words = places >= np.repeat(np.array([t[-1] for t in turns], np.int64), lengths)
+                edges, counts = _draw(lattice, nodes[open_words], keys[open_words], places[open_words], sample)
+                words_at = np.append(0, np.cumsum(open_words))[np.append(word_starts, len(nodes))]
+                ends = np.append(0, np.cumsum(counts))
+                for search, (head, value, bounds, _), lo, hi in zip(searches, turns, words_at, words_at[1:]):
+                    if value > -math.inf:
+                        search.add(head, edges[ends[lo] : ends[hi]], value, bounds, ends[lo + 1 : hi + 1] - ends[lo])
             out = []
-            for d, doc_id in enumerate(ids):
-                lo, hi = int(word_starts[d]), int(word_starts[d] + lengths[d])
-                search = _Search(lattice, int(row_keys[d]))
-                value = float(-np.log(-np.log(_noise(search.key, 1)[0])))
-                # Edges before each word of a path, to find where a word ends.
-                bounds: list[np.ndarray] = []
-                for sample, (edges, ends) in enumerate(drawn):
-                    fresh, own = edges[ends[lo] : ends[hi]], ends[lo : hi + 1] - ends[lo]
-                    if sample == 0:
-                        search.add(fresh, value, 0)
-                        bounds.append(own)
-                        continue
-                    value, path, at = search.best()
-                    if value == -math.inf:
-                        break  # the text has no further segmentation
-                    word = int(np.searchsorted(bounds[path], at, "right")) - 1
-                    turn = search.leave(path, at, value)
-                    head = np.append(search.paths[path][:at], turn)
-                    search.add(np.append(head, fresh[own[word + 1] :]).astype(np.int64), value, at + 1)
-                    bounds.append(np.append(bounds[path][: word + 1], own[word + 1 :] - own[word + 1] + len(head)))
+            for doc_id, search in zip(ids, searches):
                 limit = search.best()[0]
                 for k, (path, log_prob) in enumerate(zip(search.paths, search.found)):
                     x = log_prob - limit  # the sample is in when its noise exceeds the best value left out
@@ -324,11 +334,17 @@ def _decode(model: bytes):
             bytes([int(processor.id_to_piece(i)[3:5], 16)]) if processor.is_byte(i) else processor.id_to_piece(i).replace(MARK, " ").encode()
             for i in range(processor.get_piece_size())
         ]
+        letters = np.frombuffer(b"".join(spelled), np.uint8)
+        sizes = np.fromiter(map(len, spelled), np.int64, len(spelled))
+        starts = np.cumsum(sizes) - sizes
         for batch in batches:
-            texts = [
-                b"".join(map(spelled.__getitem__, np.frombuffer(ids.as_py(), "<u4").tolist())).decode()[1:]
-                for ids in batch.column("ids")
-            ]
+            texts = []
+            for value in batch.column("ids"):
+                ids = np.frombuffer(value.as_buffer() or b"", "<u4")
+                ends = np.cumsum(sizes[ids])
+                # Bytes of all pieces, copied by their offsets.
+                at = np.arange(ends[-1] if len(ids) else 0) + np.repeat(starts[ids] - ends + sizes[ids], sizes[ids])
+                texts.append(letters[at].tobytes().decode()[1:])
             yield batch.append_column("text", pa.array(texts, pa.string()))
 
     return run
