@@ -39,6 +39,11 @@ SPELLED = (
 DIGITS = {word: str(i) for line in SPELLED for i, word in enumerate(line.split())}
 # "met at the dot of nine" is no address: spelled in plain words, one must end in a common domain.
 TOP_DOMAINS = frozenset("com org net edu gov info io ai app dev eu de fr es uk it nl ch at us".split())
+# "Read more at example.com" is none either: "at" needs a spelled dot after it, or the name of a
+# mailbox before it that is introduced as one.
+MAILBOX = re.compile(r"(?:mail|correo|courriel|address|adresse|dirección)[:\s]{1,3}$", re.IGNORECASE)
+SPOKEN_AT = re.compile(r"\sat\s", re.IGNORECASE)
+NO_MAILBOX = frozenset("us me them him her you more here it".split())
 AT_WORDS, DOT_WORDS = ("at", "arroba", "arobase"), ("dot", "punto", "punkt", "point")
 # A lower-case text holds no disguise but look-alikes if it has none of these words, no sign or "at" in
 # brackets, and no "at" before a domain. "At" alone is too common to be a hint.
@@ -99,14 +104,28 @@ def plain_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def _is_spoken_email(source: str, before: str, address: str) -> bool:
+    """Whether an address spelled in plain words is meant as one; ``before`` is what stands in front of it."""
+    if address.rpartition(".")[2].lower() not in TOP_DOMAINS:
+        return False
+    if not SPOKEN_AT.search(source):
+        return True
+    spelled_dot = re.search(rf"\s(?:{'|'.join(DOT_WORDS)})\s", source, re.IGNORECASE)
+    return bool(spelled_dot or (MAILBOX.search(before) and address.partition("@")[0].lower() not in NO_MAILBOX))
+
+
 def _joined_numbers(text: str) -> Iterator[Span]:
     """Numbers inside a longer run of digits and spaces, which as a whole is none."""
     for m in PHONE.finditer(text):
-        ends = [m.start() + e.end() for e in re.finditer("[0-9](?![0-9])", m[0])]
         if not _is_phone(m[0]):
-            fits = [e for e in ends if _is_phone(text[m.start() : e])]
-            if fits:
-                yield "phone", m.start(), fits[-1]
+            digits, fit = 0, None
+            for number in re.finditer("[0-9]+", m[0]):
+                digits += len(number[0])
+                if digits > 15:
+                    break
+                fit = m.start() + number.end() if digits >= 10 else None
+            if fit:
+                yield "phone", m.start(), fit
     for m in CARD.finditer(text):
         if not _is_card(m[0]):
             yield from (("card", m.start() + p.start(), m.start() + p.end()) for p in re.finditer("[0-9]{14,19}", m[0]) if _luhn(p[0]))
@@ -159,7 +178,7 @@ def find_spans(text: str | None) -> tuple[list[Span], list[Span]]:
         for kind, a, b in [*plain_spans(copy), *_joined_numbers(copy)]:
             start, end = back(a, False), back(b, True)
             spoken = kind == "email" and not re.search(r"[@\[({<]", folded[start:end])
-            if not spoken or copy[a:b].rpartition(".")[2].lower() in TOP_DOMAINS:
+            if not spoken or _is_spoken_email(folded[start:end], folded[max(0, start - 20) : start], copy[a:b]):
                 more.append((kind, start, end))
     spans = list(plain)
     for kind, a, b in more:

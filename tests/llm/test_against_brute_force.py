@@ -102,9 +102,22 @@ def test_disguised_personal_data():
         "ip 10[.]0[.]0[.]1 now": "ip <ip> now",
     }
     assert {text: redact(text) for text in alone} == alone
+    for text in (
+        "Read more at example.com for details.",
+        "Look at nytimes.com today",
+        "email us at example.com or visit it at shop.example.org",
+    ):
+        assert redact(text) == text
+    assert redact("e-mail: ana at example.com") == "e-mail: <email>"
     assert redact("we met at the dot of nine and one of us left") == "we met at the dot of nine and one of us left"
 
 
+def test_long_runs_of_numbers():
+    # Made-up digits. The first 15 digits at most make a phone number.
+    assert redact("+1" + " 23" * 50_000).startswith("<phone> 23 23")
+    assert redact("+1 202 555 0143 99 99 99 99") == "<phone> 99 99"
+
+
 def test_extra_columns_and_empty_tables(table, prose):
     docs = table(prose[:5]).select("*", F.lit(1).alias("row"), F.lit("x").alias("hash"), F.lit(2).alias("n_words"))
     for operator in (exact_groups, near_groups, remove_repeats, judge):
