@@ -43,12 +43,16 @@ def split_join(
     """Inner join on ``key`` (plus an optional residual ``condition``).
 
     Columns other than the key must not clash between the two sides. Hot keys
-    are split as described in the module notes. Rows are dealt into blocks by a
+    are split as described in the module notes; without any, this is a plain join. Rows are dealt into blocks by a
     hash of all their columns, so a repeated task deals them alike.
     """
     keys = [key] if isinstance(key, str) else list(key)
     hot = materialize(hot_keys(left, right, keys, hot_rows or DEFAULT_HOT_ROWS))
-    few = hot.count() <= MAX_BROADCAST_KEYS
+    n_hot = hot.count()
+    if n_hot == 0:
+        joined = left.join(right, keys)
+        return joined if condition is None else joined.where(condition)
+    few = n_hot <= MAX_BROADCAST_KEYS
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         """Each row in its block, once for each block of the other side."""

@@ -11,7 +11,9 @@ rated both (at least ``min_support`` of them), on raw ratings.
 Everything is demand driven: only the user pairs that some target needs, and
 only the item pairs that involve a target business, are ever formed. Weights
 come from one aggregate of a count and five sums per pair (map-side
-combined), not from a per-target loop.
+combined), not from a per-target loop. What several steps read is written once,
+and rows of very active users and of very popular businesses are dealt over many
+tasks wherever they meet others.
 """
 
 from __future__ import annotations
@@ -28,8 +30,9 @@ from starling.functions.columns import (
     pair_sums,
     weight_from_pair_sums,
 )
-from starling.operators.joins import split_join
+from starling.operators.joins import lookup_join, split_join
 from starling.operators.ratings import BUSINESS, PAIR, USER, business_means, user_means
+from starling.session import materialize
 
 B1, B2 = "business_id_1", "business_id_2"
 U1, U2 = "user_id_1", "user_id_2"
@@ -37,11 +40,10 @@ ITEM_MIN_SUPPORT = 30
 
 
 def known_targets(train: DataFrame, target_pairs: DataFrame) -> DataFrame:
-    """Distinct targets whose user and business both occur in train."""
+    """Distinct targets whose user and business both occur in train, with n_user, the user's ratings there."""
     t = target_pairs.select(*PAIR).distinct()
-    return t.join(train.select(USER).distinct(), USER, "left_semi").join(
-        train.select(BUSINESS).distinct(), BUSINESS, "left_semi"
-    )
+    users = user_means(train).select(USER, F.col("n").alias("n_user"))
+    return lookup_join(lookup_join(t, users, USER, BUSINESS), train.select(BUSINESS).distinct(), BUSINESS, USER)
 
 
 # ---------------------------------------------------------------- item side
@@ -66,12 +68,12 @@ def _popular(train: DataFrame, min_support: int) -> DataFrame:
     pre-filter loses nothing.
     """
     counts = train.groupBy(BUSINESS).agg(F.count(F.lit(1)).alias("_n"))
-    return train.join(counts.where(F.col("_n") >= min_support).select(BUSINESS), BUSINESS, "left_semi")
+    return lookup_join(train, counts.where(F.col("_n") >= min_support).select(BUSINESS), BUSINESS, USER)
 
 
 def business_pearson_weights(train: DataFrame, min_support: int = ITEM_MIN_SUPPORT) -> DataFrame:
     """Pearson weight of every business pair with at least min_support co-raters."""
-    popular = _popular(train, min_support)
+    popular = materialize(_popular(train.select(*PAIR, "stars"), min_support))
     left = popular.select(USER, F.col(BUSINESS).alias(B1), F.col("stars").alias("x"))
     right = popular.select(USER, F.col(BUSINESS).alias(B2), F.col("stars").alias("y"))
     co = split_join(left, right, USER, F.col(B1) < F.col(B2))
@@ -83,8 +85,8 @@ def item_neighbour_weights(
     train: DataFrame, target_businesses: DataFrame, min_support: int = ITEM_MIN_SUPPORT
 ) -> DataFrame:
     """Directed weights w(i, j) for target businesses i, the pair (i, i) included."""
-    popular = _popular(train, min_support)
-    left = popular.join(target_businesses.select(BUSINESS).distinct(), BUSINESS, "left_semi").select(
+    popular = materialize(_popular(train.select(*PAIR, "stars"), min_support))
+    left = lookup_join(popular, target_businesses.select(BUSINESS).distinct(), BUSINESS, USER).select(
         USER, F.col(BUSINESS).alias("_i"), F.col("stars").alias("x")
     )
     right = popular.select(USER, F.col(BUSINESS).alias("_j"), F.col("stars").alias("y"))
@@ -94,14 +96,18 @@ def item_neighbour_weights(
 
 
 def item_cf_scores(
-    train: DataFrame, target_pairs: DataFrame, min_support: int = ITEM_MIN_SUPPORT
+    train: DataFrame, target_pairs: DataFrame, min_support: int = ITEM_MIN_SUPPORT, weights: DataFrame | None = None
 ) -> DataFrame:
-    """n_neighbours, num = sum w(i,j) * r(u,j) and den = sum |w(i,j)| per known target."""
-    known = known_targets(train, target_pairs)
-    weights = item_neighbour_weights(train, known.select(BUSINESS), min_support)
+    """n_neighbours, num = sum w(i,j) * r(u,j) and den = sum |w(i,j)| per known target.
+
+    ``weights`` may bring the directed weights (_i, _j, _w) of ``train`` along.
+    """
+    known = materialize(known_targets(train, target_pairs))
+    if weights is None:
+        weights = item_neighbour_weights(train, known.select(BUSINESS), min_support)
     history = train.select(USER, F.col(BUSINESS).alias("_j"), F.col("stars").alias("_r"))
     # A very active user's history is spread over sub-keys; their targets are copied.
-    rows = split_join(history, known.withColumnRenamed(BUSINESS, "_i"), USER).join(weights, ["_i", "_j"])
+    rows = split_join(history, known.select(USER, F.col(BUSINESS).alias("_i")), USER).join(weights, ["_i", "_j"])
     sums = rows.groupBy(USER, F.col("_i").alias(BUSINESS)).agg(
         F.count(F.lit(1)).alias("n_neighbours"),
         F.sum(F.col("_w") * F.col("_r")).alias("num"),
@@ -123,36 +129,42 @@ def _with_empty_scores(known: DataFrame, sums: DataFrame) -> DataFrame:
 
 
 def user_neighbour_rows(train: DataFrame, known: DataFrame) -> DataFrame:
-    """(u, i, v, r(v, i)) for each known target and each rater v of i."""
-    raters = train.select(F.col(USER).alias("_v"), BUSINESS, F.col("stars").alias("_rvi"))
-    # The hot business's raters are spread over sub-keys; its few targets are copied.
-    return split_join(raters, known, BUSINESS).select(USER, BUSINESS, "_v", "_rvi")
+    """(u, i, v, n_user, n_v, deviation) for each known target (u, i) and each rater v of i.
+
+    The deviation is v's rating of i less v's mean. Counts and means are attached
+    to the ratings, before these are copied to the targets that need them.
+    """
+    rated = lookup_join(train.select(*PAIR, "stars"), user_means(train), USER, BUSINESS)
+    raters = rated.select(
+        F.col(USER).alias("_v"), BUSINESS, F.col("n").alias("n_v"), (F.col("stars") - F.col("mean")).alias("deviation")
+    )
+    return split_join(raters, known, BUSINESS).select(USER, BUSINESS, "_v", "n_user", "n_v", "deviation")
 
 
 def user_coratings(train: DataFrame, target_pairs: DataFrame) -> DataFrame:
-    """Co-rated businesses of every needed (target user, neighbour) pair.
+    """Co-rated businesses of every (target user, neighbour) pair that some target needs."""
+    return aligned_ratings(train, user_neighbour_rows(train, materialize(known_targets(train, target_pairs))))
+
+
+def aligned_ratings(train: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Ratings x and y of every business that both a target user and a neighbour rated.
 
     Each pair is expanded over the ratings of whichever user has fewer, and the
     other user's rating is looked up by (user, business), a unique key; the
     cost is the sum of the smaller profile sizes.
     """
-    known = known_targets(train, target_pairs)
-    needed = user_neighbour_rows(train, known).select(F.col(USER).alias(U1), F.col("_v").alias(U2)).distinct()
-    sizes = train.groupBy(USER).agg(F.count(F.lit(1)).alias("_n"))
-    sized = needed.join(sizes.select(F.col(USER).alias(U1), F.col("_n").alias("_n1")), U1).join(
-        sizes.select(F.col(USER).alias(U2), F.col("_n").alias("_n2")), U2
-    )
-    first_small = F.col("_n1") <= F.col("_n2")
-    probe = sized.select(
-        U1,
-        U2,
+    u, v = F.col(USER), F.col("_v")
+    first_small = F.col("n_user") <= F.col("n_v")
+    probe = neighbours.select(USER, "_v", "n_user", "n_v").distinct().select(
+        u.alias(U1),
+        v.alias(U2),
         first_small.alias("_first"),
-        F.when(first_small, F.col(U1)).otherwise(F.col(U2)).alias("_s"),
-        F.when(first_small, F.col(U2)).otherwise(F.col(U1)).alias("_o"),
+        F.when(first_small, u).otherwise(v).alias("_s"),
+        F.when(first_small, v).otherwise(u).alias("_o"),
     )
     small_side = train.select(F.col(USER).alias("_s"), BUSINESS, F.col("stars").alias("_rs"))
     other_side = train.select(F.col(USER).alias("_o"), BUSINESS, F.col("stars").alias("_ro"))
-    rows = probe.join(small_side, "_s").join(other_side, ["_o", BUSINESS])
+    rows = split_join(probe, small_side, "_s").join(other_side, ["_o", BUSINESS])
     return rows.select(
         U1,
         U2,
@@ -170,15 +182,15 @@ def user_pearson_weights(coratings: DataFrame) -> DataFrame:
 
 def user_cf_scores(train: DataFrame, target_pairs: DataFrame) -> DataFrame:
     """n_neighbours, num = sum w(u,v) * (r(v,i) - mean(v)), den = sum |w(u,v)|."""
-    known = known_targets(train, target_pairs)
-    weights = user_pearson_weights(user_coratings(train, known)).select(
+    known = materialize(known_targets(train, target_pairs))
+    neighbours = materialize(user_neighbour_rows(train, known))
+    weights = user_pearson_weights(aligned_ratings(train, neighbours)).select(
         F.col(U1).alias(USER), F.col(U2).alias("_v"), F.col("weight").alias("_w")
     )
-    means = user_means(train).select(F.col(USER).alias("_v"), F.col("mean").alias("_mv"))
-    rows = user_neighbour_rows(train, known).join(weights, [USER, "_v"]).join(means, "_v")
+    rows = neighbours.join(weights, [USER, "_v"])
     sums = rows.groupBy(*PAIR).agg(
         F.count(F.lit(1)).alias("n_neighbours"),
-        F.sum(F.col("_w") * (F.col("_rvi") - F.col("_mv"))).alias("num"),
+        F.sum(F.col("_w") * F.col("deviation")).alias("num"),
         F.sum(F.abs(F.col("_w"))).alias("den"),
     )
     return _with_empty_scores(known, sums)
@@ -230,7 +242,7 @@ def predict_user_cf(train: DataFrame, target_pairs: DataFrame) -> DataFrame:
 
 
 def predict_item_cf(
-    train: DataFrame, target_pairs: DataFrame, min_support: int = ITEM_MIN_SUPPORT
+    train: DataFrame, target_pairs: DataFrame, min_support: int = ITEM_MIN_SUPPORT, weights: DataFrame | None = None
 ) -> DataFrame:
     """Item-based prediction and its source for every distinct target.
 
@@ -240,7 +252,7 @@ def predict_item_cf(
     """
     t = target_pairs.select(*PAIR).distinct()
     bm = business_means(train).select(BUSINESS, F.col("mean").alias("_mi"))
-    scores = item_cf_scores(train, t, min_support)
+    scores = item_cf_scores(train, t, min_support, weights)
     joined = t.join(bm, BUSINESS, "left").join(scores, PAIR, "left")
     raw = F.try_divide(F.col("num"), F.col("den"))
     prediction, source = _choose(

@@ -25,7 +25,7 @@ import math
 import random
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starling.operators.ids import dense_rank_by
@@ -82,7 +82,17 @@ def minhash_signatures(
     numbering: DataFrame | None = None,
     modulus: int | None = None,
 ) -> DataFrame:
-    """signature[k] = min over the business's raters u of (a_k * x(u) + b_k) mod m.
+    """Each business's signature; see ``sized_signatures``."""
+    return sized_signatures(pairs, coefficients, numbering, modulus).select(BUSINESS, "signature")
+
+
+def sized_signatures(
+    pairs: DataFrame,
+    coefficients: Sequence[tuple[int, int]],
+    numbering: DataFrame | None = None,
+    modulus: int | None = None,
+) -> DataFrame:
+    """Rater count and signature[k] = min over the business's raters u of (a_k * x(u) + b_k) mod m.
 
     ``pairs`` are distinct (user_id, business_id); ``numbering`` maps user_id to
     x (1..m in ID order by default) and ``modulus`` defaults to m. One aggregate
@@ -96,7 +106,7 @@ def minhash_signatures(
     if modulus is not None:
         m = modulus
     if m <= 0:
-        return pairs.sparkSession.createDataFrame([], "business_id string, signature array<bigint>")
+        return pairs.sparkSession.createDataFrame([], "business_id string, n_raters bigint, signature array<bigint>")
     x = F.col("x").cast("bigint")
     mins = [
         F.min(F.pmod(F.lit(a) * x + F.lit(b), F.lit(m))) for a, b in coefficients
@@ -104,7 +114,7 @@ def minhash_signatures(
     return (
         pairs.join(numbering.select(USER, "x"), USER)
         .groupBy(BUSINESS)
-        .agg(F.array(*mins).alias("signature"))
+        .agg(F.count(F.lit(1)).alias("n_raters"), F.array(*mins).alias("signature"))
     )
 
 
@@ -147,6 +157,49 @@ def lsh_candidate_pairs(band_rows: DataFrame) -> DataFrame:
     return joined.groupBy(B1, B2).agg(F.count(F.lit(1)).cast("int").alias("n_bands"))
 
 
+def size_class(n: Column, threshold: float) -> Column:
+    """Class of a rater count; only sets of the same or of adjacent classes can reach the threshold."""
+    if threshold == 1.0:
+        return n.cast("int")
+    return F.floor(F.log(n.cast("double")) / F.lit(-math.log(threshold)) + F.lit(1e-9)).cast("int")
+
+
+def reaches(n_1: Column, n_2: Column, threshold: float) -> Column:
+    """Whether sets of these sizes can have Jaccard >= threshold at all."""
+    return F.least(n_1, n_2) >= F.lit(threshold) * F.greatest(n_1, n_2) - F.lit(1e-9)
+
+
+def sized_candidates(signatures: DataFrame, bands: int, threshold: float) -> DataFrame:
+    """Pairs that share a band and whose sizes allow the threshold, with n_1 and n_2.
+
+    ``signatures`` carries n_raters. The join key is a hash of the band, its values
+    and the size class. The smaller class of a pair looks for its own class and for
+    the next, so businesses of too different sizes never meet. Clashing hashes add
+    candidates, which verification drops.
+    """
+    width = F.floor(F.size("signature") / F.lit(bands)).cast("int")
+    keys = F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)), lambda j: F.xxhash64(j, F.slice("signature", j * width + 1, width))
+    )
+    rows = signatures.select(
+        BUSINESS, "n_raters", size_class(F.col("n_raters"), threshold).alias("_class"), F.explode(keys).alias("_band")
+    )
+    next_class = F.explode(F.array(F.lit(0), F.lit(1)))
+    small = rows.select(F.col(BUSINESS).alias("_s"), F.col("n_raters").alias("_ns"), "_class", "_band", next_class.alias("_up")).select(
+        "_s", "_ns", "_up", F.xxhash64("_band", F.col("_class") + F.col("_up")).alias("_key")
+    )
+    big = rows.select(F.col(BUSINESS).alias("_b"), F.col("n_raters").alias("_nb"), F.xxhash64("_band", "_class").alias("_key"))
+    once = (F.col("_up") == 1) | (F.col("_s") < F.col("_b"))
+    met = split_join(small, big, "_key", once & reaches(F.col("_ns"), F.col("_nb"), threshold))
+    in_order = F.col("_s") < F.col("_b")
+    return met.select(
+        F.least("_s", "_b").alias(B1),
+        F.greatest("_s", "_b").alias(B2),
+        F.when(in_order, F.col("_ns")).otherwise(F.col("_nb")).alias("n_1"),
+        F.when(in_order, F.col("_nb")).otherwise(F.col("_ns")).alias("n_2"),
+    ).distinct()
+
+
 # ---------------------------------------------------------------- exact checks
 
 
@@ -154,28 +207,20 @@ def with_sizes(pairs: DataFrame, counts: DataFrame) -> DataFrame:
     """Attach n_1 and n_2, the distinct rater counts of both businesses."""
     c1 = counts.select(F.col(BUSINESS).alias(B1), F.col("n_raters").alias("n_1"))
     c2 = counts.select(F.col(BUSINESS).alias(B2), F.col("n_raters").alias("n_2"))
-    return pairs.join(c1, B1).join(c2, B2)
-
-
-def length_filter(sized_pairs: DataFrame, threshold: float) -> DataFrame:
-    """Drop pairs whose sizes alone keep Jaccard below the threshold (lossless)."""
-    small = F.least("n_1", "n_2")
-    big = F.greatest("n_1", "n_2")
-    return sized_pairs.where(small >= F.lit(threshold) * big - F.lit(1e-9))
+    return lookup_join(lookup_join(pairs, c1, B1, B2), c2, B2, B1)
 
 
-def common_raters(sized_pairs: DataFrame, pairs_ui: DataFrame) -> DataFrame:
-    """Exact common-rater counts and Jaccard similarity for given pairs.
+def overlaps(sized_pairs: DataFrame, pairs_ui: DataFrame) -> DataFrame:
+    """Exact common-rater counts and Jaccard similarity of the given pairs that have a common rater.
 
     ``sized_pairs`` carries n_1 and n_2. Each pair is expanded over the raters
     of its smaller business, then probed against the larger business by
-    (business, user), a key that is unique in ``pairs_ui``. Pairs with no
-    common rater keep common = 0.
+    (business, user), a key that is unique in ``pairs_ui``.
     """
     first_small = F.col("n_1") <= F.col("n_2")
+    sized = [B1, B2, "n_1", "n_2"]
     probe = sized_pairs.select(
-        B1,
-        B2,
+        *sized,
         F.when(first_small, F.col(B1)).otherwise(F.col(B2)).alias("_s"),
         F.when(first_small, F.col(B2)).otherwise(F.col(B1)).alias("_o"),
     )
@@ -183,20 +228,23 @@ def common_raters(sized_pairs: DataFrame, pairs_ui: DataFrame) -> DataFrame:
     expanded = split_join(members, probe, "_s")
     others = pairs_ui.select(F.col(BUSINESS).alias("_o"), USER)
     hits = expanded.join(others, ["_o", USER], "left_semi")
-    common = hits.groupBy(B1, B2).agg(F.count(F.lit(1)).alias("common"))
-    out = sized_pairs.join(common, PAIR_KEY, "left").withColumn(
-        "common", F.coalesce(F.col("common"), F.lit(0)).cast("bigint")
-    )
-    return out.withColumn(
-        "similarity",
-        F.col("common") / (F.col("n_1") + F.col("n_2") - F.col("common")).cast("double"),
-    )
+    common = hits.groupBy(*sized).agg(F.count(F.lit(1)).alias("common"))
+    union = (F.col("n_1") + F.col("n_2") - F.col("common")).cast("double")
+    return common.withColumn("similarity", F.col("common") / union)
+
+
+def similar_among(sized_pairs: DataFrame, pairs_ui: DataFrame, threshold: float) -> DataFrame:
+    """The given pairs whose true similarity reaches the threshold."""
+    return filter_similarity(overlaps(sized_pairs, pairs_ui), threshold).select(B1, B2, "similarity")
 
 
 def candidate_jaccard(candidates: DataFrame, pairs_ui: DataFrame) -> DataFrame:
-    """Exact Jaccard on the true rater sets for every candidate pair."""
-    sized = with_sizes(candidates.select(*PAIR_KEY), rater_counts(pairs_ui))
-    return common_raters(sized, pairs_ui).select(B1, B2, "common", "similarity")
+    """Exact Jaccard on the true rater sets for every candidate pair; 0 without a common rater."""
+    candidates = materialize(candidates.select(*PAIR_KEY))
+    found = overlaps(with_sizes(candidates, rater_counts(pairs_ui)), pairs_ui)
+    return candidates.join(found, PAIR_KEY, "left").select(
+        B1, B2, F.coalesce("common", F.lit(0)).alias("common"), F.coalesce("similarity", F.lit(0.0)).alias("similarity")
+    )
 
 
 def similar_businesses_lsh(
@@ -207,19 +255,12 @@ def similar_businesses_lsh(
     numbering: DataFrame | None = None,
     modulus: int | None = None,
 ) -> DataFrame:
-    """Pairs with Jaccard >= threshold, found through MinHash banding.
-
-    Candidates are de-duplicated before verification, and the lossless length
-    filter runs before any rater list is touched.
-    """
+    """Pairs with Jaccard >= threshold, found through MinHash banding and verified once each."""
     _check_threshold(threshold)
     check_banding(len(coefficients), bands)
     # One row per business; written once so that banding and the bucket join reuse it.
-    signatures = materialize(minhash_signatures(pairs_ui, coefficients, numbering, modulus))
-    candidates = lsh_candidate_pairs(lsh_bands(signatures, bands))
-    sized = length_filter(with_sizes(candidates.select(*PAIR_KEY), rater_counts(pairs_ui)), threshold)
-    verified = common_raters(sized, pairs_ui)
-    return filter_similarity(verified, threshold).select(B1, B2, "similarity")
+    signatures = materialize(sized_signatures(pairs_ui, coefficients, numbering, modulus))
+    return similar_among(materialize(sized_candidates(signatures, bands, threshold)), pairs_ui, threshold)
 
 
 def random_coefficients(num_hashes: int = 100, low: int = 1, high: int = 12000) -> list[tuple[int, int]]:
@@ -262,30 +303,44 @@ def prefix_tokens(pairs_ui: DataFrame, threshold: float, histogram_buckets: int
     ``histogram_buckets`` ranges; per business a running count over its
     non-empty ranges (at most that many rows) finds the range holding the p-th
     user, and every user up to the end of that range is kept. Keeping a few
-    more users than p never loses a pair.
+    more users than p never loses a pair. Each row carries n_raters and before,
+    the number of the business's raters in lower ranges.
     """
     freq = pairs_ui.groupBy(USER).agg(F.count(F.lit(1)).alias("_f"))
     order = dense_rank_by(freq, ["_f", USER], "_g")
     n_users = order.count()
     width = max(1, math.ceil(n_users / histogram_buckets))
-    tok = pairs_ui.join(order.select(USER, "_g"), USER).withColumn(
-        "_bk", F.floor((F.col("_g") - 1) / F.lit(width)).cast("long")
-    )
-    counts = rater_counts(pairs_ui)
-    need = counts.select(
-        BUSINESS,
-        (F.col("n_raters") - F.ceil(F.lit(threshold) * F.col("n_raters") - F.lit(1e-9)) + 1).alias("_p"),
+    ranges = order.select(USER, F.floor((F.col("_g") - 1) / F.lit(width)).cast("long").alias("_bk"))
+    tok = materialize(lookup_join(pairs_ui.select(USER, BUSINESS), ranges, USER, BUSINESS))
+    business = Window.partitionBy(BUSINESS)
+    running = business.orderBy("_bk").rowsBetween(Window.unboundedPreceding, 0)
+    needed = F.col("n_raters") - F.ceil(F.lit(threshold) * F.col("n_raters") - F.lit(1e-9)) + 1
+    kept = (
+        tok.groupBy(BUSINESS, "_bk")
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .withColumn("before", F.sum("_c").over(running) - F.col("_c"))
+        .withColumn("n_raters", F.sum("_c").over(business))
+        .where(F.col("before") < needed)
     )
-    hist = tok.groupBy(BUSINESS, "_bk").agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy(BUSINESS).orderBy("_bk").rowsBetween(Window.unboundedPreceding, 0)
-    cut = (
-        hist.withColumn("_cum", F.sum("_c").over(running))
-        .join(need, BUSINESS)
-        .where(F.col("_cum") >= F.col("_p"))
-        .groupBy(BUSINESS)
-        .agg(F.min("_bk").alias("_cut"))
-    )
-    return tok.join(cut, BUSINESS).where(F.col("_bk") <= F.col("_cut")).select(USER, BUSINESS)
+    return tok.join(kept, [BUSINESS, "_bk"]).select(USER, BUSINESS, "n_raters", "before")
+
+
+def exact_candidates(prefix: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that share a prefix user and can still reach the threshold there, with n_1 and n_2.
+
+    At the first user that two sets share, nothing before it is common, so their
+    overlap is at most what remains of either set from this user on.
+    """
+
+    def side(business: str, i: int) -> DataFrame:
+        remaining = (F.col("n_raters") - F.col("before")).alias(f"_left_{i}")
+        return prefix.select(USER, F.col(BUSINESS).alias(business), F.col("n_raters").alias(f"n_{i}"), remaining)
+
+    # Jaccard >= t means an overlap of at least t / (1 + t) of both sizes together.
+    overlap = F.lit(threshold / (1 + threshold)) * (F.col("n_1") + F.col("n_2")) - F.lit(1e-9)
+    possible = reaches(F.col("n_1"), F.col("n_2"), threshold) & (F.least("_left_1", "_left_2") >= overlap)
+    met = split_join(side(B1, 1), side(B2, 2), USER, (F.col(B1) < F.col(B2)) & possible)
+    return met.select(B1, B2, "n_1", "n_2").distinct()
 
 
 def similar_businesses_exact(
@@ -295,12 +350,7 @@ def similar_businesses_exact(
     _check_threshold(threshold)
     # Written once: the hot-user check and the self-join both read it.
     prefix = materialize(prefix_tokens(pairs_ui, threshold, histogram_buckets))
-    left = prefix.select(USER, F.col(BUSINESS).alias(B1))
-    right = prefix.select(USER, F.col(BUSINESS).alias(B2))
-    candidates = split_join(left, right, USER, F.col(B1) < F.col(B2)).select(*PAIR_KEY).distinct()
-    sized = length_filter(with_sizes(candidates, rater_counts(pairs_ui)), threshold)
-    verified = common_raters(sized, pairs_ui)
-    return filter_similarity(verified, threshold).select(B1, B2, "similarity")
+    return similar_among(materialize(exact_candidates(prefix, threshold)), pairs_ui, threshold)
 
 
 # ---------------------------------------------------------------- approximate
@@ -328,11 +378,10 @@ def approx_similar_businesses(
         raise ValueError(f"banding {bands} x {rows_per_band} misses a pair at {threshold} with p={miss:.4g}")
     seeds = [(seed * 1_000_003 + k) & 0x7FFFFFFF for k in range(num)]
     mins = [F.min(F.xxhash64(F.lit(s), F.col(USER))) for s in seeds]
-    signatures = materialize(pairs_ui.groupBy(BUSINESS).agg(F.array(*mins).alias("signature")))
-    candidates = lsh_candidate_pairs(lsh_bands(signatures, bands))
-    sized = length_filter(with_sizes(candidates.select(*PAIR_KEY), rater_counts(pairs_ui)), threshold)
-    verified = common_raters(sized, pairs_ui)
-    return filter_similarity(verified, threshold).select(B1, B2, "similarity")
+    signatures = materialize(
+        pairs_ui.groupBy(BUSINESS).agg(F.count(F.lit(1)).alias("n_raters"), F.array(*mins).alias("signature"))
+    )
+    return similar_among(materialize(sized_candidates(signatures, bands, threshold)), pairs_ui, threshold)
 
 
 def approx_business_raters(reviews: DataFrame, relative_error: float = 0.01) -> DataFrame:

@@ -193,12 +193,16 @@ def merge_review_lines(lines: DataFrame, loaded: DataFrame, table_dir: str) -> N
     spark = lines.sparkSession
     classified = materialize(L.classify_lines(lines))
     bad = classified.where(F.col("reason").isNotNull()).select(*L.LINE_KEY, "line", "reason")
-    known_bad = V.read_latest(spark, f"{table_dir}/quarantine")
-    V.append_version((bad.unionByName(known_bad) if known_bad else bad).distinct(), f"{table_dir}/quarantine")
+    V.update_table(
+        spark, f"{table_dir}/quarantine", lambda known: (bad.unionByName(known) if known else bad).distinct()
+    )
     no_place = [F.lit(None).cast(classified.schema[c].dataType).alias(c) for c in ("file_name", "line_no")]
-    base = V.read_latest(spark, f"{table_dir}/ratings") or loaded.select(*R.PAIR, "stars", *no_place)
     good = classified.where(F.col("reason").isNull())
-    V.append_version(L.merge_incoming_ratings(base, good), f"{table_dir}/ratings")
+
+    def merged(ratings: DataFrame | None) -> DataFrame:
+        return L.merge_incoming_ratings(ratings or loaded.select(*R.PAIR, "stars", *no_place), good)
+
+    V.update_table(spark, f"{table_dir}/ratings", merged)
 
 
 # ---------------------------------------------------------------- data checks
@@ -238,7 +242,8 @@ def minhash_signatures(spark: SparkSession, folder: str) -> DataFrame:
 def lsh_bands(spark: SparkSession, folder: str) -> DataFrame:
     fam = _family(spark, folder)
     S.check_banding(len(fam), LSH_BANDS)
-    return S.lsh_bands(S.minhash_signatures(load_interactions(spark, folder), fam), LSH_BANDS)
+    # Written once: the joins and counts on bands read the signatures several times.
+    return S.lsh_bands(materialize(S.minhash_signatures(load_interactions(spark, folder), fam)), LSH_BANDS)
 
 
 def lsh_buckets(spark: SparkSession, folder: str) -> DataFrame:

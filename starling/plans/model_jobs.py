@@ -7,6 +7,7 @@ folder for its outputs, by default a fresh one under the checkpoint location.
 from __future__ import annotations
 
 import logging
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from starling.operators import als as A
 from starling.operators import evaluate as E
 from starling.operators import ids as I
 from starling.operators import neighbors as N
+from starling.operators import pair_sums as P
 from starling.operators import ratings as R
 from starling.operators.recommend import recommend
 from starling.plans import jobs
@@ -77,21 +79,49 @@ def refresh_predictions(spark: SparkSession, folder: str, out_dir: str | None =
     """Merge arrived rating files into the ratings and predict every target anew.
 
     Returns the item-based predictions before and after the merge. Under
-    ``out_dir`` lie the merged ``ratings``, the ``quarantine`` of bad lines and the
-    new ``predictions`` as CSV.
+    ``out_dir`` lie the merged ``ratings``, the ``quarantine`` of bad lines, the
+    new predictions as CSV in a folder of their own under ``predictions``, and the correlation sums of the loaded ratings. The
+    next run over the same folder updates these sums from the ratings that changed.
     """
     out_dir = out_dir or scratch_path(spark, "refresh")
     train, targets = jobs.load_train(spark, folder), materialize(jobs.load_targets(spark, folder))
     jobs.merge_review_lines(jobs.load_review_lines(spark, folder), train, out_dir)
     merged = V.read_latest(spark, f"{out_dir}/ratings").select(*R.PAIR, "stars")
-    new = materialize(N.predict_item_cf(merged, targets))
-    C.write_predictions_csv(new, f"{out_dir}/predictions")
-    old = N.predict_item_cf(train, targets).select(
+    sums = current_pair_sums(train, f"{out_dir}/pair-sums")
+    new = materialize(predict_from_sums(merged, targets, P.update_pair_sums(sums, train, merged)))
+    C.write_predictions_csv(new, f"{out_dir}/predictions/{uuid4().hex}")
+    old = predict_from_sums(train, targets, sums).select(
         *R.PAIR, F.col("prediction").alias("old_prediction"), F.col("source").alias("old_source")
     )
     return old.join(new, R.PAIR)
 
 
+def predict_from_sums(ratings: DataFrame, targets: DataFrame, sums: DataFrame) -> DataFrame:
+    """Item-based predictions with the weights that correlation sums of all business pairs give."""
+    weights = P.neighbour_weights(sums, N.ITEM_MIN_SUPPORT)
+    return N.predict_item_cf(ratings, targets, weights=materialize(weights))
+
+
+def current_pair_sums(ratings: DataFrame, state_dir: str) -> DataFrame:
+    """Correlation sums of ``ratings``, brought up to date from those kept in ``state_dir``.
+
+    A version of the state holds the sums and the ratings they were made from.
+    """
+    spark = ratings.sparkSession
+    stars = ratings.select(*R.PAIR, "stars")
+    is_rating = F.col("stars").isNotNull()
+
+    def updated(state: DataFrame | None) -> DataFrame:
+        if state is None:
+            sums = P.build_pair_sums(stars)
+        else:
+            sums = P.update_pair_sums(state.where(~is_rating), state.where(is_rating).select(*R.PAIR, "stars"), stars)
+        return sums.unionByName(stars, allowMissingColumns=True)
+
+    V.update_table(spark, state_dir, updated)
+    return V.read_latest(spark, state_dir).where(~is_rating)
+
+
 def tune_als(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validated error of each factor model setting on the training ratings."""
     train = jobs.load_train(spark, folder)

@@ -65,12 +65,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once into the shared checkpoint folder and read it from there.
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once as Parquet into the shared checkpoint folder and read it from there.
 
     Used for relations that a job reads many times (the de-duplicated ratings,
-    the interactions): later uses scan the compact copy instead of re-reading
-    and re-de-duplicating the raw table, and the copy survives executor loss.
+    the interactions): later uses scan only the columns they need of the compact
+    copy, Spark plans joins by its true size, and it survives executor loss.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,12 +4,14 @@ The ratings are random and made up for the tests.
 """
 
 import math
+import random
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from starling.operators import neighbors as N
+from starling.operators import similarity as S
 
 USERS = [f"u{i}" for i in range(6)]
 ITEMS = [f"b{i}" for i in range(5)]
@@ -117,3 +119,19 @@ def test_item_cf_equals_brute_force(spark, train, targets, min_support):
     t = spark.createDataFrame([(u, b, r) for (u, b), r in train.items()], "user_id string, business_id string, stars double")
     q = spark.createDataFrame(targets, "user_id string, business_id string")
     _same(_spark_predictions(N.predict_item_cf(t, q, min_support)), item_cf(train, set(targets), min_support))
+
+
+def test_prefix_positions_spare_pairs(spark):
+    # Popular users come last in every business's order, so pairs that meet there have little left in common.
+    rng = random.Random(8)
+    sets = {f"b{i}": {f"u{rng.randint(0, 300)}" for _ in range(30)} | {f"top{k}" for k in range(12)} for i in range(40)}
+    sets |= {f"c{i}": sets[f"b{i}"] - {f"top{i}"} for i in range(5)}
+    pairs = spark.createDataFrame([(u, b) for b, users in sets.items() for u in users], "user_id string, business_id string")
+    prefix = S.prefix_tokens(pairs, 0.5).cache()
+    unfiltered = prefix.alias("a").join(prefix.alias("b"), "user_id").where("a.business_id < b.business_id")
+    candidates = {(r[0], r[1]) for r in S.exact_candidates(prefix, 0.5).collect()}
+    similar = {
+        (a, b) for a in sets for b in sets if a < b and 2 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b])
+    }
+    assert len(similar) == 5 and similar <= candidates
+    assert len(candidates) < unfiltered.select("a.business_id", "b.business_id").distinct().count()

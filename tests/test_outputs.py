@@ -87,11 +87,22 @@ def test_only_committed_versions_are_read(spark, tmp_path):
     V.append_version(spark.range(3), table)
     spark.range(9).write.parquet(f"{table}/data/unfinished")
     assert V.read_latest(spark, table).count() == 3
-    # Two writers that both record version 2: one counts, whole.
-    for name, n in (("x", 4), ("y", 5)):
-        spark.range(n).write.parquet(f"{table}/data/{name}")
-        spark.createDataFrame([(2, name)], V.COMMIT).write.mode("append").parquet(f"{table}/commits")
-    assert V.read_latest(spark, table).count() == 4
+
+
+def test_a_second_writer_keeps_the_rows_of_the_first(spark, tmp_path):
+    table = str(tmp_path / "table")
+    V.append_version(spark.range(1), table)
+    others = iter([10, 20])
+
+    def add_five(current):
+        # Another writer publishes while the first two attempts are under way.
+        other = next(others, None)
+        if other:
+            V.append_version(current.unionAll(spark.range(other, other + 1)), table)
+        return current.unionAll(spark.range(5, 6))
+
+    assert V.update_table(spark, table, add_five) == 4
+    assert sorted(r["id"] for r in V.read_latest(spark, table).collect()) == [0, 5, 10, 20]
 
 
 def test_case_runs_report_rmse(spark, folder, tmp_path):
