@@ -184,11 +184,16 @@ def _noise(key: np.ndarray, *counters: np.ndarray | int) -> np.ndarray:
     """Uniform numbers in (0, 1) fixed by a row's key and counters."""
     x = np.asarray(key, np.uint64)
     for c in counters:
-        x = (x ^ np.asarray(c).astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        x = x ^ np.asarray(c).astype(np.uint64)
+        x *= np.uint64(0x9E3779B97F4A7C15)
         x ^= x >> np.uint64(31)
         x *= np.uint64(0xBF58476D1CE4E5B9)
         x ^= x >> np.uint64(29)
-    return ((x >> np.uint64(23)).astype(float) + 0.5) / (1 << 41)
+    x >>= np.uint64(23)
+    chance = x.astype(float)
+    chance += 0.5
+    chance /= 1 << 41
+    return chance
 
 
 def _draw(lattice: Lattice, nodes: np.ndarray, keys: np.ndarray, places: np.ndarray, sample: int) -> tuple[np.ndarray, np.ndarray]:
