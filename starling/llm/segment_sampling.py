@@ -18,6 +18,7 @@ import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -298,9 +299,10 @@ def _sample(model: bytes, samples: int, seed: int, temperature: float):
             words = [UNIT.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
             if len(lattice.piece) > CACHED_EDGES:
                 lattice.clear()
-            lattice.add({w for ws in words for w in ws} - lattice.first.keys())
+            every = list(chain.from_iterable(words))
+            lattice.add(set(every) - lattice.first.keys())
             lengths = np.fromiter(map(len, words), np.int64, len(words))
-            nodes = np.fromiter((lattice.first[w] for ws in words for w in ws), np.int64, lengths.sum())
+            nodes = np.fromiter(map(lattice.first.__getitem__, every), np.int64, len(every))
             row_keys = np.fromiter((xxhash.xxh64_intdigest(f"{i}", seed) for i in ids), np.uint64, len(ids))
             keys = np.repeat(row_keys, lengths)
             word_starts = np.cumsum(lengths) - lengths
