@@ -106,6 +106,14 @@ def user_means(train: DataFrame) -> DataFrame:
     return means(train, USER)
 
 
+def centred_ratings(train: DataFrame) -> DataFrame:
+    """Each rating with deviation, its distance from the user's mean."""
+    means = train.groupBy(USER).agg(F.avg("stars").alias("_mean"))
+    # Sorted buckets merge as they are; a broadcast would gather the means of all users.
+    rated = train.join(means.hint("merge"), USER)
+    return rated.select(*PAIR, "stars", (F.col("stars") - F.col("_mean")).alias("deviation"))
+
+
 def business_means(train: DataFrame) -> DataFrame:
     return means(train, BUSINESS)
 

@@ -9,6 +9,7 @@ omitted they write under a fresh folder of the shared checkpoint location.
 from __future__ import annotations
 
 import logging
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,11 @@ from starling.operators import evaluate as E
 from starling.operators import ids as I
 from starling.operators import neighbors as N
 from starling.operators import quality as Q
+from starling.operators import rater_bitmaps as B
 from starling.operators import ratings as R
 from starling.operators import similarity as S
 from starling.session import materialize, scratch_path
+from starling.sources import bucketed
 from starling.sources import csv_files as C
 from starling.sources import rating_files as L
 from starling.sources import versioned as V
@@ -105,6 +108,18 @@ def business_means(spark: SparkSession, folder: str) -> DataFrame:
     return R.business_means(load_train(spark, folder, materialized=False))
 
 
+def centred_ratings(spark: SparkSession, folder: str, table: str | None = None, buckets: int | None = None) -> DataFrame:
+    """Each rating with its distance from the user's mean, from a ratings table bucketed by user.
+
+    The table gets a fresh name by default and as many buckets as the session has
+    shuffle partitions. Means and join both follow its buckets.
+    """
+    name = table or f"ratings_by_user_{uuid4().hex}"
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = load_train(spark, folder, materialized=False).select(*R.PAIR, "stars")
+    return R.centred_ratings(bucketed.write_bucketed(rows, name, scratch_path(spark, name), R.USER, buckets))
+
+
 def business_rater_sets(spark: SparkSession, folder: str) -> DataFrame:
     return R.business_rater_sets(load_interactions(spark, folder, materialized=False))
 
@@ -258,6 +273,11 @@ def candidate_jaccard(spark: SparkSession, folder: str) -> DataFrame:
     return S.candidate_jaccard(lsh_candidate_pairs(spark, folder), load_interactions(spark, folder))
 
 
+def candidate_bitmap_jaccard(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact Jaccard similarity of every LSH candidate pair, from bitmaps of the rater sets."""
+    return B.bitmap_jaccard(lsh_candidate_pairs(spark, folder), load_interactions(spark, folder))
+
+
 def find_similar_businesses(spark: SparkSession, folder: str) -> DataFrame:
     """Similar pairs by MinHash banding, without writing them."""
     return S.similar_businesses_lsh(

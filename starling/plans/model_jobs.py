@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from starling.operators import als as A
 from starling.operators import evaluate as E
 from starling.operators import ids as I
+from starling.operators import intervals
 from starling.operators import neighbors as N
 from starling.operators import pair_sums as P
 from starling.operators import ratings as R
+from starling.operators.fold_in import fold_in_users
 from starling.operators.recommend import recommend
 from starling.plans import jobs
 from starling.session import materialize, scratch_path
@@ -136,3 +138,19 @@ def recommend_businesses(spark: SparkSession, folder: str, out_dir: str | None =
     fitted = A.fit_als(rows, *[I.id_dictionary(rows, c) for c in R.PAIR])
     A.als_factors(fitted).write.parquet(out_dir)
     return recommend(spark.read.parquet(out_dir), jobs.load_interactions(spark, folder))
+
+
+def new_user_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """Factors of users who appear only in incoming rating files, from the model of the loaded ratings."""
+    fitted = jobs.fit_als(spark, folder)
+    incoming = L.newest_ratings(L.parse_review_lines(jobs.load_review_lines(spark, folder)))
+    new = incoming.join(jobs.load_train(spark, folder).select(R.USER).distinct(), R.USER, "left_anti")
+    learned = A.als_factors(fitted).where(F.col("side") == "business").select(F.col("id").alias(R.BUSINESS), "features")
+    params = A.AlsParams()
+    return fold_in_users(new, learned, params.rank, params.reg_param)
+
+
+def rmse_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out errors of all three methods and their differences, with 95 % intervals."""
+    methods = {name: materialize(predict(spark, folder)) for name, predict in jobs.PREDICTORS.items()}
+    return intervals.rmse_intervals(methods, jobs.load_holdout(spark, folder))

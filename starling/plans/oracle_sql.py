@@ -207,6 +207,8 @@ TRAIN_RATINGS = f"WITH {TRAIN_CTE} SELECT user_id, business_id, stars, rated_at
 INTERACTIONS = "SELECT DISTINCT user_id, business_id FROM reviews"
 USER_MEANS = f"WITH {TRAIN_CTE} SELECT user_id, count(*) AS n, avg(stars) AS mean FROM train GROUP BY user_id"
 BUSINESS_MEANS = f"WITH {TRAIN_CTE} SELECT business_id, count(*) AS n, avg(stars) AS mean FROM train GROUP BY business_id"
+CENTRED_RATINGS = f"""WITH {TRAIN_CTE}
+SELECT user_id, business_id, stars, stars - avg(stars) OVER (PARTITION BY user_id) AS deviation FROM train"""
 BUSINESS_RATER_SETS = """
 SELECT business_id, list_sort(list(DISTINCT user_id)) AS users, count(DISTINCT user_id) AS n_raters
 FROM reviews GROUP BY business_id"""
@@ -418,6 +420,7 @@ ORACLES = {
     "interactions": INTERACTIONS,
     "user_means": USER_MEANS,
     "business_means": BUSINESS_MEANS,
+    "centred_ratings": CENTRED_RATINGS,
     "business_rater_sets": BUSINESS_RATER_SETS,
     "drop_header_rows": DROP_HEADER_ROWS,
     "parse_review_lines": PARSE_REVIEW_LINES,
@@ -446,6 +449,7 @@ ORACLES = {
     "lsh_buckets": LSH_BUCKETS,
     "lsh_candidate_pairs": LSH_CANDIDATE_PAIRS,
     "candidate_jaccard": CANDIDATE_JACCARD,
+    "candidate_bitmap_jaccard": CANDIDATE_JACCARD,
     "similar_businesses_lsh": SIMILAR_BUSINESSES_LSH,
     "similar_businesses_exact": SIMILAR_BUSINESSES_EXACT,
     "business_pair_overlap": BUSINESS_PAIR_OVERLAP,

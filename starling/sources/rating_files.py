@@ -138,8 +138,9 @@ def read_ratings(spark: SparkSession, path: str, strict: bool = True) -> DataFra
             F.concat(F.lit("bad rating line "), F.col("file_name"), F.lit(":"), F.col("line_no").cast("string"),
                      F.lit(" ("), F.col("reason"), F.lit(")"))
         )
-        stars = F.when(F.col("reason").isNull(), F.col("stars")).otherwise(fail.cast("double"))
-        return c.select("user_id", "business_id", stars.alias("stars"))
+        # A filter, as a query that only counts would leave out a failing column.
+        c = c.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(fail.cast("boolean")))
+        return c.select("user_id", "business_id", "stars")
     return c.where(F.col("reason").isNull()).select("user_id", "business_id", "stars")
 
 

@@ -57,3 +57,8 @@ def test_dictionary_window_only_spans_partition_sizes(spark, folder):
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows, "expected the running sum of partition sizes"
     assert all("_part" in line and "_n" in line for line in windows)
+
+
+def test_bucketed_ratings_are_not_shuffled(spark, folder):
+    plan = _plan(jobs.centred_ratings(spark, folder))
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
