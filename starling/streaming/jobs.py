@@ -17,13 +17,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from starling.functions.columns import valid_stars
 from starling.operators import neighbors as N
@@ -248,50 +247,42 @@ def read_daily_business_ratings(spark: SparkSession, table_dir: str) -> DataFram
 
 # ---------------------------------------------------------------- user means
 
-_MEANS_OUT = T.StructType(
-    [T.StructField(USER, T.StringType()), T.StructField("n", T.LongType()), T.StructField("mean", T.DoubleType())]
-)
-_MEANS_STATE = T.StructType(
-    [
-        T.StructField("business", T.ArrayType(T.StringType())),
-        T.StructField("rated_at", T.ArrayType(T.LongType())),
-        T.StructField("loaded_at", T.ArrayType(T.LongType())),
-        T.StructField("review_id", T.ArrayType(T.StringType())),
-        T.StructField("stars", T.ArrayType(T.DoubleType())),
-    ]
-)
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
-def _update_user(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a user's new ratings into their current ratings; emit n and mean.
+class UserTotals(StatefulProcessor):
+    """A user's current rating per business, and the count and sum of their stars.
 
-    State holds the user's current rating per business; a row replaces it only
-    when newer by (rated_at, loaded_at, review_id).
+    A row replaces the rating of its business only when newer by (rated_at,
+    loaded_at, review_id); the totals then change by the difference. Each
+    business is a state entry of its own, so a batch reads and writes entries for
+    its new ratings alone, however many the user has.
     """
-    current: dict[str, tuple] = {}
-    if state.exists:
-        b, r, lo, rid, s = state.get
-        current = {b[i]: (r[i], lo[i], rid[i], s[i]) for i in range(len(b))}
-    for pdf in batches:
-        for biz, rated, loaded, rid, stars in zip(
-            pdf["business_id"], pdf["rated_us"], pdf["loaded_us"], pdf["review_id"], pdf["stars"]
-        ):
-            cand = (int(rated), int(loaded), rid, float(stars))
-            old = current.get(biz)
-            if old is None or cand[:3] > old[:3]:
-                current[biz] = cand
-    names = list(current)
-    state.update(
-        (
-            names,
-            [current[k][0] for k in names],
-            [current[k][1] for k in names],
-            [current[k][2] for k in names],
-            [current[k][3] for k in names],
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.ratings = handle.getMapState(
+            "ratings", f"{BUSINESS} string", "rated_us long, loaded_us long, review_id string, stars double"
         )
-    )
-    values = [current[k][3] for k in names]
-    yield pd.DataFrame({USER: [key[0]], "n": [len(values)], "mean": [sum(values) / len(values)]})
+        self.totals = handle.getValueState("totals", "n long, stars double")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        newest: dict[str, tuple] = {}
+        for row in rows:
+            rating = (row.rated_us, row.loaded_us, row.review_id, row.stars)
+            if row.business_id not in newest or rating[:3] > newest[row.business_id][:3]:
+                newest[row.business_id] = rating
+        n, stars = self.totals.get() if self.totals.exists() else (0, 0.0)
+        for business, rating in newest.items():
+            old = self.ratings.getValue((business,)) if self.ratings.containsKey((business,)) else None
+            if old is None or rating[:3] > tuple(old)[:3]:
+                self.ratings.updateValue((business,), rating)
+                n, stars = n + (old is None), stars + rating[3] - (old[3] if old else 0.0)
+        self.totals.update((n, stars))
+        yield Row(user_id=key[0], n=n, mean=stars / n)
+
+    def close(self) -> None:
+        pass
 
 
 def user_means(
@@ -305,8 +296,8 @@ def user_means(
     """Each user's mean over their current ratings, kept up to date.
 
     When a newer rating supersedes an older one for the same business, the
-    older stars leave the mean. State is kept per user (their current ratings),
-    so no single group ever holds more than one user's history.
+    older stars leave the mean. See UserTotals for the state, which lies in a
+    RocksDB store that only this query uses.
     """
     rows = (
         read_stream(spark, source_dir, REVIEWS_SCHEMA, max_files_per_trigger)
@@ -320,15 +311,21 @@ def user_means(
             F.unix_micros("loaded_at").alias("loaded_us"),
         )
     )
-    means = rows.groupBy(USER).applyInPandasWithState(
-        _update_user, _MEANS_OUT, _MEANS_STATE, "update", GroupStateTimeout.NoTimeout
+    means = rows.groupBy(USER).transformWithState(
+        UserTotals(), f"{USER} string, n long, mean double", outputMode="Update", timeMode="None"
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         _append_batch(batch, table_dir, batch_id)
 
     writer = means.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(upsert)
-    return _run(writer, available_now)
+    # A query copies the session's settings when it starts.
+    before = spark.conf.get(_PROVIDER)
+    spark.conf.set(_PROVIDER, _ROCKSDB)
+    try:
+        return _run(writer, available_now)
+    finally:
+        spark.conf.set(_PROVIDER, before)
 
 
 def read_user_means(spark: SparkSession, table_dir: str) -> DataFrame:

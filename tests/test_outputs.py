@@ -164,7 +164,7 @@ def test_similar_pairs_file_reads_back(spark, folder, tmp_path):
 
 def test_strict_ratings_read_fails_when_only_counted(spark, tmp_path):
     (tmp_path / "good.csv").write_text("user_id, business_id, stars\n\nu1,b1,4.0\n")
-    assert read_ratings(spark, str(tmp_path)).count() == 1
+    assert L.read_ratings(spark, str(tmp_path)).count() == 1
     (tmp_path / "bad.csv").write_text("u1,b2,many\n")
     with pytest.raises(Exception, match="bad rating line"):
-        read_ratings(spark, str(tmp_path)).count()
+        L.read_ratings(spark, str(tmp_path)).count()

@@ -121,3 +121,17 @@ def test_a_restart_keeps_the_first_snapshot(spark, tmp_path):
     where = str(tmp_path / "train")
     assert stream.snapshot(spark.range(3), where).count() == 3
     assert stream.snapshot(spark.range(8), where).count() == 3
+
+
+def test_user_means_write_state_for_new_ratings_only(spark, dirs):
+    def updated(rows):
+        _deliver(spark, rows, REVIEWS, dirs["landing"])
+        query = stream.user_means(spark, dirs["landing"], dirs["out"], dirs["ckpt"])
+        query.awaitTermination()
+        return sum(op["numRowsUpdated"] for p in query.recentProgress for op in p["stateOperators"])
+
+    many = [(f"r{i}", "a", f"b{i}", 1.0 + i % 5, _day(0), _day(0), None) for i in range(500)]
+    assert updated(many) >= 500
+    # One changed rating of a user with 500: its entry and the totals.
+    assert updated([("new", "a", "b0", 3.0, _day(1), _day(1), None)]) <= 4
+    assert [tuple(r) for r in stream.read_user_means(spark, dirs["out"]).collect()] == [("a", 500, (1500 + 2) / 500)]
