@@ -9,8 +9,10 @@ of weights is normalised by the text's length and mapped to a probability.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -30,6 +32,9 @@ MIN_EVIDENCE = 25.0
 # Harmless phrases with a word that is an insult elsewhere.
 EXCEPTIONS = ("trash can", "trash bag", "trash bin", "white trash bag", "clown fish", "pond scum", "soap scum")
 LETTERS = re.compile(r"[^\W\d_]+")
+# Digits are letters in disguise only beside letters; numbers on their own are no words.
+NUMBERS = r"\b[0-9]+\b"
+NUMBER = re.compile(NUMBERS)
 SIGNS = re.compile(r"[@$!](?=[^\W\d_])")
 
 
@@ -43,7 +48,7 @@ class Lexicon:
 
 
 def fold_words(text: str | None) -> list[str]:
-    folded = (text or "").translate(FOLD_DIGITS).lower()
+    folded = NUMBER.sub(" ", text or "").translate(FOLD_DIGITS).lower()
     return LETTERS.findall(SIGNS.sub(lambda m: SIGN_LETTERS[m[0]], folded))
 
 
@@ -64,12 +69,16 @@ def _weigh(automaton: ahocorasick.Automaton, text: str | None) -> tuple[float, i
     if not len(automaton):
         return 0.0, len(words)
     hits = list(automaton.iter(f" {' '.join(words)} "))
-    spared = [(end - n, end) for end, (n, weight) in hits if weight is None]
-    total = sum(
-        weight
-        for end, (n, weight) in hits
-        if weight is not None and not any(a <= end - n and end <= b for a, b in spared)
-    )
+    spared = sorted((end - n, end) for end, (n, weight) in hits if weight is None)
+    starts = [start for start, _ in spared]
+    # The furthest end of an exception that starts here or earlier.
+    reach = list(accumulate((end for _, end in spared), max))
+
+    def harmless(start: int, end: int) -> bool:
+        before = bisect_right(starts, start)
+        return before > 0 and reach[before - 1] >= end
+
+    total = sum(weight for end, (n, weight) in hits if weight is not None and not harmless(end - n, end))
     return total, len(words)
 
 
@@ -110,7 +119,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_
     sample = marked.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
     rows = saved(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic"), "toxicity-sample")
     source, target = ("".join(x) for x in ([chr(c) for c in FOLD_DIGITS], FOLD_DIGITS.values()))
-    terms = F.array_distinct(F.split(F.lower(F.translate("text", source, target)), r"[^\p{L}]+"))
+    terms = F.array_distinct(F.split(F.lower(F.translate(F.regexp_replace("text", f"(?U){NUMBERS}", " "), source, target)), r"[^\p{L}]+"))
     totals = rows.agg(F.count_if(F.col("toxic") == 1).alias("t"), F.count_if(F.col("toxic") == 0).alias("c")).first()
     counts = (
         rows.select("toxic", F.explode(terms).alias("term"))
