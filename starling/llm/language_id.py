@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Training text for one language: a bounded sample of its documents, in the
-# order of a hash, and the bytes of them that the dictionary holds.
+# order of a hash, a stretch of each, and the bytes of them that the dictionary holds.
 SAMPLE_DOCS = 400
 DOC_CHARS = 2_000
 DICTIONARY_BYTES = 60_000
+SHARES = 64
 BLOCK_BYTES = 4_096
 LEVEL = 5
 WORD = re.compile(r"[^\W\d_]+")
@@ -43,15 +44,18 @@ def train_dictionaries(
     read of each language into the dictionary; the order is that of a text hash.
     """
     texts = labelled.where(F.col("lang").isNotNull() & (F.trim("text") != ""))
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    rows = (
-        texts.select("lang", F.substring("text", 1, DOC_CHARS).alias("text"))
-        .withColumn("place", F.row_number().over(by_hash))
-        .where(F.col("place") <= sample_docs)
-        .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "text"))).alias("sample"))
-        .collect()
-    )
+    key = F.xxhash64("text")
+    # A stretch from anywhere in the text, as its beginning may be a title or a menu.
+    start = F.pmod(key, F.greatest(F.length("text") - DOC_CHARS + 1, F.lit(1))).cast("int") + 1
+    stretches = texts.select("lang", key.alias("key"), F.substring("text", start, F.lit(DOC_CHARS)).alias("text"))
+
+    def least(rows: DataFrame, *group: str) -> DataFrame:
+        by_key = Window.partitionBy("lang", *group).orderBy("key", "text")
+        return rows.withColumn("place", F.row_number().over(by_key)).where(F.col("place") <= sample_docs)
+
+    # First within the shares of a language, so none is ordered in one task.
+    shares = least(stretches.withColumn("share", F.pmod(F.hash("key"), F.lit(SHARES))), "share").drop("share")
+    rows = least(shares).groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "text"))).alias("sample")).collect()
     return {r["lang"]: "\n".join(letters(s["text"]) for s in r["sample"]).encode()[:dictionary_bytes] for r in rows}
 
 
