@@ -28,7 +28,7 @@ WORD = re.compile(r"\w+")
 
 # Notices by which texts name their licence, keyed by a short identifier.
 NOTICES = {
-    "MIT": "Released under the MIT License.",
+    "MIT": "under the MIT License",
     "MIT-text": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files, to deal in the Software without restriction, including without "
@@ -37,7 +37,6 @@ NOTICES = {
     ),
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted",
@@ -70,6 +69,32 @@ NOTICES = {
         "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
         "publish, use, compile, sell, or distribute this software"
     ),
+    # Names of licences with their versions, as sentences of any wording give them.
+    "Apache-2.0-name": "Apache License 2.0",
+    "BSD-2-Clause": "BSD 2-Clause License",
+    "BSD-3-Clause": "BSD 3-Clause License",
+    "GPL-2.0-name": "GNU General Public License v2",
+    "GPL-3.0-name": "GNU General Public License v3",
+    "LGPL-2.1-name": "GNU Lesser General Public License v2",
+    "LGPL-3.0-name": "GNU Lesser General Public License v3",
+    "AGPL-3.0-name": "GNU Affero General Public License v3",
+    "MPL-2.0-name": "Mozilla Public License 2.0",
+    **{
+        f"CC-{terms}-{version}": f"CC {terms} {version}"
+        for terms in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+        for version in ("2.0", "3.0", "4.0")
+        if (terms, version) not in (("BY", "4.0"), ("BY-SA", "4.0"))
+    },
+    "CC-BY-4.0-name": "CC BY 4.0",
+    "CC-BY-SA-4.0-name": "CC BY-SA 4.0",
+    # Tags of source files.
+    **{
+        f"{key}-tag": f"SPDX-License-Identifier: {key}"
+        for key in (
+            "MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0",
+            "AGPL-3.0", "MPL-2.0", "ISC", "EPL-2.0", "CC0-1.0", "Unlicense",
+        )
+    },
     # Full texts, by how they begin.
     "GPL-2.0-text": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
     "GPL-3.0-text": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June",
