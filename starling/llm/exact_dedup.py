@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -138,7 +139,19 @@ def exact_groups(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents with one row of each group of equal texts, the one with the largest doc_id.
 
-    Rows that share a doc_id stay or go together; a row without one goes if its text has a copy.
+    Repeated doc_ids, missing ones and wholly repeated rows are no exception: exactly
+    one row of each text stays.
     """
-    kept = exact_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    own = F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    kept = saved(
+        exact_groups(docs).where(own).groupBy("text_sha256").agg(F.first("keep_id").alias("keep_id"), F.count(F.lit(1)).alias("rows")),
+        "exact-kept",
+    )
+    sha = F.sha2(F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase), 256)
+    same = docs["doc_id"].eqNullSafe(F.col("keep_id")) & (sha == F.col("text_sha256"))
+    single = docs.join(kept.where("rows = 1"), same, "left_semi")
+    repeated = kept.where("rows > 1")
+    if repeated.isEmpty():
+        return single
+    rows = docs.join(repeated, same, "left_semi").withColumn("_sha", sha)
+    return single.unionByName(rows.dropDuplicates(["_sha"]).drop("_sha"))

@@ -55,7 +55,8 @@ def _fingerprints(shingle_words: int):
             found = np.fromiter(
                 (fingerprint(t.as_py(), shingle_words) for t in batch.column("text")), np.uint64, batch.num_rows
             )
-            yield pa.record_batch([batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fp"])
+            columns = [batch.column("doc_id"), batch.column("text_hash"), pa.array(found.view(np.int64))]
+            yield pa.record_batch(columns, ["doc_id", "text_hash", "fp"])
 
     return run
 
@@ -125,13 +126,15 @@ def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distanc
     """Documents linked, directly or through others, by fingerprints ``max_distance`` or fewer bits apart.
 
     Needs ``doc_id`` and ``text``; other columns are ignored. Returns one row per
-    input row: doc_id, fp (the fingerprint as a signed long) and component_id,
-    the smallest doc_id of the group. Texts without words, null ones included,
+    input row: doc_id, fp (the fingerprint as a signed long), component_id, the
+    smallest doc_id of the group, and text_hash, which tells rows of one doc_id apart. Texts without words, null ones included,
     have fingerprint 0 and are linked like any other. Repeated rows give repeated
     results; a null doc_id is grouped but never names a group that has another.
     """
     rows = saved(
-        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_fingerprints(shingle_words), "doc_id long, fp long"),
+        docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+            _fingerprints(shingle_words), "doc_id long, text_hash long, fp long"
+        ),
         "simhash-fingerprints",
     )
     distinct = saved(rows.groupBy("fp").agg(F.min("doc_id").alias("first")), "simhash-distinct")
@@ -140,11 +143,17 @@ def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distanc
     joined = lookup_join(distinct, labels, "fp", "fp", "left").withColumn("label", F.coalesce("label", "fp"))
     least = joined.groupBy("label").agg(F.min("first").alias("component_id"))
     named = lookup_join(joined.select("fp", "label"), least, "label", "fp").select("fp", "component_id")
-    return lookup_join(rows, named, "fp", "doc_id").select("doc_id", "fp", "component_id")
+    return lookup_join(rows, named, "fp", "doc_id").select("doc_id", "fp", "component_id", "text_hash")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """The documents with the smallest doc_id of each group; rows without a doc_id stay."""
+    """The documents with one text of each group, that of the smallest doc_id.
+
+    Rows that share a doc_id are judged by their own texts. Rows without a doc_id
+    stay, and rows equal in doc_id and text stay or go together.
+    """
     groups = near_groups(docs, shingle_words, max_distance)
-    gone = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti")
+    first = groups.where(F.col("doc_id") == F.col("component_id")).groupBy("component_id").agg(F.min("text_hash").alias("first"))
+    stays = F.col("component_id").isNotNull() | docs["doc_id"].isNull()
+    same = (docs["doc_id"] == F.col("component_id")) & (F.xxhash64(docs["text"]) == F.col("first"))
+    return docs.join(first, same, "left").where(stays).select(*[docs[c] for c in docs.columns])

@@ -14,7 +14,7 @@ from starling.llm.language_id import identify, train_dictionaries
 from starling.llm.license_scan import NOTICES, scan_licenses
 from starling.llm.packing import pack_documents
 from starling.llm.segment_sampling import Lattice, decode_ids, sample_segmentations
-from starling.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
+from starling.llm.toxicity import Lexicon, fold_words, learn_lexicon, score_toxicity
 
 BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -106,6 +106,22 @@ def test_standard_license_headers(table):
     assert found == list(enumerate(texts))
 
 
+def test_sentences_that_name_a_license(table):
+    texts = {
+        "MIT": "This project is licensed under the MIT License.",
+        "Apache-2.0-tag": "# SPDX-License-Identifier: Apache-2.0",
+        "MIT-tag": "// SPDX-License-Identifier: MIT",
+        "BSD-3-Clause": "The tool is released under the BSD 3-Clause License, see LICENSE.",
+        "GPL-3.0-name": "licensed under the GNU General Public License v3.0",
+        "CC-BY-SA-3.0": "Photos are licensed under CC BY-SA 3.0",
+        "Apache-2.0-name": "You may use it under Apache License 2.0 terms.",
+    }
+    plain = ["The MIT campus needs a license for parking.", "Apache 2.0 was a web server.", "Public license plates, v3"]
+    rows = list(enumerate([*texts.values(), *plain]))
+    found = sorted((r.doc_id, r.license) for r in scan_licenses(table(rows)).collect())
+    assert found == list(enumerate(texts))
+
+
 def test_language_held_out(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -137,3 +153,12 @@ def test_folding_and_exceptions(table):
     texts = ["you cl0wn", "id!ot!!", "іdiоt", "a clown fish swims", "clowns", None, ""]
     rows = {r.doc_id: r.score > 0.5 for r in score_toxicity(table(enumerate(texts)), lexicon).collect()}
     assert [rows[i] for i in range(7)] == [True, True, True, False, False, False, False]
+
+
+def test_numbers_are_no_words(table):
+    assert fold_words("455 1d10t 4 55") == ["idiot"]
+    # An exception that overlaps another, and many of both.
+    lexicon = Lexicon({"clown": 3.0}, ("clown fish", "fish clown fish"), (-4.0, 2.0, 2.0))
+    texts = ["fish clown fish", "clown fish clown", "clown fish " * 20_000, "clown fish " * 20_000 + "clown " * 500]
+    rows = {r.doc_id: r.score > 0.5 for r in score_toxicity(table(enumerate(texts)), lexicon).collect()}
+    assert [rows[i] for i in range(4)] == [False, True, False, True]
