@@ -9,7 +9,7 @@ from compare import diff, duckdb_views
 from starling.operators.als import AlsParams, cross_validate
 from starling.operators.ids import id_dictionary
 from starling.operators.recommend import recommend
-from starling.plans import model_jobs, oracle_sql
+from starling.plans import jobs, model_jobs, oracle_sql
 from starling.sources import rating_files as L
 
 
@@ -88,3 +88,18 @@ def test_lines_keep_their_numbers_across_splits(spark, tmp_path):
     got = {(r["file_name"][-5:], r["line_no"]): r["line"] for r in rows}
     want = {("a.csv", i): s for i, s in enumerate(lines, 1)} | {("b.csv", i): s for i, s in enumerate(lines[:10], 1)}
     assert len(rows) == len(want) and got == want
+
+
+def test_new_users_get_factors(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    found = model_jobs.new_user_factors(spark, folder).collect()
+    loaded = {r.user_id for r in jobs.load_train(spark, folder).select("user_id").distinct().collect()}
+    assert found and not loaded & {r.user_id for r in found}
+    assert all(len(r.features) == 5 and r.n_ratings > 0 for r in found)
+
+
+def test_error_intervals_hold_the_errors(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    rows = {(r.method, r.versus): r for r in model_jobs.rmse_intervals(spark, folder).collect()}
+    assert len(rows) == 6 and all(r.low <= r.value <= r.high for r in rows.values())
+    assert abs(rows["item_cf", None].value - jobs.rmse_item_cf(spark, folder).first().rmse) < 1e-9
