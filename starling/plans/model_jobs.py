@@ -140,14 +140,21 @@ def recommend_businesses(spark: SparkSession, folder: str, out_dir: str | None =
     return recommend(spark.read.parquet(out_dir), jobs.load_interactions(spark, folder))
 
 
-def new_user_factors(spark: SparkSession, folder: str) -> DataFrame:
-    """Factors of users who appear only in incoming rating files, from the model of the loaded ratings."""
-    fitted = jobs.fit_als(spark, folder)
-    incoming = L.newest_ratings(L.parse_review_lines(jobs.load_review_lines(spark, folder)))
-    new = incoming.join(jobs.load_train(spark, folder).select(R.USER).distinct(), R.USER, "left_anti")
+def incoming_user_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """Factors of every user with a rating in the incoming files, from the model of the loaded ratings.
+
+    They follow from all of a user's ratings, incoming ones merged in, so new users
+    and changed tastes count before the next fit. Users without a rating of a
+    business that the model knows have no row.
+    """
+    fitted, loaded = jobs.fit_als(spark, folder), jobs.load_train(spark, folder)
+    incoming = materialize(L.parse_review_lines(jobs.load_review_lines(spark, folder)))
+    no_place = [F.lit(None).cast(incoming.schema[c].dataType).alias(c) for c in L.LINE_KEY]
+    users = incoming.select(R.USER).distinct()
+    own = loaded.join(users, R.USER, "left_semi").select(*R.PAIR, "stars", *no_place)
     learned = A.als_factors(fitted).where(F.col("side") == "business").select(F.col("id").alias(R.BUSINESS), "features")
     params = A.AlsParams()
-    return fold_in_users(new, learned, params.rank, params.reg_param)
+    return fold_in_users(L.merge_incoming_ratings(own, incoming), learned, params.rank, params.reg_param)
 
 
 def rmse_intervals(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,12 +90,15 @@ def test_lines_keep_their_numbers_across_splits(spark, tmp_path):
     assert len(rows) == len(want) and got == want
 
 
-def test_new_users_get_factors(spark, data_root):
+def test_users_of_incoming_files_get_factors(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
-    found = model_jobs.new_user_factors(spark, folder).collect()
-    loaded = {r.user_id for r in jobs.load_train(spark, folder).select("user_id").distinct().collect()}
-    assert found and not loaded & {r.user_id for r in found}
-    assert all(len(r.features) == 5 and r.n_ratings > 0 for r in found)
+    found = {r.user_id: r for r in model_jobs.incoming_user_factors(spark, folder).collect()}
+    known = jobs.load_train(spark, folder).select("business_id").distinct()
+    merged = jobs.merge_incoming_ratings(spark, folder).join(known, "business_id", "left_semi")
+    users = L.parse_review_lines(jobs.load_review_lines(spark, folder)).select("user_id").distinct()
+    wanted = {r.user_id: r["count"] for r in merged.join(users, "user_id").groupBy("user_id").count().collect()}
+    assert {u: r.n_ratings for u, r in found.items()} == wanted and len(found) > 500
+    assert all(len(r.features) == 5 for r in found.values())
 
 
 def test_error_intervals_hold_the_errors(spark, data_root):
