@@ -18,13 +18,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from starling.functions.columns import valid_stars
+from starling.functions.columns import utc_day, valid_stars
 from starling.operators import neighbors as N
 from starling.operators.joins import split_join
 from starling.operators import similarity as S
@@ -207,12 +207,6 @@ def read_latest_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- daily counts
 
 
-def utc_day(timestamp: str) -> Column:
-    """Calendar day in UTC, whatever time zone the session has."""
-    days = F.floor(F.unix_micros(F.col(timestamp)) / F.lit(86_400_000_000)).cast("int")
-    return F.date_add(F.lit("1970-01-01").cast("date"), days)
-
-
 def daily_business_ratings(
     spark: SparkSession,
     source_dir: str,
