@@ -1,4 +1,4 @@
-"""Jobs around the prediction methods: raw files in, daily refresh, tuning, recommendations.
+"""Jobs around the prediction methods: raw files in, daily refresh, tuning, recommendations, backtests.
 
 Each job takes a SparkSession, the folder holding the tables and optionally the
 folder for its outputs, by default a fresh one under the checkpoint location.
@@ -7,19 +7,24 @@ folder for its outputs, by default a fresh one under the checkpoint location.
 from __future__ import annotations
 
 import logging
+from functools import reduce
+from itertools import combinations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starling.functions.columns import DEFAULT_RATING, utc_day, valid_stars
 from starling.operators import als as A
 from starling.operators import evaluate as E
 from starling.operators import ids as I
 from starling.operators import intervals
 from starling.operators import neighbors as N
 from starling.operators import pair_sums as P
+from starling.operators import ranking
 from starling.operators import ratings as R
-from starling.operators.fold_in import fold_in_users
+from starling.operators.fold_in import fold_in_users as solve_users
+from starling.operators.joins import lookup_join
 from starling.operators.recommend import recommend
 from starling.plans import jobs
 from starling.session import materialize, scratch_path
@@ -131,33 +136,93 @@ def tune_als(spark: SparkSession, folder: str) -> DataFrame:
     return A.cross_validate(train, *dictionaries, TUNING_GRID)
 
 
-def recommend_businesses(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Ten unrated businesses for every user; the factors used are written to ``out_dir``."""
+def recommend_businesses(spark: SparkSession, folder: str, out_dir: str | None = None, k: int = 10) -> DataFrame:
+    """The ``k`` best unrated businesses for every user; the factors used are written to ``out_dir``."""
     out_dir = out_dir or scratch_path(spark, "recommendation-factors")
     rows = R.valid_rating_rows(jobs.load_reviews(spark, folder))
     fitted = A.fit_als(rows, *[I.id_dictionary(rows, c) for c in R.PAIR])
     A.als_factors(fitted).write.parquet(out_dir)
-    return recommend(spark.read.parquet(out_dir), jobs.load_interactions(spark, folder))
+    return recommend(spark.read.parquet(out_dir), jobs.load_interactions(spark, folder), k)
 
 
-def incoming_user_factors(spark: SparkSession, folder: str) -> DataFrame:
-    """Factors of every user with a rating in the incoming files, from the model of the loaded ratings.
+def fold_in_users(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Factors of every user with a newly arrived rating, from the model of the loaded ratings.
 
     They follow from all of a user's ratings, incoming ones merged in, so new users
-    and changed tastes count before the next fit. Users without a rating of a
-    business that the model knows have no row.
+    and changed tastes count before the next fit. Only ratings of businesses that the
+    model knows count, and a user needs an incoming one among them. Under ``out_dir`` lie the
+    ``business_factors`` used and the ``quarantine`` of bad lines.
     """
-    fitted, loaded = jobs.fit_als(spark, folder), jobs.load_train(spark, folder)
-    incoming = materialize(L.parse_review_lines(jobs.load_review_lines(spark, folder)))
-    no_place = [F.lit(None).cast(incoming.schema[c].dataType).alias(c) for c in L.LINE_KEY]
+    out_dir = out_dir or scratch_path(spark, "fold-in")
+    lines = materialize(L.classify_lines(jobs.load_review_lines(spark, folder)))
+    is_good = F.col("reason").isNull()
+    lines.where(~is_good).select(*L.LINE_KEY, "line", "reason").write.parquet(f"{out_dir}/quarantine")
+    factors = A.als_factors(jobs.fit_als(spark, folder)).where(F.col("side") == "business")
+    factors.select(F.col("id").alias(R.BUSINESS), "features").write.parquet(f"{out_dir}/business_factors")
+    learned = spark.read.parquet(f"{out_dir}/business_factors")
+
+    incoming = lookup_join(lines.where(is_good).drop("reason", "line"), learned.select(R.BUSINESS), R.BUSINESS, R.USER)
     users = incoming.select(R.USER).distinct()
-    own = loaded.join(users, R.USER, "left_semi").select(*R.PAIR, "stars", *no_place)
-    learned = A.als_factors(fitted).where(F.col("side") == "business").select(F.col("id").alias(R.BUSINESS), "features")
+    no_place = [F.lit(None).cast(incoming.schema[c].dataType).alias(c) for c in L.LINE_KEY]
+    loaded = lookup_join(jobs.load_train(spark, folder), users, R.USER, R.BUSINESS).select(*R.PAIR, "stars", *no_place)
     params = A.AlsParams()
-    return fold_in_users(L.merge_incoming_ratings(own, incoming), learned, params.rank, params.reg_param)
+    found = solve_users(L.merge_incoming_ratings(loaded, incoming), learned, params.rank, params.reg_param)
+    return found.select(R.USER, F.col("n_ratings").alias("n"), F.col("features").cast("array<double>").alias("features"))
 
 
-def rmse_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    """Hold-out errors of all three methods and their differences, with 95 % intervals."""
-    methods = {name: materialize(predict(spark, folder)) for name, predict in jobs.PREDICTORS.items()}
-    return intervals.rmse_intervals(methods, jobs.load_holdout(spark, folder))
+def model_difference_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Differences between the hold-out errors of the three methods, with 95 % intervals."""
+    names = ["als", "item_cf", "user_cf"]
+    methods = {name: materialize(jobs.PREDICTORS[name](spark, folder)) for name in names}
+    found = intervals.rmse_intervals(methods, jobs.load_holdout(spark, folder)).select(
+        F.col("method").alias("method_1"), F.col("versus").alias("method_2"), "n", F.col("value").alias("difference"), "low", "high"
+    )
+    pairs = spark.createDataFrame(list(combinations(names, 2)), "method_1 string, method_2 string")
+    # Without labelled targets there is nothing to compare, but each pair keeps its row.
+    return pairs.join(found, ["method_1", "method_2"], "left").fillna(0, ["n"])
+
+
+def evaluate_recommendations(spark: SparkSession, folder: str, out_dir: str | None = None, k: int = 10) -> DataFrame:
+    """How often ``k`` recommendations per user hold a held-out business, against the most popular ones.
+
+    Under ``out_dir`` lie the ``recommendations`` that are scored and their ``factors``.
+    """
+    out_dir = out_dir or scratch_path(spark, "evaluated-recommendations")
+    recommend_businesses(spark, folder, f"{out_dir}/factors", k).write.parquet(f"{out_dir}/recommendations")
+    train, rated = jobs.load_train(spark, folder), jobs.load_interactions(spark, folder)
+    wanted = materialize(ranking.wanted_pairs(jobs.load_holdout(spark, folder), train, rated))
+    ranks = {
+        "als": spark.read.parquet(f"{out_dir}/recommendations"),
+        "popular": ranking.popularity_ranks(wanted, train, rated),
+    }
+    return ranking.score_lists(wanted, ranks, k)
+
+
+def backtest_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of the prediction methods for each year's ratings, from what was loaded before that year."""
+    reviews = jobs.load_reviews(spark, folder)
+    year = F.year(utc_day("rated_at"))
+    years = sorted(r[0] for r in reviews.where(valid_stars()).select(year).distinct().collect())
+    empty = spark.createDataFrame([], "year int, n long, cold long, mean_rmse double, item_cf_rmse double, als_rmse double")
+    return reduce(DataFrame.unionByName, [backtest_year(reviews, y) for y in years], empty)
+
+
+def backtest_year(reviews: DataFrame, year: int) -> DataFrame:
+    """One row: the errors over the ratings given in ``year`` of models that know only earlier loads."""
+    known = reviews.where(utc_day("loaded_at") < F.make_date(F.lit(year), F.lit(1), F.lit(1)))
+    train = materialize(R.train_ratings(known))
+    targets = materialize(R.train_ratings(reviews.where(F.year(utc_day("rated_at")) == year)).select(*R.PAIR, "stars"))
+    pairs = targets.select(*R.PAIR)
+    scores = pairs.withColumn("score", F.lit(None).cast("double")).limit(0)
+    if not train.isEmpty():
+        fitted = A.fit_als(R.valid_rating_rows(known), I.user_dictionary(train, pairs), I.business_dictionary(train, pairs))
+        scores = A.als_warm_scores(fitted, pairs)
+    means = R.business_means(train).select(R.BUSINESS, F.col("mean").alias("_mean"))
+    scored = lookup_join(targets, means, R.BUSINESS, R.USER, "left")
+    scored = lookup_join(scored, train.select(R.USER).distinct().withColumn("_known", F.lit(True)), R.USER, R.BUSINESS, "left")
+    for name, found in (("item_cf", N.predict_item_cf(train, pairs)), ("als", A.predict_from_scores(scores, pairs))):
+        scored = scored.join(found.select(*R.PAIR, F.col("prediction").alias(name)), R.PAIR)
+    scored = scored.withColumn("mean", F.coalesce("_mean", F.lit(DEFAULT_RATING)))
+    errors = [F.sqrt(F.avg(F.pow(F.col("stars") - F.col(m), 2))).alias(f"{m}_rmse") for m in ("mean", "item_cf", "als")]
+    cold = F.count_if(F.col("_mean").isNull() | F.col("_known").isNull()).alias("cold")
+    return materialize(scored.agg(F.lit(year).alias("year"), F.count(F.lit(1)).alias("n"), cold, *errors))

@@ -90,19 +90,43 @@ def test_lines_keep_their_numbers_across_splits(spark, tmp_path):
     assert len(rows) == len(want) and got == want
 
 
-def test_users_of_incoming_files_get_factors(spark, data_root):
-    folder = os.path.join(data_root, "sf0.01")
-    found = {r.user_id: r for r in model_jobs.incoming_user_factors(spark, folder).collect()}
-    known = jobs.load_train(spark, folder).select("business_id").distinct()
-    merged = jobs.merge_incoming_ratings(spark, folder).join(known, "business_id", "left_semi")
-    users = L.parse_review_lines(jobs.load_review_lines(spark, folder)).select("user_id").distinct()
-    wanted = {r.user_id: r["count"] for r in merged.join(users, "user_id").groupBy("user_id").count().collect()}
-    assert {u: r.n_ratings for u, r in found.items()} == wanted and len(found) > 500
-    assert all(len(r.features) == 5 for r in found.values())
-
-
-def test_error_intervals_hold_the_errors(spark, data_root):
+def test_users_of_incoming_files_get_factors(spark, folder, tmp_path):
+    out = str(tmp_path / "out")
+    found = {r.user_id: r for r in model_jobs.fold_in_users(spark, folder, out).collect()}
+    factors = {r.business_id: np.array(r.features) for r in spark.read.parquet(f"{out}/business_factors").collect()}
+    rated = {}
+    for r in jobs.merge_incoming_ratings(spark, folder).collect():
+        if r.business_id in factors:
+            rated.setdefault(r.user_id, []).append(r)
+    rated = {user: rows for user, rows in rated.items() if any(r.origin == "incoming" for r in rows)}
+    assert {user: r.n for user, r in found.items()} == {user: len(rows) for user, rows in rated.items()}
+    for user, rows in rated.items():
+        y, stars = np.array([factors[r.business_id] for r in rows]), np.array([r.stars for r in rows])
+        exact = np.linalg.solve(y.T @ y + 0.1 * len(rows) * np.eye(5), y.T @ stars)
+        assert np.linalg.norm(found[user].features - exact) <= 1e-4 * np.linalg.norm(exact) + 1e-6
+    assert spark.read.parquet(f"{out}/quarantine").count() == jobs.quarantine_review_lines(spark, folder).count()
+
+
+def test_differences_between_methods(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
-    rows = {(r.method, r.versus): r for r in model_jobs.rmse_intervals(spark, folder).collect()}
-    assert len(rows) == 6 and all(r.low <= r.value <= r.high for r in rows.values())
-    assert abs(rows["item_cf", None].value - jobs.rmse_item_cf(spark, folder).first().rmse) < 1e-9
+    rows = {(r.method_1, r.method_2): r for r in model_jobs.model_difference_intervals(spark, folder).collect()}
+    assert set(rows) == {("als", "item_cf"), ("als", "user_cf"), ("item_cf", "user_cf")}
+    assert all(r.low <= r.difference <= r.high for r in rows.values())
+    exact = jobs.rmse_item_cf(spark, folder).first().rmse - jobs.rmse_user_cf(spark, folder).first().rmse
+    assert rows["item_cf", "user_cf"].difference == pytest.approx(exact)
+    assert rows["als", "user_cf"].difference - rows["als", "item_cf"].difference == pytest.approx(exact)
+
+
+def test_backtest_knows_only_earlier_loads(spark, folder):
+    reviews = jobs.load_reviews(spark, folder)
+    rows = model_jobs.backtest_predictions(spark, folder).collect()
+    sizes = duckdb_views(folder).execute("""
+        SELECT year(rated_at), count(DISTINCT (user_id, business_id)) FROM reviews
+        WHERE stars BETWEEN 1 AND 5 AND NOT isnan(stars) GROUP BY 1 ORDER BY 1""").fetchall()
+    assert [(r.year, r.n) for r in sorted(rows)] == sizes
+    first = min(rows)
+    assert first.cold == first.n and first.mean_rmse == first.als_rmse == pytest.approx(first.item_cf_rmse)
+    last = max(rows)
+    early = reviews.where(f"loaded_at < '{last.year}-01-01' or year(rated_at) = {last.year}")
+    again = model_jobs.backtest_year(early, last.year).first()
+    assert (again.n, again.cold) == (last.n, last.cold) and again.item_cf_rmse == pytest.approx(last.item_cf_rmse)
