@@ -200,11 +200,15 @@ def evaluate_recommendations(spark: SparkSession, folder: str, out_dir: str | No
 
 def backtest_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Errors of the prediction methods for each year's ratings, from what was loaded before that year."""
-    reviews = jobs.load_reviews(spark, folder)
-    year = F.year(utc_day("rated_at"))
-    years = sorted(r[0] for r in reviews.where(valid_stars()).select(year).distinct().collect())
-    empty = spark.createDataFrame([], "year int, n long, cold long, mean_rmse double, item_cf_rmse double, als_rmse double")
-    return reduce(DataFrame.unionByName, [backtest_year(reviews, y) for y in years], empty)
+    return backtest(jobs.load_reviews(spark, folder))
+
+
+def backtest(reviews: DataFrame) -> DataFrame:
+    """One row for each year with valid ratings, as ``backtest_year`` gives it."""
+    years = sorted(r[0] for r in reviews.where(valid_stars()).select(F.year(utc_day("rated_at"))).distinct().collect())
+    schema = "year int, n long, cold long, mean_rmse double, item_cf_rmse double, als_rmse double"
+    none = reviews.sparkSession.createDataFrame([], schema)
+    return reduce(DataFrame.unionByName, [backtest_year(reviews, y) for y in years], none)
 
 
 def backtest_year(reviews: DataFrame, year: int) -> DataFrame:

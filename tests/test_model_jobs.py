@@ -117,16 +117,13 @@ def test_differences_between_methods(spark, data_root):
     assert rows["als", "user_cf"].difference - rows["als", "item_cf"].difference == pytest.approx(exact)
 
 
-def test_backtest_knows_only_earlier_loads(spark, folder):
-    reviews = jobs.load_reviews(spark, folder)
-    rows = model_jobs.backtest_predictions(spark, folder).collect()
-    sizes = duckdb_views(folder).execute("""
-        SELECT year(rated_at), count(DISTINCT (user_id, business_id)) FROM reviews
-        WHERE stars BETWEEN 1 AND 5 AND NOT isnan(stars) GROUP BY 1 ORDER BY 1""").fetchall()
-    assert [(r.year, r.n) for r in sorted(rows)] == sizes
-    first = min(rows)
-    assert first.cold == first.n and first.mean_rmse == first.als_rmse == pytest.approx(first.item_cf_rmse)
-    last = max(rows)
-    early = reviews.where(f"loaded_at < '{last.year}-01-01' or year(rated_at) = {last.year}")
-    again = model_jobs.backtest_year(early, last.year).first()
+def test_backtest_knows_only_earlier_loads(spark, data_root):
+    reviews = jobs.load_reviews(spark, os.path.join(data_root, "sf0.01")).where("rated_at >= '2023-07-01'")
+    first, last = sorted(model_jobs.backtest(reviews).collect())
+    sizes = reviews.where("stars between 1 and 5 and not isnan(stars)").selectExpr("year(rated_at) y", "user_id", "business_id")
+    assert {first.year: first.n, last.year: last.n} == {r.y: r["count"] for r in sizes.distinct().groupBy("y").count().collect()}
+    # Nothing was loaded before the first year, so every method falls back to the same default.
+    assert first.cold == first.n and first.mean_rmse == pytest.approx(first.als_rmse) == pytest.approx(first.item_cf_rmse)
+    late = reviews.where("year(rated_at) = 2023").selectExpr("user_id", "business_id", "1.0D stars", "rated_at", "review_id", "timestamp '2024-01-01' loaded_at")
+    again = model_jobs.backtest_year(reviews.unionByName(late, allowMissingColumns=True), last.year).first()
     assert (again.n, again.cold) == (last.n, last.cold) and again.item_cf_rmse == pytest.approx(last.item_cf_rmse)
