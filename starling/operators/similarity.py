@@ -39,6 +39,9 @@ PAIR_KEY = [B1, B2]
 # Number of hashes whose coefficients may be read into the plan as literals.
 MAX_FAMILY_SIZE = 10_000
 
+# Tasks over which the pairs of one business are dealt.
+PAIR_BLOCKS = 16
+
 
 def _check_threshold(threshold: float) -> None:
     if not 0.0 < threshold <= 1.0:
@@ -276,22 +279,20 @@ def business_pair_overlap(pairs_ui: DataFrame) -> DataFrame:
     """Every pair of businesses with a common rater: common, sizes, Jaccard.
 
     The output itself has one row per co-rated pair; it is produced by a
-    self-join on the user, split for very active users, with the pair counts
-    combined map-side.
+    self-join on the user, split for very active users. Few pairs share more than
+    one rater, so rows are not counted before they are sent. They go to tasks by
+    their first business and a block of the second: neighbouring rows then repeat
+    the first, which compresses well, and a popular business still has many tasks.
     """
-    left = pairs_ui.select(USER, F.col(BUSINESS).alias(B1))
-    right = pairs_ui.select(USER, F.col(BUSINESS).alias(B2))
+    sized = materialize(lookup_join(pairs_ui.select(USER, BUSINESS), rater_counts(pairs_ui), BUSINESS, USER))
+    left = sized.select(USER, F.col(BUSINESS).alias(B1), F.col("n_raters").alias("n_1"))
+    right = sized.select(USER, F.col(BUSINESS).alias(B2), F.col("n_raters").alias("n_2"))
     co = split_join(left, right, USER, F.col(B1) < F.col(B2))
-    common = co.groupBy(B1, B2).agg(F.count(F.lit(1)).alias("common"))
-    sized = with_sizes(common, rater_counts(pairs_ui))
-    return sized.select(
-        B1,
-        B2,
-        "common",
-        "n_1",
-        "n_2",
-        (F.col("common") / (F.col("n_1") + F.col("n_2") - F.col("common")).cast("double")).alias("similarity"),
-    )
+    block = F.pmod(F.xxhash64(B2), F.lit(PAIR_BLOCKS)).cast("int").alias("_block")
+    sent = co.select(B1, block, B2, "n_1", "n_2").repartition(B1, "_block")
+    common = sent.groupBy(B1, "_block", B2, "n_1", "n_2").agg(F.count(F.lit(1)).alias("common"))
+    union = (F.col("n_1") + F.col("n_2") - F.col("common")).cast("double")
+    return common.select(B1, B2, "common", "n_1", "n_2", (F.col("common") / union).alias("similarity"))
 
 
 def prefix_tokens(pairs_ui: DataFrame, threshold: float, histogram_buckets: int = 4096) -> DataFrame:

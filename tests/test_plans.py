@@ -1,6 +1,7 @@
 """Physical plans: pruning and pushdown reach the scan; no Python rows, no all-pairs products."""
 
 import os
+import re
 
 import pytest
 
@@ -62,3 +63,8 @@ def test_dictionary_window_only_spans_partition_sizes(spark, folder):
 def test_bucketed_ratings_are_not_shuffled(spark, folder):
     plan = _plan(jobs.centred_ratings(spark, folder))
     assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_pair_overlap_forms_the_pairs_once(spark, folder):
+    plan = jobs.business_pair_overlap(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"business_id_1#\d+ < business_id_2#\d+", plan)) == 1
