@@ -28,9 +28,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starling.operators.ids import dense_rank_by
+from starling.operators.ids import dense_rank_by, encode_ids, id_dictionary
 from starling.operators.joins import lookup_join, split_join
-from starling.operators.ratings import BUSINESS, USER, rater_counts
+from starling.operators.ratings import BUSINESS, PAIR, USER, rater_counts
 from starling.session import materialize
 
 B1, B2 = "business_id_1", "business_id_2"
@@ -39,6 +39,9 @@ PAIR_KEY = [B1, B2]
 # Number of hashes whose coefficients may be read into the plan as literals.
 MAX_FAMILY_SIZE = 10_000
 
+# Raters of one business that one task summarises.
+RATERS_PER_TASK = 10_000
+
 # Tasks over which the pairs of one business are dealt.
 PAIR_BLOCKS = 16
 
@@ -58,6 +61,26 @@ def sort_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.orderBy(B1, B2)
 
 
+def numbered(pairs_ui: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pairs with numbers in place of both IDs, and the business of each number.
+
+    Numbers follow the order of the IDs, so every step here works on them alike and
+    moves far fewer bytes; ``with_names`` puts the IDs back into its result.
+    """
+    users, businesses = id_dictionary(pairs_ui, USER), id_dictionary(pairs_ui, BUSINESS)
+    rows = encode_ids(pairs_ui.select(*PAIR), users, businesses)
+    return materialize(rows.withColumnsRenamed({"user_idx": USER, "business_idx": BUSINESS})), businesses
+
+
+def with_names(pairs: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Business pairs with the IDs that belong to their numbers."""
+    columns = pairs.columns
+    for own, other in ((B1, B2), (B2, B1)):
+        names = businesses.select(F.col("idx").alias("_idx"), F.col(BUSINESS).alias(own))
+        pairs = lookup_join(pairs.withColumnRenamed(own, "_idx"), names, "_idx", other).drop("_idx")
+    return pairs.select(*columns)
+
+
 # ---------------------------------------------------------------- MinHash + LSH
 
 
@@ -114,13 +137,28 @@ def sized_signatures(
     mins = [
         F.min(F.pmod(F.lit(a) * x + F.lit(b), F.lit(m))) for a, b in coefficients
     ]
+    numbered = pairs.join(numbering.select(USER, "x"), USER)
     return (
-        pairs.join(numbering.select(USER, "x"), USER)
+        near_each_other(numbered, rater_counts(pairs), "x")
         .groupBy(BUSINESS)
         .agg(F.count(F.lit(1)).alias("n_raters"), F.array(*mins).alias("signature"))
     )
 
 
+def near_each_other(rows: DataFrame, counts: DataFrame, spread_by: str) -> DataFrame:
+    """The same rows, those of a business in one task, or in several if it has very many raters.
+
+    A signature is far wider than a rating. Formed where the ratings happen to lie,
+    each business would send nearly as many partial signatures as it has raters.
+    """
+    blocks = F.ceil(F.col("n_raters") / RATERS_PER_TASK).cast("int").alias("_blocks")
+    # At most one business for every RATERS_PER_TASK ratings.
+    large = F.broadcast(counts.where(F.col("n_raters") > RATERS_PER_TASK).select(BUSINESS, blocks))
+    block = F.pmod(F.xxhash64(spread_by), F.coalesce("_blocks", F.lit(1))).alias("_block")
+    dealt = rows.join(large, BUSINESS, "left").select(*rows.columns, block)
+    return dealt.repartition(BUSINESS, "_block").drop("_block")
+
+
 def lsh_bands(signatures: DataFrame, bands: int) -> DataFrame:
     """Cut each signature into ``bands`` consecutive slices, band numbers from 1."""
     width = F.size("signature")
@@ -380,7 +418,9 @@ def approx_similar_businesses(
     seeds = [(seed * 1_000_003 + k) & 0x7FFFFFFF for k in range(num)]
     mins = [F.min(F.xxhash64(F.lit(s), F.col(USER))) for s in seeds]
     signatures = materialize(
-        pairs_ui.groupBy(BUSINESS).agg(F.count(F.lit(1)).alias("n_raters"), F.array(*mins).alias("signature"))
+        near_each_other(pairs_ui.select(*PAIR), rater_counts(pairs_ui), USER)
+        .groupBy(BUSINESS)
+        .agg(F.count(F.lit(1)).alias("n_raters"), F.array(*mins).alias("signature"))
     )
     return similar_among(materialize(sized_candidates(signatures, bands, threshold)), pairs_ui, threshold)
 
