@@ -11,6 +11,7 @@ from starling.plans import jobs
 JOBS = [
     ("candidate_jaccard", S, "overlaps"),
     ("candidate_bitmap_jaccard", B, "with_sizes"),
+    ("find_similar_businesses", S, "overlaps"),
 ]
 
 
