@@ -12,6 +12,7 @@ JOBS = [
     ("candidate_jaccard", S, "overlaps"),
     ("candidate_bitmap_jaccard", B, "with_sizes"),
     ("find_similar_businesses", S, "overlaps"),
+    ("similar_businesses_from_files", S, "overlaps"),
 ]
 
 
