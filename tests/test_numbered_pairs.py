@@ -13,6 +13,7 @@ JOBS = [
     ("candidate_bitmap_jaccard", B, "with_sizes"),
     ("find_similar_businesses", S, "overlaps"),
     ("similar_businesses_from_files", S, "overlaps"),
+    ("similar_businesses_exact", S, "overlaps"),
 ]
 
 
