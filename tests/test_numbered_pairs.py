@@ -14,6 +14,7 @@ JOBS = [
     ("find_similar_businesses", S, "overlaps"),
     ("similar_businesses_from_files", S, "overlaps"),
     ("similar_businesses_exact", S, "overlaps"),
+    ("similar_businesses_unseeded", S, "overlaps"),
 ]
 
 
