@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starling.operators.joins import lookup_join
 from starling.operators.ratings import BUSINESS, USER
 
 
@@ -45,7 +44,7 @@ def fold_in_users(ratings: DataFrame, business_factors: DataFrame, rank: int, re
     """
     if reg_param <= 0:
         raise ValueError(f"reg_param must be positive, got {reg_param}")
-    known = lookup_join(ratings.select(USER, BUSINESS, "stars"), business_factors.select(BUSINESS, "features"), BUSINESS, USER)
+    known = ratings.select(USER, BUSINESS, "stars").join(business_factors.select(BUSINESS, "features"), BUSINESS)
     x = [F.get("features", i).cast("double") for i in range(rank)]
     sums = [F.sum(v * F.col("stars")) for v in x] + [F.sum(x[i] * x[j]) for i in range(rank) for j in range(i, rank)]
     problem = known.groupBy(USER).agg(F.count(F.lit(1)).alias("n_ratings"), F.array(*sums).alias("sums"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starling.functions.columns import weight_from_pair_sums
-from starling.operators.joins import lookup_join, split_join
+from starling.operators.joins import split_join
 from starling.operators.neighbors import B1, B2
 from starling.operators.ratings import BUSINESS, PAIR, USER
 
@@ -42,7 +42,7 @@ def sum_changes(ratings: DataFrame) -> DataFrame:
     """
     changed = ~F.col("old").eqNullSafe(F.col("new"))
     users = ratings.where(changed).select(USER).distinct()
-    profiles = lookup_join(ratings, users, USER, BUSINESS).withColumn("changed", changed)
+    profiles = ratings.join(users, USER).withColumn("changed", changed)
 
     def side(business: str, suffix: str) -> DataFrame:
         return profiles.select(

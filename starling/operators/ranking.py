@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starling.operators.ids import dense_rank_by
-from starling.operators.joins import lookup_join
 from starling.operators.ratings import BUSINESS, PAIR, USER
 
 
 def wanted_pairs(holdout: DataFrame, train: DataFrame, rated: DataFrame) -> DataFrame:
     """Distinct held-out pairs that are not in ``rated``, of users with a training rating."""
     new = holdout.select(*PAIR).distinct().join(rated, PAIR, "left_anti")
-    return lookup_join(new, train.select(USER).distinct(), USER, BUSINESS)
+    return new.join(train.select(USER).distinct(), USER)
 
 
 def popularity_ranks(wanted: DataFrame, train: DataFrame, rated: DataFrame) -> DataFrame:
@@ -31,9 +30,9 @@ def popularity_ranks(wanted: DataFrame, train: DataFrame, rated: DataFrame) -> D
     """
     counts = train.groupBy(BUSINESS).agg((-F.count(F.lit(1))).alias("_order"))
     places = dense_rank_by(counts, ["_order", BUSINESS], "place").select(BUSINESS, "place")
-    own = lookup_join(rated.select(*PAIR), wanted.select(USER).distinct(), USER, BUSINESS)
+    own = rated.select(*PAIR).join(wanted.select(USER).distinct(), USER)
     marked = wanted.select(*PAIR, F.lit(0).alias("_rated")).unionByName(own.select(*PAIR, F.lit(1).alias("_rated")))
-    placed = lookup_join(marked, places, BUSINESS, USER)
+    placed = marked.join(places, BUSINESS)
     # A user has at most one row for each business.
     better = Window.partitionBy(USER).orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = placed.withColumn("rank", F.col("place") - F.sum("_rated").over(better))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starling.operators.ids import dense_rank_by
-from starling.operators.joins import lookup_join, split_join
+from starling.operators.joins import split_join
 from starling.operators.ratings import BUSINESS, USER
 from starling.operators.similarity import B1, B2, PAIR_KEY, with_sizes
 from starling.session import materialize
@@ -25,7 +25,7 @@ def rater_words(pairs_ui: DataFrame) -> DataFrame:
     numbers = dense_rank_by(activity, ["_rank", USER], "_x").select(USER, "_x")
     bit = F.expr("shiftleft(1L, CAST(_x % 64 AS INT))")
     return (
-        lookup_join(pairs_ui.select(USER, BUSINESS), numbers, USER, BUSINESS)
+        pairs_ui.select(USER, BUSINESS).join(numbers, USER)
         .groupBy(BUSINESS, F.floor(F.col("_x") / 64).cast("int").alias("word"))
         .agg(F.bit_or(bit).alias("bits"))
     )
@@ -44,8 +44,8 @@ def bitmap_jaccard(candidates: DataFrame, pairs_ui: DataFrame) -> DataFrame:
     )
     sized = with_sizes(candidates, sizes)
     lengths = sizes.select(BUSINESS, "_words")
-    for own, other, name in ((B1, B2, "_w1"), (B2, B1, "_w2")):
-        sized = lookup_join(sized, lengths.withColumnsRenamed({BUSINESS: own, "_words": name}), own, other)
+    for own, name in ((B1, "_w1"), (B2, "_w2")):
+        sized = sized.join(lengths.withColumnsRenamed({BUSINESS: own, "_words": name}), own)
     first = F.col("_w1") <= F.col("_w2")
     probe = sized.select(
         *PAIR_KEY,
@@ -54,7 +54,7 @@ def bitmap_jaccard(candidates: DataFrame, pairs_ui: DataFrame) -> DataFrame:
     )
     small = split_join(words.withColumnsRenamed({BUSINESS: "_s", "bits": "_sb"}), probe, "_s")
     # (business, word) is unique in words, so no key of this join is hot on both sides.
-    met = lookup_join(small, words.withColumnsRenamed({BUSINESS: "_o", "bits": "_ob"}), ["_o", "word"], "_s")
+    met = small.join(words.withColumnsRenamed({BUSINESS: "_o", "bits": "_ob"}), ["_o", "word"])
     both = F.bit_count(F.col("_sb").bitwiseAND(F.col("_ob")))
     common = met.groupBy(*PAIR_KEY).agg(F.sum(both).alias("_c"))
     found = sized.join(common, PAIR_KEY, "left").withColumn("common", F.coalesce("_c", F.lit(0)).cast("long"))

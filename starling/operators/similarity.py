@@ -75,9 +75,9 @@ def numbered(pairs_ui: DataFrame) -> tuple[DataFrame, DataFrame]:
 def with_names(pairs: DataFrame, businesses: DataFrame) -> DataFrame:
     """Business pairs with the IDs that belong to their numbers."""
     columns = pairs.columns
-    for own, other in ((B1, B2), (B2, B1)):
+    for own in (B1, B2):
         names = businesses.select(F.col("idx").alias("_idx"), F.col(BUSINESS).alias(own))
-        pairs = lookup_join(pairs.withColumnRenamed(own, "_idx"), names, "_idx", other).drop("_idx")
+        pairs = pairs.withColumnRenamed(own, "_idx").join(names, "_idx").drop("_idx")
     return pairs.select(*columns)
 
 
@@ -248,7 +248,7 @@ def with_sizes(pairs: DataFrame, counts: DataFrame) -> DataFrame:
     """Attach n_1 and n_2, the distinct rater counts of both businesses."""
     c1 = counts.select(F.col(BUSINESS).alias(B1), F.col("n_raters").alias("n_1"))
     c2 = counts.select(F.col(BUSINESS).alias(B2), F.col("n_raters").alias("n_2"))
-    return lookup_join(lookup_join(pairs, c1, B1, B2), c2, B2, B1)
+    return pairs.join(c1, B1).join(c2, B2)
 
 
 def overlaps(sized_pairs: DataFrame, pairs_ui: DataFrame) -> DataFrame:
@@ -322,7 +322,7 @@ def business_pair_overlap(pairs_ui: DataFrame) -> DataFrame:
     their first business and a block of the second: neighbouring rows then repeat
     the first, which compresses well, and a popular business still has many tasks.
     """
-    sized = materialize(lookup_join(pairs_ui.select(USER, BUSINESS), rater_counts(pairs_ui), BUSINESS, USER))
+    sized = materialize(pairs_ui.select(USER, BUSINESS).join(rater_counts(pairs_ui), BUSINESS))
     left = sized.select(USER, F.col(BUSINESS).alias(B1), F.col("n_raters").alias("n_1"))
     right = sized.select(USER, F.col(BUSINESS).alias(B2), F.col("n_raters").alias("n_2"))
     co = split_join(left, right, USER, F.col(B1) < F.col(B2))
@@ -350,7 +350,7 @@ def prefix_tokens(pairs_ui: DataFrame, threshold: float, histogram_buckets: int
     n_users = order.count()
     width = max(1, math.ceil(n_users / histogram_buckets))
     ranges = order.select(USER, F.floor((F.col("_g") - 1) / F.lit(width)).cast("long").alias("_bk"))
-    tok = materialize(lookup_join(pairs_ui.select(USER, BUSINESS), ranges, USER, BUSINESS))
+    tok = materialize(pairs_ui.select(USER, BUSINESS).join(ranges, USER))
     business = Window.partitionBy(BUSINESS)
     running = business.orderBy("_bk").rowsBetween(Window.unboundedPreceding, 0)
     needed = F.col("n_raters") - F.ceil(F.lit(threshold) * F.col("n_raters") - F.lit(1e-9)) + 1

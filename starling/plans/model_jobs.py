@@ -24,7 +24,6 @@ from starling.operators import pair_sums as P
 from starling.operators import ranking
 from starling.operators import ratings as R
 from starling.operators.fold_in import fold_in_users as solve_users
-from starling.operators.joins import lookup_join
 from starling.operators.recommend import recommend
 from starling.plans import jobs
 from starling.session import materialize, scratch_path
@@ -161,10 +160,10 @@ def fold_in_users(spark: SparkSession, folder: str, out_dir: str | None = None)
     factors.select(F.col("id").alias(R.BUSINESS), "features").write.parquet(f"{out_dir}/business_factors")
     learned = spark.read.parquet(f"{out_dir}/business_factors")
 
-    incoming = lookup_join(lines.where(is_good).drop("reason", "line"), learned.select(R.BUSINESS), R.BUSINESS, R.USER)
+    incoming = lines.where(is_good).drop("reason", "line").join(learned.select(R.BUSINESS), R.BUSINESS)
     users = incoming.select(R.USER).distinct()
     no_place = [F.lit(None).cast(incoming.schema[c].dataType).alias(c) for c in L.LINE_KEY]
-    loaded = lookup_join(jobs.load_train(spark, folder), users, R.USER, R.BUSINESS).select(*R.PAIR, "stars", *no_place)
+    loaded = jobs.load_train(spark, folder).join(users, R.USER).select(*R.PAIR, "stars", *no_place)
     params = A.AlsParams()
     found = solve_users(L.merge_incoming_ratings(loaded, incoming), learned, params.rank, params.reg_param)
     return found.select(R.USER, F.col("n_ratings").alias("n"), F.col("features").cast("array<double>").alias("features"))
@@ -222,8 +221,8 @@ def backtest_year(reviews: DataFrame, year: int) -> DataFrame:
         fitted = A.fit_als(R.valid_rating_rows(known), I.user_dictionary(train, pairs), I.business_dictionary(train, pairs))
         scores = A.als_warm_scores(fitted, pairs)
     means = R.business_means(train).select(R.BUSINESS, F.col("mean").alias("_mean"))
-    scored = lookup_join(targets, means, R.BUSINESS, R.USER, "left")
-    scored = lookup_join(scored, train.select(R.USER).distinct().withColumn("_known", F.lit(True)), R.USER, R.BUSINESS, "left")
+    scored = targets.join(means, R.BUSINESS, "left")
+    scored = scored.join(train.select(R.USER).distinct().withColumn("_known", F.lit(True)), R.USER, "left")
     for name, found in (("item_cf", N.predict_item_cf(train, pairs)), ("als", A.predict_from_scores(scores, pairs))):
         scored = scored.join(found.select(*R.PAIR, F.col("prediction").alias(name)), R.PAIR)
     scored = scored.withColumn("mean", F.coalesce("_mean", F.lit(DEFAULT_RATING)))
