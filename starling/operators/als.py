@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from starling.functions.columns import DEFAULT_RATING, clamp
 from starling.operators.ids import encode_ids
-from starling.operators.joins import lookup_join
 from starling.operators.ratings import BUSINESS, PAIR, USER
 from starling.session import materialize
 
 
 # Beyond this many factor blocks per side, per-block overhead outweighs parallelism.
 MAX_BLOCKS = 1000
+# An iteration sends each factor to every block that needs it, so blocks are as large as a task can well hold.
+ROWS_PER_BLOCK = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -33,8 +34,7 @@ class AlsParams:
     max_iter: int = 10
     reg_param: float = 0.1
     seed: int = 42
-    # Factor blocks per side; None sizes them from the input (10 to MAX_BLOCKS),
-    # so an iteration's solves spread over the cluster instead of ten tasks.
+    # Factor blocks per side; None sizes them from the number of ratings (10 to MAX_BLOCKS).
     blocks: int | None = None
 
 
@@ -52,11 +52,14 @@ def fit_als(
     params: AlsParams = AlsParams(),
 ) -> FittedAls:
     """Fit explicit-feedback ALS without bias terms or non-negativity."""
-    encoded = encode_ids(rating_rows.select(USER, BUSINESS, "stars"), user_dict, business_dict)
-    # The scan's partition count follows the input size (one per file split), so
-    # small inputs keep ALS's usual 10 blocks and large ones spread further.
-    blocks = params.blocks or min(MAX_BLOCKS, max(10, rating_rows.rdd.getNumPartitions()))
-    return FittedAls(fit_encoded(encoded, params, blocks), user_dict, business_dict)
+    # Written once: fitting reads its input more than once.
+    encoded = materialize(encode_ids(rating_rows.select(USER, BUSINESS, "stars"), user_dict, business_dict))
+    return FittedAls(fit_encoded(encoded, params, params.blocks or factor_blocks(encoded.count())), user_dict, business_dict)
+
+
+def factor_blocks(n_ratings: int) -> int:
+    """Factor blocks per side for so many ratings, however many files they lie in."""
+    return min(MAX_BLOCKS, max(10, math.ceil(n_ratings / ROWS_PER_BLOCK)))
 
 
 def fit_encoded(encoded: DataFrame, params: AlsParams, blocks: int) -> ALSModel:
@@ -148,7 +151,7 @@ def cross_validate(
     """
     part = F.pmod(F.xxhash64(F.lit(seed), USER, BUSINESS), F.lit(folds)).alias("_part")
     rows = materialize(encode_ids(train.select(*PAIR, "stars", part), user_dict, business_dict))
-    blocks = min(MAX_BLOCKS, max(10, rows.rdd.getNumPartitions()))
+    blocks = factor_blocks(rows.count())
     results = []
     for params in settings:
         n, total = 0, 0.0
@@ -156,8 +159,8 @@ def cross_validate(
             model = fit_encoded(rows.where(F.col("_part") != k), params, params.blocks or blocks)
             users = model.userFactors.select(F.col("id").alias("user_idx"), F.col("features").alias("_uf"))
             items = model.itemFactors.select(F.col("id").alias("business_idx"), F.col("features").alias("_bf"))
-            held = lookup_join(rows.where(F.col("_part") == k), users, "user_idx", "business_idx", "left")
-            held = lookup_join(held, items, "business_idx", "user_idx", "left")
+            held = rows.where(F.col("_part") == k).join(users, "user_idx", "left")
+            held = held.join(items, "business_idx", "left")
             # Filled first: clamping a missing score would give the lowest rating.
             prediction = clamp(F.coalesce(_dot("_uf", "_bf"), F.lit(DEFAULT_RATING)))
             sums = held.agg(F.count(F.lit(1)), F.sum(F.pow(F.col("stars") - prediction, 2))).first()
