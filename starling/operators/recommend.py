@@ -1,9 +1,11 @@
 """The best unrated businesses for every user, from a factor model.
 
-Every user must be scored against every business, so both are cut into blocks of
-fixed size and each task scores one block of users against one block of
-businesses. It leaves out the pairs already rated and returns its best few per
-user; the best of these over all blocks are the answer.
+A user's best few among some leading businesses, those that suit the average user,
+give a score that every recommendation must reach. With these scores known, users
+and businesses are cut into blocks of fixed size and each task compares one block of
+users with one block of businesses. A fast product in single precision leaves out the
+pairs that are clearly below, and only the few others are scored exactly and sorted.
+The best over all blocks are the answer.
 """
 
 from __future__ import annotations
@@ -12,50 +14,109 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from starling.operators.ids import encode_ids, id_dictionary
-from starling.operators.joins import lookup_join
 from starling.operators.ratings import BUSINESS, USER
+from starling.session import materialize
 
-BLOCK_ROWS = 4096
-# Users scored at once within a task, which bounds its score matrix.
+BLOCK_ROWS = 32_768
+# One of so many rows of a block: the number of leading businesses.
+LEADING_SHARE = 16
+# Users and businesses compared at once within a task, which bounds its score matrix.
 USERS_AT_ONCE = 256
+ITEMS_AT_ONCE = 4096
+MAX_TASKS = 2000
+
+
+def _factors(rows: pd.DataFrame) -> np.ndarray:
+    return np.stack(rows["features"].to_numpy()).astype("float64")
+
+
+def _scores(users: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """Dot products, summed factor by factor, so equal factors give equal scores and ties are exact."""
+    return sum(users[:, f, None] * items[None, :, f] for f in range(users.shape[1]))
+
+
+def _sides(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame, np.ndarray, np.ndarray]:
+    """Users and businesses in the order of their numbers, and the places of both in each rated pair."""
+    users = rows[rows["business_idx"].isna()].sort_values("user_idx")
+    items = rows[rows["user_idx"].isna()].sort_values("business_idx")
+    rated = rows[rows["user_idx"].notna() & rows["business_idx"].notna()]
+    places = [np.searchsorted(side[c].to_numpy("int64"), rated[c].to_numpy("int64")) for side, c in ((users, "user_idx"), (items, "business_idx"))]
+    return users, items, *places
+
+
+def least_scores(k: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """A function from users, leading businesses and rated pairs to each user's k-th best score, if there are k."""
+
+    def least(rows: pd.DataFrame) -> pd.DataFrame:
+        users, items, rated_user, rated_item = _sides(rows)
+        found = np.full(len(users), -np.inf)
+        if len(users) and len(items) >= k:
+            left, right = _factors(users), _factors(items)
+            for start in range(0, len(users), USERS_AT_ONCE):
+                scores = _scores(left[start : start + USERS_AT_ONCE], right)
+                here = (rated_user >= start) & (rated_user < start + len(scores))
+                scores[rated_user[here] - start, rated_item[here]] = -np.inf
+                found[start : start + USERS_AT_ONCE] = np.partition(scores, -k, axis=1)[:, -k]
+        return pd.DataFrame({"user_idx": users["user_idx"].to_numpy("int64"), "least": found})
+
+    return least
 
 
 def best_in_block(k: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """A function from one block pair (factors of both sides, rated pairs) to its k best per user."""
+    """A function from one block pair (factors of both sides, rated pairs) to its k best per user.
+
+    Only scores from the user's ``least`` upwards count.
+    """
 
     def best(rows: pd.DataFrame) -> pd.DataFrame:
-        users = rows[rows["business_idx"].isna()].sort_values("user_idx")
-        items = rows[rows["user_idx"].isna()].sort_values("business_idx")
-        rated = rows[rows["features"].isna()]
+        users, items, rated_user, rated_item = _sides(rows)
+        if not len(users) or not len(items):
+            return pd.DataFrame({"user_idx": [], "business_idx": [], "score": []})
         user_ids, item_ids = users["user_idx"].to_numpy("int64"), items["business_idx"].to_numpy("int64")
+        left, right, least = _factors(users), _factors(items), users["least"].to_numpy("float64")
+        # Single precision is off by far less than this share of the two lengths.
+        margin = 1e-5 * np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1).max()
+        rough_left, rough_right = left.astype("float32"), right.astype("float32").T
+        rough_least = np.nextafter((least - margin).astype("float32"), np.float32(-np.inf))
         found = []
-        if len(users) and len(items):
-            left = np.stack(users["features"].to_numpy()).astype("float64")
-            right = np.stack(items["features"].to_numpy()).astype("float64")
-            rated_user = np.searchsorted(user_ids, rated["user_idx"].to_numpy("int64"))
-            rated_item = np.searchsorted(item_ids, rated["business_idx"].to_numpy("int64"))
-            for start in range(0, len(users), USERS_AT_ONCE):
-                part = left[start : start + USERS_AT_ONCE]
-                # Summed factor by factor, so equal factors give equal scores and ties are exact.
-                scores = sum(part[:, f, None] * right[None, :, f] for f in range(left.shape[1]))
-                here = (rated_user >= start) & (rated_user < start + len(part))
-                scores[rated_user[here] - start, rated_item[here]] = -np.inf
-                least = np.partition(scores, -k, axis=1)[:, -k, None] if len(items) > k else -np.inf
-                u, i = np.nonzero((scores >= least) & np.isfinite(scores))
-                order = np.lexsort((i, -scores[u, i], u))
-                u, i = u[order], i[order]
-                first = np.arange(len(u)) - np.searchsorted(u, u) < k
-                u, i = u[first], i[first]
-                found.append(pd.DataFrame({"user_idx": user_ids[start + u], "business_idx": item_ids[i], "score": scores[u, i]}))
-        return pd.concat(found) if found else pd.DataFrame({"user_idx": [], "business_idx": [], "score": []})
+        for start in range(0, len(users), USERS_AT_ONCE):
+            part = slice(start, start + USERS_AT_ONCE)
+            hits = []
+            for first_item in range(0, len(items), ITEMS_AT_ONCE):
+                rough = rough_left[part] @ rough_right[:, first_item : first_item + ITEMS_AT_ONCE]
+                u, i = np.divmod(np.flatnonzero(rough >= rough_least[part, None]), rough.shape[1])
+                hits.append((u, i + first_item))
+            u, i = (np.concatenate(c) for c in zip(*hits))
+            score = sum(left[start + u, f] * right[i, f] for f in range(left.shape[1]))
+            here = (rated_user >= start) & (rated_user < start + USERS_AT_ONCE)
+            new = (score >= least[start + u]) & ~np.isin(u * len(items) + i, (rated_user[here] - start) * len(items) + rated_item[here])
+            u, i, score = u[new], i[new], score[new]
+            order = np.lexsort((i, -score, u))
+            u, i, score = u[order], i[order], score[order]
+            first = np.arange(len(u)) - np.searchsorted(u, u) < k
+            found.append(pd.DataFrame({"user_idx": user_ids[start + u[first]], "business_idx": item_ids[i[first]], "score": score[first]}))
+        return pd.concat(found)
 
     return best
 
 
+def leading_businesses(users: DataFrame, businesses: DataFrame, n: int) -> DataFrame:
+    """The ``n`` businesses with the highest scores for a user with average factors."""
+    place = F.posexplode("features").alias("place", "value")
+    mean = [r[0] for r in users.select(place).groupBy("place").agg(F.avg("value").alias("mean")).orderBy("place").select("mean").collect()]
+    score = sum((F.col("features")[f] * F.lit(m) for f, m in enumerate(mean)), F.lit(0.0))
+    return materialize(businesses.orderBy(score.desc(), "business_idx").limit(n))
+
+
+def _apart(rows: DataFrame, keys: list[str], groups: int) -> GroupedData:
+    """Rows grouped by ``keys``, in tasks of their own: their size doesn't show how long comparing them takes."""
+    return rows.repartition(min(2 * groups, MAX_TASKS), *keys).groupBy(*keys)
+
+
 def recommend(factors: DataFrame, rated: DataFrame, k: int = 10, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """(user_id, rank, business_id, score): each user's ``k`` best businesses without a row in ``rated``.
 
@@ -75,23 +136,38 @@ def recommend(factors: DataFrame, rated: DataFrame, k: int = 10, block_rows: int
         return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
     none = F.lit(None)
-    users = sides[0].join(user_dict, USER).select(
-        block("idx").alias("_ub"), every(business_blocks).alias("_bb"),
-        F.col("idx").alias("user_idx"), none.cast("int").alias("business_idx"), "features",
+    users = materialize(sides[0].join(user_dict, USER).select(F.col("idx").alias("user_idx"), "features"))
+    businesses = materialize(sides[1].join(business_dict, BUSINESS).select(F.col("idx").alias("business_idx"), "features"))
+    known = materialize(encode_ids(rated.select(USER, BUSINESS).distinct(), user_dict, business_dict))
+
+    leading = leading_businesses(users, businesses, max(k, block_rows // LEADING_SHARE))
+    compared = (
+        users.withColumn("_ub", block("user_idx"))
+        .unionByName(leading.withColumn("_ub", every(user_blocks)), allowMissingColumns=True)
+        .unionByName(
+            known.join(leading.select("business_idx"), "business_idx").withColumn("_ub", block("user_idx")), allowMissingColumns=True
+        )
+    )
+    least = _apart(compared, ["_ub"], user_blocks).applyInPandas(least_scores(k), "user_idx int, least double")
+
+    placed = users.join(least, "user_idx").select(
+        block("user_idx").alias("_ub"), every(business_blocks).alias("_bb"),
+        "user_idx", none.cast("int").alias("business_idx"), "features", "least",
     )
-    businesses = sides[1].join(business_dict, BUSINESS).select(
-        every(user_blocks).alias("_ub"), block("idx").alias("_bb"),
-        none.cast("int").alias("user_idx"), F.col("idx").alias("business_idx"), "features",
+    offered = businesses.select(
+        every(user_blocks).alias("_ub"), block("business_idx").alias("_bb"),
+        none.cast("int").alias("user_idx"), "business_idx", "features", none.cast("double").alias("least"),
     )
-    known = encode_ids(rated.select(USER, BUSINESS).distinct(), user_dict, business_dict).select(
+    taken = known.select(
         block("user_idx").alias("_ub"), block("business_idx").alias("_bb"),
-        "user_idx", "business_idx", none.cast("array<float>").alias("features"),
+        "user_idx", "business_idx", none.cast("array<float>").alias("features"), none.cast("double").alias("least"),
     )
-    best = users.unionByName(businesses).unionByName(known).groupBy("_ub", "_bb").applyInPandas(
+    met = placed.unionByName(offered).unionByName(taken)
+    best = _apart(met, ["_ub", "_bb"], user_blocks * business_blocks).applyInPandas(
         best_in_block(k), "user_idx int, business_idx int, score double"
     )
     order = Window.partitionBy("user_idx").orderBy(F.desc("score"), "business_idx")
     top = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     named = top.join(user_dict.withColumnRenamed("idx", "user_idx"), "user_idx")
-    named = lookup_join(named, business_dict.withColumnRenamed("idx", "business_idx"), "business_idx", "user_idx")
+    named = named.join(business_dict.withColumnRenamed("idx", "business_idx"), "business_idx")
     return named.select(USER, "rank", BUSINESS, "score")
