@@ -364,32 +364,42 @@ def prefix_tokens(pairs_ui: DataFrame, threshold: float, histogram_buckets: int
     return tok.join(kept, [BUSINESS, "_bk"]).select(USER, BUSINESS, "n_raters", "before")
 
 
-def exact_candidates(prefix: DataFrame, threshold: float) -> DataFrame:
+def exact_candidates(prefix: DataFrame, threshold: float, changed: DataFrame | None = None) -> DataFrame:
     """Pairs that share a prefix user and can still reach the threshold there, with n_1 and n_2.
 
     At the first user that two sets share, nothing before it is common, so their
-    overlap is at most what remains of either set from this user on.
+    overlap is at most what remains of either set from this user on. ``changed``
+    lists businesses, each once; only pairs with one of them are then formed.
     """
+    wanted = F.lit(True)
+    if changed is not None:
+        prefix = prefix.join(changed.select(BUSINESS, F.lit(True).alias("_changed")), BUSINESS, "left")
+        wanted = F.coalesce("_changed", F.lit(False))
 
     def side(business: str, i: int) -> DataFrame:
         remaining = (F.col("n_raters") - F.col("before")).alias(f"_left_{i}")
-        return prefix.select(USER, F.col(BUSINESS).alias(business), F.col("n_raters").alias(f"n_{i}"), remaining)
+        columns = [F.col("n_raters").alias(f"n_{i}"), remaining, wanted.alias(f"_wanted_{i}")]
+        return prefix.select(USER, F.col(BUSINESS).alias(business), *columns)
 
     # Jaccard >= t means an overlap of at least t / (1 + t) of both sizes together.
     overlap = F.lit(threshold / (1 + threshold)) * (F.col("n_1") + F.col("n_2")) - F.lit(1e-9)
     possible = reaches(F.col("n_1"), F.col("n_2"), threshold) & (F.least("_left_1", "_left_2") >= overlap)
-    met = split_join(side(B1, 1), side(B2, 2), USER, (F.col(B1) < F.col(B2)) & possible)
+    once = (F.col(B1) < F.col(B2)) & (F.col("_wanted_1") | F.col("_wanted_2"))
+    met = split_join(side(B1, 1), side(B2, 2), USER, once & possible)
     return met.select(B1, B2, "n_1", "n_2").distinct()
 
 
 def similar_businesses_exact(
-    pairs_ui: DataFrame, threshold: float = 0.5, histogram_buckets: int = 4096
+    pairs_ui: DataFrame, threshold: float = 0.5, histogram_buckets: int = 4096, changed: DataFrame | None = None
 ) -> DataFrame:
-    """Every pair with rater-set Jaccard >= threshold (inclusive), exactly."""
+    """Every pair with rater-set Jaccard >= threshold (inclusive), exactly.
+
+    With ``changed``, a list of businesses, only the pairs that hold one of them.
+    """
     _check_threshold(threshold)
     # Written once: the hot-user check and the self-join both read it.
     prefix = materialize(prefix_tokens(pairs_ui, threshold, histogram_buckets))
-    return similar_among(materialize(exact_candidates(prefix, threshold)), pairs_ui, threshold)
+    return similar_among(materialize(exact_candidates(prefix, threshold, changed)), pairs_ui, threshold)
 
 
 # ---------------------------------------------------------------- approximate

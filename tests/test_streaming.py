@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 
 from starling.operators import neighbors as N
+from starling.operators import similarity as S
 from starling.streaming import jobs as stream
 
 REVIEWS = (
@@ -92,6 +93,17 @@ def test_similar_pairs_enter_and_leave(spark, dirs):
     assert got == {("A", "B"): 0.5, ("C", "D"): 1.0}
 
 
+def test_similar_pairs_come_from_the_exact_search_by_number(spark, dirs, monkeypatch):
+    types = []
+    real = S.overlaps
+    monkeypatch.setattr(S, "overlaps", lambda pairs, sets: types.extend(dict(pairs.dtypes).values()) or real(pairs, sets))
+    rows = [(f"n{u}{b}", u, b, 3.0, _day(0), _day(0), None) for u, b in [("u1", "A"), ("u1", "B"), ("u2", "C")]]
+    _deliver(spark, rows, REVIEWS, dirs["landing"])
+    _run(stream.similar_businesses(spark, dirs["landing"], dirs["out"], dirs["ckpt"]))
+    assert types and "string" not in types
+    assert [tuple(r) for r in stream.read_similar_businesses(spark, dirs["out"]).collect()] == [("A", "B", 1.0)]
+
+
 def test_ingest_and_scoring(spark, dirs):
     lines = "file_name string, line_no long, line string"
     _deliver(spark, [("f", 1, "user_id,business_id,stars"), ("f", 2, "u1,A,4"), ("f", 3, "u2,A,x")], lines, dirs["landing"])
