@@ -34,3 +34,13 @@ def test_popular_targets_keep_every_pair_and_count(spark):
     assert sorted(rows) == sorted(expected)
     counts = {r["user_id"]: r["n_neighbours"] for r in N.user_cf_scores(train, targets).collect()}
     assert counts == {"u": 301, "new": 3}
+
+
+def test_common_businesses_are_found_by_number(spark, monkeypatch):
+    train = ratings(spark)
+    targets = spark.createDataFrame([("u", "popular"), ("new", "bar")], "user_id string, business_id string")
+    types = []
+    real = N.aligned_ratings
+    monkeypatch.setattr(N, "aligned_ratings", lambda rows, near: types.extend(dict(rows.dtypes).values()) or real(rows, near))
+    assert {t for _, t in N.user_coratings(train, targets).dtypes} == {"string", "double"}
+    assert types == ["int", "int", "double"]
