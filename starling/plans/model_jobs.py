@@ -172,7 +172,8 @@ def fold_in_users(spark: SparkSession, folder: str, out_dir: str | None = None)
 def model_difference_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Differences between the hold-out errors of the three methods, with 95 % intervals."""
     names = ["als", "item_cf", "user_cf"]
-    methods = {name: materialize(jobs.PREDICTORS[name](spark, folder)) for name in names}
+    train = jobs.load_train(spark, folder)
+    methods = {name: materialize(jobs.PREDICTORS[name](spark, folder, train)) for name in names}
     found = intervals.rmse_intervals(methods, jobs.load_holdout(spark, folder)).select(
         F.col("method").alias("method_1"), F.col("versus").alias("method_2"), "n", F.col("value").alias("difference"), "low", "high"
     )
