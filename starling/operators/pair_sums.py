@@ -10,7 +10,7 @@ batches.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starling.functions.columns import weight_from_pair_sums
@@ -20,6 +20,20 @@ from starling.operators.ratings import BUSINESS, PAIR, USER
 
 SUMS = ["support", "_sx", "_sy", "_sxx", "_syy", "_sxy"]
 
+# Tasks over which the pairs of one business are dealt.
+PAIR_BLOCKS = 16
+
+
+def by_pair(rows: DataFrame) -> GroupedData:
+    """Rows grouped by business pair (and its block).
+
+    They go to tasks by their first business and a block of the second: neighbouring
+    rows then repeat the first, which compresses well, and few pairs have more than
+    one row that could be added up before.
+    """
+    block = F.pmod(F.xxhash64(B2), F.lit(PAIR_BLOCKS)).cast("int")
+    return rows.withColumn("_block", block).repartition(B1, "_block").groupBy(B1, "_block", B2)
+
 
 def _products(x: Column, y: Column) -> list[Column]:
     """What one user adds to the sums of a pair; nothing if either rating is missing."""
@@ -50,10 +64,11 @@ def sum_changes(ratings: DataFrame) -> DataFrame:
         )
 
     once = (F.col(B1) <= F.col(B2)) & (F.col("changed_1") | F.col("changed_2"))
-    met = split_join(side(B1, "_1"), side(B2, "_2"), USER, once)
+    met = split_join(side(B1, "_1"), side(B2, "_2"), USER, once).select(B1, B2, "old_1", "old_2", "new_1", "new_2")
     added = _products(F.col("new_1"), F.col("new_2"))
     removed = _products(F.col("old_1"), F.col("old_2"))
-    return met.groupBy(B1, B2).agg(*[F.sum(a - r).alias(n) for n, a, r in zip(SUMS, added, removed)])
+    sums = by_pair(met).agg(*[F.sum(a - r).alias(n) for n, a, r in zip(SUMS, added, removed)])
+    return sums.select(B1, B2, *SUMS)
 
 
 def build_pair_sums(ratings: DataFrame) -> DataFrame:
@@ -64,13 +79,15 @@ def build_pair_sums(ratings: DataFrame) -> DataFrame:
 def update_pair_sums(sums: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """The sums for the ratings ``after``, from those for the ratings ``before``."""
     changes = sum_changes(rating_changes(before, after))
-    merged = sums.select(B1, B2, *SUMS).unionByName(changes).groupBy(B1, B2).agg(*[F.sum(n).alias(n) for n in SUMS])
-    return merged.where(F.col("support") > 0)
+    merged = by_pair(sums.select(B1, B2, *SUMS).unionByName(changes)).agg(*[F.sum(n).alias(n) for n in SUMS])
+    return merged.where(F.col("support") > 0).select(B1, B2, *SUMS)
 
 
 def neighbour_weights(sums: DataFrame, min_support: int) -> DataFrame:
     """Directed weights (_i, _j, _w) of the pairs with enough common raters, (i, i) included."""
     weighed = sums.where(F.col("support") >= min_support).select(B1, B2, weight_from_pair_sums().alias("_w"))
-    there = weighed.select(F.col(B1).alias("_i"), F.col(B2).alias("_j"), "_w")
-    back = weighed.where(F.col(B1) != F.col(B2)).select(F.col(B2).alias("_i"), F.col(B1).alias("_j"), "_w")
-    return there.unionByName(back)
+    there = F.struct(F.col(B1).alias("_i"), F.col(B2).alias("_j"))
+    back = F.struct(F.col(B2).alias("_i"), F.col(B1).alias("_j"))
+    # Both directions come from one row: a union would compute the sums twice.
+    ways = F.when(F.col(B1) == F.col(B2), F.array(there)).otherwise(F.array(there, back))
+    return weighed.select(F.explode(ways).alias("_way"), "_w").select("_way._i", "_way._j", "_w")

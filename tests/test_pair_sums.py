@@ -56,3 +56,11 @@ def test_kept_sums_are_updated(spark, tmp_path):
         assert rows(found) == rows(P.build_pair_sums(table(spark, ratings)))
     only_changed = P.rating_changes(table(spark, first), table(spark, second)).where(F.col("user_id") == "u1")
     assert {(r.business_id_1, r.business_id_2) for r in P.sum_changes(only_changed).collect()} == {("a", "b"), ("b", "b")}
+
+
+def test_weights_of_both_directions_come_from_one_pass(spark):
+    def aggregates(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("Aggregate")
+
+    sums = P.build_pair_sums(table(spark, {("u", "a"): 1.0, ("u", "b"): 2.0}))
+    assert aggregates(P.neighbour_weights(sums, 1)) == aggregates(sums)
