@@ -44,3 +44,13 @@ def test_common_businesses_are_found_by_number(spark, monkeypatch):
     monkeypatch.setattr(N, "aligned_ratings", lambda rows, near: types.extend(dict(rows.dtypes).values()) or real(rows, near))
     assert {t for _, t in N.user_coratings(train, targets).dtypes} == {"string", "double"}
     assert types == ["int", "int", "double"]
+
+
+def test_short_and_long_rating_lists_give_the_same_common_businesses(spark, monkeypatch):
+    train = ratings(spark)
+    targets = spark.createDataFrame([("u", "popular"), ("new", "bar")], "user_id string, business_id string")
+    found = []
+    for most in (1, 2, 1000):
+        monkeypatch.setattr(N, "PROFILE_RATINGS", most)
+        found.append(sorted(tuple(r) for r in N.user_coratings(train, targets).collect()))
+    assert found[0] == found[1] == found[2] and len(found[0]) > 300
