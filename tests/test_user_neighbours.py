@@ -54,3 +54,14 @@ def test_short_and_long_rating_lists_give_the_same_common_businesses(spark, monk
         monkeypatch.setattr(N, "PROFILE_RATINGS", most)
         found.append(sorted(tuple(r) for r in N.user_coratings(train, targets).collect()))
     assert found[0] == found[1] == found[2] and len(found[0]) > 300
+
+
+def test_weights_of_a_popular_target_are_not_summed_for_users_with_nothing_else_in_common(spark, monkeypatch):
+    train = ratings(spark)
+    targets = spark.createDataFrame([("u", "popular"), ("new", "popular")], "user_id string, business_id string")
+    summed = []
+    real = N.user_pearson_weights
+    expected = sorted(tuple(r) for r in real(N.user_coratings(train, targets)).collect())
+    monkeypatch.setattr(N, "user_pearson_weights", lambda rows: summed.append(rows.count()) or real(rows))
+    assert sorted(tuple(r) for r in N.needed_user_weights(train, targets).collect()) == expected
+    assert summed[0] < 20 < 300 < len(expected)
