@@ -3,7 +3,8 @@
 A user's best few among some leading businesses, those that suit the average user,
 give a score that every recommendation must reach. With these scores known, users
 and businesses are cut into blocks of fixed size and each task compares one block of
-users with one block of businesses. A fast product in single precision leaves out the
+users with one block of businesses. Businesses that no user of a group of similar ones can
+score so high are left out first, then a fast product in single precision leaves out the
 pairs that are clearly below, and only the few others are scored exactly and sorted.
 The best over all blocks are the answer.
 """
@@ -27,6 +28,8 @@ LEADING_SHARE = 16
 # Users and businesses compared at once within a task, which bounds its score matrix.
 USERS_AT_ONCE = 256
 ITEMS_AT_ONCE = 4096
+# Similar users whose factors are bounded together to leave businesses out.
+USERS_ALIKE = 128
 MAX_TASKS = 2000
 
 
@@ -66,10 +69,35 @@ def least_scores(k: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return least
 
 
+def alike(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    """The places of all rows in parts of at most ``size`` with similar values: halved along the widest column again and again."""
+    parts, done = [np.arange(len(rows))], []
+    while parts:
+        part = parts.pop()
+        if len(part) <= size:
+            done.append(part)
+            continue
+        values = rows[part]
+        half = size * max(1, round(len(part) / size / 2))
+        order = np.argpartition(values[:, np.argmax(np.ptp(values, axis=0))], half)
+        parts += [part[order[half:]], part[order[:half]]]
+    return done
+
+
+def within_reach(users: np.ndarray, signed: np.ndarray, rounding: float) -> np.ndarray:
+    """The places of all items with which some user may have a score of 1, from the range of the users' factors.
+
+    ``signed`` has the positive and then the negative factors of the items, 0 elsewhere.
+    """
+    highest = signed @ np.concatenate([users.max(axis=0), users.min(axis=0)])
+    return np.flatnonzero(highest >= 1 - rounding * (1 + np.abs(users).max()))
+
+
 def best_in_block(k: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """A function from one block pair (factors of both sides, rated pairs) to its k best per user.
 
-    Only scores from the user's ``least`` upwards count.
+    Only scores from the user's ``least`` upwards count. Similar users are compared
+    together, with the businesses that may reach the least score of one of them.
     """
 
     def best(rows: pd.DataFrame) -> pd.DataFrame:
@@ -78,28 +106,36 @@ def best_in_block(k: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
             return pd.DataFrame({"user_idx": [], "business_idx": [], "score": []})
         user_ids, item_ids = users["user_idx"].to_numpy("int64"), items["business_idx"].to_numpy("int64")
         left, right, least = _factors(users), _factors(items), users["least"].to_numpy("float64")
+        # Divided by the user's least score, if that is above 0, factors that reach it give 1.
+        bounded, free = np.flatnonzero(least > 0), np.flatnonzero(~(least > 0))
+        scaled, signed = left[bounded] / least[bounded, None], np.hstack([np.maximum(right, 0), np.minimum(right, 0)])
+        rounding = 1e-12 * np.abs(right).sum(axis=1).max()
+        parts = [(bounded[p], within_reach(scaled[p], signed, rounding)) for p in alike(scaled, USERS_ALIKE) if len(p)]
+        parts += [(free[start : start + USERS_AT_ONCE], np.arange(len(items))) for start in range(0, len(free), USERS_AT_ONCE)]
         # Single precision is off by far less than this share of the two lengths.
         margin = 1e-5 * np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1).max()
         rough_left, rough_right = left.astype("float32"), right.astype("float32").T
         rough_least = np.nextafter((least - margin).astype("float32"), np.float32(-np.inf))
+        rated = np.sort(rated_user * len(items) + rated_item)
         found = []
-        for start in range(0, len(users), USERS_AT_ONCE):
-            part = slice(start, start + USERS_AT_ONCE)
-            hits = []
-            for first_item in range(0, len(items), ITEMS_AT_ONCE):
-                rough = rough_left[part] @ rough_right[:, first_item : first_item + ITEMS_AT_ONCE]
-                u, i = np.divmod(np.flatnonzero(rough >= rough_least[part, None]), rough.shape[1])
-                hits.append((u, i + first_item))
+        for part, near in parts:
+            hits = [(part[:0], near[:0])]
+            for first_item in range(0, len(near), ITEMS_AT_ONCE):
+                some = near[first_item : first_item + ITEMS_AT_ONCE]
+                rough = rough_left[part] @ rough_right[:, some]
+                u, i = np.divmod(np.flatnonzero(rough >= rough_least[part, None]), len(some))
+                hits.append((part[u], some[i]))
             u, i = (np.concatenate(c) for c in zip(*hits))
-            score = sum(left[start + u, f] * right[i, f] for f in range(left.shape[1]))
-            here = (rated_user >= start) & (rated_user < start + USERS_AT_ONCE)
-            new = (score >= least[start + u]) & ~np.isin(u * len(items) + i, (rated_user[here] - start) * len(items) + rated_item[here])
+            score = sum(left[u, f] * right[i, f] for f in range(left.shape[1]))
+            pair = u * len(items) + i
+            place = np.minimum(np.searchsorted(rated, pair), max(0, len(rated) - 1))
+            new = (score >= least[u]) & (rated[place] != pair if len(rated) else True)
             u, i, score = u[new], i[new], score[new]
             order = np.lexsort((i, -score, u))
             u, i, score = u[order], i[order], score[order]
             first = np.arange(len(u)) - np.searchsorted(u, u) < k
-            found.append(pd.DataFrame({"user_idx": user_ids[start + u[first]], "business_idx": item_ids[i[first]], "score": score[first]}))
-        return pd.concat(found)
+            found.append((user_ids[u[first]], item_ids[i[first]], score[first]))
+        return pd.DataFrame({c: np.concatenate(v) for c, v in zip(("user_idx", "business_idx", "score"), zip(*found))})
 
     return best
 
