@@ -94,7 +94,8 @@ def refresh_predictions(spark: SparkSession, folder: str, out_dir: str | None =
     jobs.merge_review_lines(jobs.load_review_lines(spark, folder), train, out_dir)
     merged = V.read_latest(spark, f"{out_dir}/ratings").select(*R.PAIR, "stars")
     sums = current_pair_sums(train, f"{out_dir}/pair-sums")
-    new = materialize(predict_from_sums(merged, targets, P.update_pair_sums(sums, train, merged)))
+    new_sums = P.update_pair_sums(sums, train, merged, N.ITEM_MIN_SUPPORT)
+    new = materialize(predict_from_sums(merged, targets, new_sums))
     C.write_predictions_csv(new, f"{out_dir}/predictions/{uuid4().hex}")
     old = predict_from_sums(train, targets, sums).select(
         *R.PAIR, F.col("prediction").alias("old_prediction"), F.col("source").alias("old_source")

@@ -64,3 +64,25 @@ def test_weights_of_both_directions_come_from_one_pass(spark):
 
     sums = P.build_pair_sums(table(spark, {("u", "a"): 1.0, ("u", "b"): 2.0}))
     assert aggregates(P.neighbour_weights(sums, 1)) == aggregates(sums)
+
+
+def test_sums_of_well_supported_pairs(spark):
+    rng = random.Random(4)
+    ratings = {(f"u{u}", f"b{b}"): float(rng.randint(1, 5)) for u in range(40) for b in range(9) if rng.random() < 0.3}
+    before = table(spark, ratings)
+    sums = materialize(P.build_pair_sums(before))
+    few = {(f"u{u}", "b1"): 4.0 for u in range(5)}
+    # A business that was not known gets more common raters at once than the limit.
+    many = few | {(f"u{u}", b): 2.0 + u % 3 for u in range(30) for b in ("b2", "new")}
+    for changes in ({}, few, many):
+        after = table(spark, ratings | changes)
+        strong = P.build_pair_sums(after).where(F.col("support") >= 6)
+        assert rows(P.update_pair_sums(sums, before, after, 6)) == rows(strong)
+
+
+def test_pairs_far_below_the_limit_are_not_sent(spark):
+    sums = [("a", "b", 1), ("a", "c", 4), ("a", "d", 9), ("b", "c", 3)]
+    changes = [("a", "b", 2), ("a", "d", 8), ("b", "c", 0)]
+    old, new = (spark.createDataFrame(r, "business_id_1 string, business_id_2 string, support long") for r in (sums, changes))
+    near = P.sums_within_reach(old, new, 5)
+    assert {(r.business_id_1, r.business_id_2) for r in near.collect()} == {("a", "c"), ("a", "d"), ("b", "c")}
