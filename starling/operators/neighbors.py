stream_score_targets: prepare the fixed training ratings once

Symptom: Every micro-batch numbered the same training ratings again and built the weights between businesses anew, although the training ratings never change during a stream.
Evidence: With 701,942 training ratings and four micro-batches, each batch read about 8.3 million rows for some 14,000 targets.
Fix: The first start saves numbers, means and business weights beside the training ratings. Later batches and restarts read these tables, and from the ratings only those of businesses that can have a neighbour.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1619 -> 840 s, shuffle 6.33 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 1.91 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 168 -> 203 MB; at 6 GB of input CPU 5048 -> 2311 s, shuffle 40.79 -> 17.64 GB, spill 0.00 -> 0.00 GB, read 25.90 -> 11.50 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 638 -> 772 MB; with hot keys, at 1 GB of input CPU 8883 -> 2933 s, shuffle 32.56 -> 10.44 GB, spill 18.75 -> 5.86 GB, read 3.27 -> 1.69 GB, longest task 328 -> 337 s, peak JVM execution memory of a task 3669 -> 3723 MB.

@@ -18,6 +18,8 @@ tasks wherever they meet others.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ from starling.functions.columns import (
 )
 from starling.operators.ids import decode_ids, encode_ids, id_dictionary
 from starling.operators.joins import split_join
-from starling.operators.ratings import BUSINESS, PAIR, USER, business_means, user_means
+from starling.operators.ratings import BUSINESS, PAIR, USER, business_means, means, user_means
 from starling.session import materialize
 
 B1, B2 = "business_id_1", "business_id_2"
@@ -41,18 +43,52 @@ ITEM_MIN_SUPPORT = 30
 # A user's ratings travel as one value up to this many.
 PROFILE_RATINGS = 1000
 _INDEX_OF = {USER: "user_idx", BUSINESS: "business_idx"}
+_ID_OF = {number: name for name, number in _INDEX_OF.items()}
+
+
+class ItemModel(NamedTuple):
+    """What item-based predictions need of the training ratings, made once for many sets of targets.
+
+    ``users`` and ``businesses`` hold each ID with its number ``idx``, count ``n`` and
+    ``mean``. ``ratings`` and the directed ``weights`` have numbers for IDs; ratings of
+    businesses with too few raters for a neighbour are left out.
+    """
+
+    users: DataFrame
+    businesses: DataFrame
+    ratings: DataFrame
+    weights: DataFrame
 
 
-def known_targets(train: DataFrame, target_pairs: DataFrame) -> DataFrame:
-    """Distinct targets whose user and business both occur in train, with n_user, the user's ratings there."""
+def known_targets(train: DataFrame, target_pairs: DataFrame, model: ItemModel | None = None) -> DataFrame:
+    """Distinct targets whose user and business both occur in train, with n_user, the user's ratings there.
+
+    With the ``model`` of train, targets have numbers for IDs and train is not read.
+    """
     t = target_pairs.select(*PAIR).distinct()
-    users = user_means(train).select(USER, F.col("n").alias("n_user"))
-    return t.join(users, USER).join(train.select(BUSINESS).distinct(), BUSINESS)
+    if model is None:
+        users, businesses = user_means(train), train.select(BUSINESS).distinct()
+    else:
+        users, businesses = model.users.select(F.col("idx").alias(USER), "n"), model.businesses.select(F.col("idx").alias(BUSINESS))
+    return t.join(users.select(USER, F.col("n").alias("n_user")), USER).join(businesses, BUSINESS)
 
 
 # ---------------------------------------------------------------- item side
 
 
+def item_model(train: DataFrame, min_support: int = ITEM_MIN_SUPPORT) -> ItemModel:
+    """The ``ItemModel`` of the training ratings, with the weights of all business pairs."""
+
+    def numbered(key: str) -> DataFrame:
+        found = materialize(means(train, key))
+        return materialize(id_dictionary(found, key).join(found, key))
+
+    users, businesses = numbered(USER), numbered(BUSINESS)
+    known = materialize(encode_ids(train.select(*PAIR, "stars"), users, businesses).withColumnsRenamed(_ID_OF))
+    ratings = materialize(_popular(known, min_support))
+    return ItemModel(users, businesses, ratings, item_neighbour_weights(ratings, ratings, min_support))
+
+
 def business_coratings(train: DataFrame) -> DataFrame:
     """(business_id_1 < business_id_2, user, x, y) for every user who rated both."""
     left = train.select(USER, F.col(BUSINESS).alias(B1), F.col("stars").alias("x"))
@@ -100,13 +136,23 @@ def item_neighbour_weights(
 
 
 def item_cf_scores(
-    train: DataFrame, target_pairs: DataFrame, min_support: int = ITEM_MIN_SUPPORT, weights: DataFrame | None = None
+    train: DataFrame,
+    target_pairs: DataFrame,
+    min_support: int = ITEM_MIN_SUPPORT,
+    weights: DataFrame | None = None,
+    model: ItemModel | None = None,
 ) -> DataFrame:
     """n_neighbours, num = sum w(i,j) * r(u,j) and den = sum |w(i,j)| per known target.
 
-    ``weights`` may bring the directed weights (_i, _j, _w) of ``train`` along.
-    Otherwise IDs are replaced by numbers while ratings and businesses meet.
+    ``weights`` may bring the directed weights (_i, _j, _w) of ``train`` along, and
+    ``model`` all that scores need of it. Without weights, IDs are replaced by numbers
+    while ratings and businesses meet.
     """
+    if model is not None:
+        targets = encode_ids(target_pairs.select(*PAIR).distinct(), model.users, model.businesses).withColumnsRenamed(_ID_OF)
+        known = materialize(known_targets(train, targets, model))
+        scores = weighted_item_scores(model.ratings, known, model.weights)
+        return decode_ids(scores.withColumnsRenamed(_INDEX_OF), model.users, model.businesses)
     if weights is not None:
         # Ratings of businesses without a neighbour count in no score.
         near = materialize(train.join(weights.select(F.col("_j").alias(BUSINESS)).distinct(), BUSINESS))
@@ -233,9 +279,8 @@ def numbered_ratings(
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Ratings and known targets with numbers for IDs, and the users and businesses of the numbers."""
     users, businesses = id_dictionary(train, USER), id_dictionary(train, BUSINESS)
-    names = {number: name for name, number in _INDEX_OF.items()}
-    ratings = materialize(encode_ids(train.select(*PAIR, "stars"), users, businesses).withColumnsRenamed(names))
-    targets = encode_ids(target_pairs.select(*PAIR).distinct(), users, businesses).withColumnsRenamed(names)
+    ratings = materialize(encode_ids(train.select(*PAIR, "stars"), users, businesses).withColumnsRenamed(_ID_OF))
+    targets = encode_ids(target_pairs.select(*PAIR).distinct(), users, businesses).withColumnsRenamed(_ID_OF)
     return ratings, targets, users, businesses
 
 
@@ -395,17 +440,22 @@ def predict_user_cf(train: DataFrame, target_pairs: DataFrame) -> DataFrame:
 
 
 def predict_item_cf(
-    train: DataFrame, target_pairs: DataFrame, min_support: int = ITEM_MIN_SUPPORT, weights: DataFrame | None = None
+    train: DataFrame,
+    target_pairs: DataFrame,
+    min_support: int = ITEM_MIN_SUPPORT,
+    weights: DataFrame | None = None,
+    model: ItemModel | None = None,
 ) -> DataFrame:
     """Item-based prediction and its source for every distinct target.
 
     Unseen business: 3.0 ('default'). Unseen user, no neighbour, a zero
     numerator or denominator, or a raw score outside the star range: the
     business's mean ('mean', not clamped). Otherwise num/den, clamped ('model').
+    With the ``model`` of train (see ``item_model``), train itself is not read.
     """
     t = target_pairs.select(*PAIR).distinct()
-    bm = business_means(train).select(BUSINESS, F.col("mean").alias("_mi"))
-    scores = item_cf_scores(train, t, min_support, weights)
+    bm = (business_means(train) if model is None else model.businesses).select(BUSINESS, F.col("mean").alias("_mi"))
+    scores = item_cf_scores(train, t, min_support, weights, model)
     joined = t.join(bm, BUSINESS, "left").join(scores, PAIR, "left")
     raw = F.try_divide(F.col("num"), F.col("den"))
     prediction, source = _choose(

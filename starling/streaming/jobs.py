@@ -396,6 +396,16 @@ def read_similar_businesses(spark: SparkSession, table_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- scoring requests
 
 
+def saved_item_model(train: DataFrame, model_dir: str) -> N.ItemModel:
+    """The item-based model of ``train``, made when it is not complete at ``model_dir`` yet."""
+    spark = train.sparkSession
+    tables = [f"{model_dir}/{name}" for name in N.ItemModel._fields]
+    if any(V.latest_version(spark, table) == 0 for table in tables):
+        for rows, table in zip(N.item_model(train), tables):
+            V.append_version(rows, table)
+    return N.ItemModel(*[V.read_latest(spark, table) for table in tables])
+
+
 def score_targets(
     spark: SparkSession,
     source_dir: str,
@@ -407,14 +417,17 @@ def score_targets(
 ) -> StreamingQuery:
     """Answer arriving target requests with item-based predictions.
 
-    ``train`` is saved beside the checkpoint at the first start. Every later batch
-    and restart uses that copy, whatever ratings have arrived since.
+    ``train`` is saved beside the checkpoint at the first start, with the business
+    weights and means that follow from it. Every later batch and restart uses these
+    copies, whatever ratings have arrived since.
     """
-    fixed = snapshot(train.select(*PAIR, "stars"), f"{checkpoint_dir.rstrip('/')}-train")
+    root = checkpoint_dir.rstrip("/")
+    fixed = snapshot(train.select(*PAIR, "stars"), f"{root}-train")
+    model = saved_item_model(fixed, f"{root}-model")
     requests = read_stream(spark, source_dir, HOLDOUT_SCHEMA, max_files_per_trigger).select(*PAIR)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        _append_batch(N.predict_item_cf(fixed, batch.distinct()), table_dir, batch_id)
+        _append_batch(N.predict_item_cf(fixed, batch.distinct(), model=model), table_dir, batch_id)
 
     writer = requests.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(answer)
     return _run(writer, available_now)

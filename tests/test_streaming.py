@@ -4,11 +4,13 @@ All rows below are invented for the tests.
 """
 
 import datetime as dt
+import random
 
 import pytest
 
 from starling.operators import neighbors as N
 from starling.operators import similarity as S
+from starling.sources import versioned as V
 from starling.streaming import jobs as stream
 
 REVIEWS = (
@@ -129,6 +131,25 @@ def test_ingest_and_scoring(spark, dirs):
     assert got == want
 
 
+def test_targets_are_scored_with_one_saved_model(spark, dirs):
+    rng = random.Random(5)
+    ratings = [(f"u{u}", f"b{b}", float(rng.randint(1, 5))) for u in range(70) for b in range(6) if rng.random() < 0.8]
+    train = spark.createDataFrame([*ratings, ("u1", "rare", 2.0)], "user_id string, business_id string, stars double")
+    targets = [(f"u{u}", b) for u in range(0, 80, 4) for b in ("b1", "b5", "rare", "new")]
+    for part in (targets[:40], targets[30:]):
+        _deliver(spark, [(*t, None) for t in part], "user_id string, business_id string, stars double", dirs["landing"])
+        _run(stream.score_targets(spark, dirs["landing"], train, dirs["out"], dirs["ckpt"]))
+
+    def rows(df):
+        return {(r[0], r[1]): (round(r[2], 9), r[3]) for r in df.select("user_id", "business_id", "prediction", "source").collect()}
+
+    want = rows(N.predict_item_cf(train, spark.createDataFrame(targets, "user_id string, business_id string")))
+    assert rows(stream.read_scored_targets(spark, dirs["out"])) == want
+    assert {source for _, source in want.values()} == {"model", "mean", "default"}
+    # The restart and every batch use the weights of the first start.
+    assert V.latest_version(spark, f"{dirs['ckpt']}-model/weights") == 1
+
+
 def test_a_restart_keeps_the_first_snapshot(spark, tmp_path):
     where = str(tmp_path / "train")
     assert stream.snapshot(spark.range(3), where).count() == 3
