@@ -61,13 +61,21 @@ def sort_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.orderBy(B1, B2)
 
 
-def numbered(pairs_ui: DataFrame) -> tuple[DataFrame, DataFrame]:
+def users_by_rarity(pairs_ui: DataFrame) -> DataFrame:
+    """Users numbered ``idx`` from the one with the fewest businesses to the one with the most."""
+    counts = pairs_ui.groupBy(USER).agg(F.count(F.lit(1)).alias("_f"))
+    return dense_rank_by(counts, ["_f", USER]).select(USER, F.col("idx").cast("int").alias("idx"))
+
+
+def numbered(pairs_ui: DataFrame, users: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The pairs with numbers in place of both IDs, and the business of each number.
 
     Numbers follow the order of the IDs, so every step here works on them alike and
-    moves far fewer bytes; ``with_names`` puts the IDs back into its result.
+    moves far fewer bytes; ``with_names`` puts the IDs back into its result. ``users``
+    may bring other numbers for the users.
     """
-    users, businesses = id_dictionary(pairs_ui, USER), id_dictionary(pairs_ui, BUSINESS)
+    users = id_dictionary(pairs_ui, USER) if users is None else users
+    businesses = id_dictionary(pairs_ui, BUSINESS)
     rows = encode_ids(pairs_ui.select(*PAIR), users, businesses)
     return materialize(rows.withColumnsRenamed({"user_idx": USER, "business_idx": BUSINESS})), businesses
 
@@ -333,7 +341,9 @@ def business_pair_overlap(pairs_ui: DataFrame) -> DataFrame:
     return common.select(B1, B2, "common", "n_1", "n_2", (F.col("common") / union).alias("similarity"))
 
 
-def prefix_tokens(pairs_ui: DataFrame, threshold: float, histogram_buckets: int = 4096) -> DataFrame:
+def prefix_tokens(
+    pairs_ui: DataFrame, threshold: float, histogram_buckets: int = 4096, n_users: int | None = None
+) -> DataFrame:
     """The (business, user) rows that make up each business's probing prefix.
 
     Users are ranked globally from rarest to most frequent. A business of n
@@ -343,14 +353,20 @@ def prefix_tokens(pairs_ui: DataFrame, threshold: float, histogram_buckets: int
     non-empty ranges (at most that many rows) finds the range holding the p-th
     user, and every user up to the end of that range is kept. Keeping a few
     more users than p never loses a pair. Each row carries n_raters and before,
-    the number of the business's raters in lower ranges.
+    the number of the business's raters in lower ranges. If users are already
+    numbered by rarity (see ``users_by_rarity``), ``n_users`` is their number.
     """
-    freq = pairs_ui.groupBy(USER).agg(F.count(F.lit(1)).alias("_f"))
-    order = dense_rank_by(freq, ["_f", USER], "_g")
-    n_users = order.count()
-    width = max(1, math.ceil(n_users / histogram_buckets))
-    ranges = order.select(USER, F.floor((F.col("_g") - 1) / F.lit(width)).cast("long").alias("_bk"))
-    tok = materialize(pairs_ui.select(USER, BUSINESS).join(ranges, USER))
+
+    def bucket(rank: str, n: int) -> Column:
+        return F.floor((F.col(rank) - 1) / F.lit(max(1, math.ceil(n / histogram_buckets)))).cast("long").alias("_bk")
+
+    if n_users is None:
+        freq = pairs_ui.groupBy(USER).agg(F.count(F.lit(1)).alias("_f"))
+        order = dense_rank_by(freq, ["_f", USER], "_g")
+        ranges = order.select(USER, bucket("_g", order.count()))
+        tok = materialize(pairs_ui.select(USER, BUSINESS).join(ranges, USER))
+    else:
+        tok = pairs_ui.select(USER, BUSINESS, bucket(USER, n_users))
     business = Window.partitionBy(BUSINESS)
     running = business.orderBy("_bk").rowsBetween(Window.unboundedPreceding, 0)
     needed = F.col("n_raters") - F.ceil(F.lit(threshold) * F.col("n_raters") - F.lit(1e-9)) + 1
@@ -390,15 +406,20 @@ def exact_candidates(prefix: DataFrame, threshold: float, changed: DataFrame | N
 
 
 def similar_businesses_exact(
-    pairs_ui: DataFrame, threshold: float = 0.5, histogram_buckets: int = 4096, changed: DataFrame | None = None
+    pairs_ui: DataFrame,
+    threshold: float = 0.5,
+    histogram_buckets: int = 4096,
+    changed: DataFrame | None = None,
+    n_users: int | None = None,
 ) -> DataFrame:
     """Every pair with rater-set Jaccard >= threshold (inclusive), exactly.
 
     With ``changed``, a list of businesses, only the pairs that hold one of them.
+    ``n_users`` is the number of users if these are numbered by rarity.
     """
     _check_threshold(threshold)
     # Written once: the hot-user check and the self-join both read it.
-    prefix = materialize(prefix_tokens(pairs_ui, threshold, histogram_buckets))
+    prefix = materialize(prefix_tokens(pairs_ui, threshold, histogram_buckets, n_users))
     return similar_among(materialize(exact_candidates(prefix, threshold, changed)), pairs_ui, threshold)
 
 
